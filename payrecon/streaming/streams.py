@@ -15,13 +15,21 @@ from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_b
 from payrecon.schemas import LEDGER, SALES_FEED, TOTAL
 
 
+def stream_source_path(path: str) -> str:
+    """A file stream source lists a folder or a glob pattern; a single Parquet file
+    is turned into a pattern that matches exactly that file."""
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a ledger or feed folder with its declared schema."""
     schema = {"payout_ledger": LEDGER, "sales_feed": SALES_FEED}[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(path))
 
 
 def _checkpoint(root: str, name: str) -> str:

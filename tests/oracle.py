@@ -9,13 +9,17 @@ from decimal import Decimal
 
 import duckdb
 
-OPERATORS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "payrecon", "operators")
+PACKAGE = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "payrecon")
 TABLES = ("payout_ledger", "sellers", "sales_feed")
 
 
 def oracle_text(name: str) -> str:
-    with open(os.path.join(OPERATORS, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+    """The DuckDB SQL stored beside the code of dataset ``name``."""
+    for folder, _, files in os.walk(PACKAGE):
+        if f"{name}.sql" in files:
+            with open(os.path.join(folder, f"{name}.sql"), encoding="utf-8") as f:
+                return f.read()
+    raise KeyError(name)
 
 
 def run_oracle(name: str, data_dir: str) -> list[tuple]:
