@@ -46,7 +46,9 @@ def percent(
     from zero, as a double; null when the denominator is 0 or null.
 
     ``num_scale`` and ``den_scale`` are the decimal scales of the two inputs (0 for
-    counts, 2 for money, 4 for rates). The rounding is done on exact integers.
+    counts, 2 for money, 4 for rates). The rounding is done on exact integers; the
+    result is then converted to double, which is exact for any value below 2**53
+    hundredths (about 9e13 percent).
     """
     n = _integer_units(_as_col(numerator), num_scale)
     d = _integer_units(_as_col(denominator), den_scale)
