@@ -31,6 +31,8 @@ def _as_col(c: Column | str) -> Column:
 
 def _integer_units(value: Column, scale: int) -> Column:
     """The exact integer value * 10**scale of a decimal or integral column."""
+    if scale == 0:
+        return value.cast("decimal(38,0)")
     scaled = value.cast("decimal(38,{})".format(scale)) * F.lit(10**scale).cast("decimal(20,0)")
     return scaled.cast("decimal(38,0)")
 
@@ -53,9 +55,9 @@ def percent(
     n = _integer_units(_as_col(numerator), num_scale)
     d = _integer_units(_as_col(denominator), den_scale)
     exponent = den_scale - num_scale + 2 + digits
-    if exponent >= 0:
+    if exponent > 0:
         n = n * F.lit(10**exponent).cast("decimal(38,0)")
-    else:
+    elif exponent < 0:
         d = d * F.lit(10 ** (-exponent)).cast("decimal(38,0)")
     n = n.cast("decimal(38,0)")
     d = d.cast("decimal(38,0)")

@@ -57,11 +57,10 @@ def to_stored(posted: DataFrame) -> DataFrame:
 
 
 def carried_over(ledger: DataFrame) -> DataFrame:
-    """A posted ledger in the stored layout: one row per transaction_id (exact
-    repeats collapse) and no provenance."""
+    """A posted ledger in the stored layout, without provenance. Exact repeats are
+    collapsed by the latest-per-sale step that every write goes through."""
     return (
-        ledger.dropDuplicates(["transaction_id"])
-        .withColumn("posted_at", F.lit(None).cast(TimestampType()))
+        ledger.withColumn("posted_at", F.lit(None).cast(TimestampType()))
         .withColumn("is_discrepancy", F.lit(None).cast(BooleanType()))
         .select(*STORED_COLUMNS)
     )
@@ -243,31 +242,46 @@ def merge_feed_into_ledger(
 ) -> DataFrame:
     """Upsert a posted ledger with the ledger rows built from the feed.
 
-    On first use ``root`` receives a copy of ``ledger`` (repeats collapsed). Feed
-    batches not yet applied are then applied in ``batch_id`` order,
-    ``batches_per_step`` at a time (all at once by default). Each applied batch is
+    On first use ``root`` receives a copy of ``ledger`` (repeats collapsed) merged
+    with the first step. Feed batches not yet applied are applied in ``batch_id``
+    order, ``batches_per_step`` at a time (all at once by default). Each applied batch is
     recorded, so a stopped merge resumes where it stopped and a rerun on the same
     input changes nothing. ``max_steps`` stops after that many steps.
 
     Returns the thirteen ledger columns of the merged table.
     """
     progress = read_progress(spark, root)
-    if not any(r["phase"] == "init" for r in progress):
-        write_stored(carried_over(ledger), root)
-        _record(spark, root, "init", "init", [])
+    fresh = not any(r["phase"] == "init" for r in progress)
     for step, months in staged_but_not_applied(spark, root, progress).items():
         batch_ids = [r["batch_id"] for r in progress if r["step"] == step and r["phase"] == "staged"]
         apply_step(spark, root, feed, sellers, step, batch_ids, staged_steps={step: months})
-    progress = read_progress(spark, root)
-    applied = {r["batch_id"] for r in progress if r["phase"] == "applied" and r["batch_id"] is not None}
+    applied = {r["batch_id"] for r in read_progress(spark, root) if r["phase"] == "applied" and r["batch_id"] is not None}
     batches = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
     pending = [b for b in batches if b not in applied]
     size = batches_per_step or max(len(pending), 1)
-    for done, start in enumerate(range(0, len(pending), size)):
-        if max_steps is not None and done >= max_steps:
-            break
-        chunk = pending[start : start + size]
+    chunks = [pending[i : i + size] for i in range(0, len(pending), size)]
+    if max_steps is not None:
+        chunks = chunks[:max_steps]
+
+    def step_feed(chunk: list) -> DataFrame:
         ids = spark.createDataFrame([(b,) for b in chunk], "batch_id bigint")
-        step_feed = feed.join(F.broadcast(ids), on="batch_id", how="left_semi")
-        apply_step(spark, root, step_feed, sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
+        return feed.join(F.broadcast(ids), on="batch_id", how="left_semi")
+
+    if fresh:
+        # The first step is folded into the initial copy: the table is written
+        # once, from the posted ledger and the first chunk of the feed together.
+        first = chunks.pop(0) if chunks else []
+        rows = carried_over(ledger)
+        if first:
+            part = step_feed(first)
+            quarantine_invalid_sales(part).write.mode("overwrite").parquet(
+                os.path.join(root, "quarantine", f"step={first[0]}-{first[-1]}")
+            )
+            rows = rows.unionByName(to_stored(posted_sales(part, sellers)))
+        write_stored(_latest_per_sale(rows), root)
+        _record(spark, root, "init", "init", [])
+        if first:
+            _record(spark, root, f"{first[0]}-{first[-1]}", "applied", first)
+    for chunk in chunks:
+        apply_step(spark, root, step_feed(chunk), sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
     return read_ledger(spark, root)

@@ -37,43 +37,53 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def monthly_payout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of the posted ledger: sellers, transactions, money, payout ratio, discrepancies."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return reports.monthly_payout_summary(ledger)
 
 
 def detect_discrepancies(spark: SparkSession, data_dir: str, threshold=0) -> DataFrame:
+    """Discrepancy postings above an amount threshold, with seller attributes and an over/under label."""
     return reports.detect_discrepancies(*_ledger_sellers(spark, data_dir), threshold=threshold)
 
 
 def seller_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-seller totals, commission and refund rates, status counts, risk score and risk tier."""
     return reports.seller_reconciliation(*_ledger_sellers(spark, data_dir))
 
 
 def period_seller_reconciliation(spark: SparkSession, data_dir: str, start="2024-07-01", end="2024-09-30") -> DataFrame:
+    """Seller reconciliation over sales dated in a chosen period, since scores grow with volume."""
     return reports.period_seller_reconciliation(*_ledger_sellers(spark, data_dir), start=start, end=end)
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller category: sellers, transactions, GMV, payout, commission, refund rate, discrepancies."""
     return reports.category_performance(*_ledger_sellers(spark, data_dir))
 
 
 def amount_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count and amount of detected discrepancies."""
     return reports.amount_at_risk(*_ledger_sellers(spark, data_dir))
 
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sellers in each risk tier."""
     return reports.risk_breakdown(reports.seller_reconciliation(*_ledger_sellers(spark, data_dir)))
 
 
 def seller_monthly_payout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payout statement per seller with status counts."""
     return reports.seller_monthly_payout(*_ledger_sellers(spark, data_dir))
 
 
 def report_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals split into what the seller join keeps and what it leaves out."""
     return reports.report_tie_out(*_ledger_sellers(spark, data_dir))
 
 
 def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions and sellers behind each reconciliation alert."""
     ledger, sellers = _ledger_sellers(spark, data_dir)
     return risk.alert_drilldown(
         reports.detect_discrepancies(ledger, sellers, threshold=0), reports.seller_reconciliation(ledger, sellers)
@@ -84,32 +94,39 @@ def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_discrepancy_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank query: monthly summary with discrepancy tracking, without the refund total."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return bank.monthly_discrepancy_tracking(ledger)
 
 
 def top_sellers_by_gmv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Bank query: the k sellers with the highest GMV."""
     return bank.top_sellers_by_gmv(*_ledger_sellers(spark, data_dir), k=k)
 
 
 def discrepancy_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank query: every discrepancy posting for review, whatever its amount."""
     return bank.discrepancy_review_queue(*_ledger_sellers(spark, data_dir))
 
 
 def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank query: refund rate, discrepancies and commission per category, by discrepancies."""
     return reports.category_refund_rates(*_ledger_sellers(spark, data_dir))
 
 
 def high_risk_sellers(spark: SparkSession, data_dir: str, min_score: int = 10) -> DataFrame:
+    """Bank query: sellers whose status-weighted score exceeds a limit."""
     return bank.high_risk_sellers(*_ledger_sellers(spark, data_dir), min_score=min_score)
 
 
 def payout_growth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank query as written: each month's payout against every earlier month."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return bank.payout_growth_pairs(ledger)
 
 
 def payout_growth_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month payout growth against the previous month present."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return bank.payout_growth_mom(ledger)
 
@@ -126,38 +143,46 @@ def register_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline figures."""
     return dashboard.overview_kpis(*_ledger_sellers(spark, data_dir))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard breakdown per payout status."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return dashboard.status_breakdown(ledger)
 
 
 def payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard breakdown per payment method."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return dashboard.payment_method_breakdown(ledger)
 
 
 def monthly_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard refund-rate analysis per posting month."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return dashboard.monthly_refund_rate(ledger)
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard tier view: registered and active sellers, GMV, payout, rates per tier."""
     return dashboard.tier_summary(*_ledger_sellers(spark, data_dir))
 
 
 def discrepancies_by_type(spark: SparkSession, data_dir: str, discrepancy_type: str = "Overpayment") -> DataFrame:
+    """Detected discrepancies of one type: Overpayment or Underpayment."""
     return dashboard.discrepancies_by_type(*_ledger_sellers(spark, data_dir), discrepancy_type=discrepancy_type)
 
 
 def seller_profiles_page(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """One filtered, searched, sorted page of seller reconciliation rows."""
     recon = reports.seller_reconciliation(*_ledger_sellers(spark, data_dir))
     return dashboard.seller_profiles_page(recon, **params)
 
 
 def approx_active_sellers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active sellers estimated cheaply, with exact counts and GMV."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return dashboard.approx_active_sellers_by_month(ledger)
 
@@ -166,43 +191,52 @@ def approx_active_sellers_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def seller_master_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller records whose tier, category, region or name would distort reports."""
     (sellers,) = load_tables(spark, data_dir, "sellers")
     return audits.seller_master_checks(sellers)
 
 
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows that break a posting rule."""
     return audits.ledger_integrity_audit(*_ledger_sellers(spark, data_dir))
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales posted more than once and the payout paid again."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return audits.duplicate_postings(ledger)
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose seller cannot be matched."""
     return audits.orphan_transactions(*_ledger_sellers(spark, data_dir))
 
 
 def sellers_without_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sellers with no posting at all."""
     return audits.sellers_without_transactions(*_ledger_sellers(spark, data_dir))
 
 
 def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings stored in a later (or earlier) month than the sale."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return audits.late_postings(ledger)
 
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month, feed deliveries that arrived after the month had closed."""
     (feed,) = load_tables(spark, data_dir, "sales_feed")
     return audits.late_arrivals_by_month(feed)
 
 
 def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted sales that the feed restates, old against new payout and status."""
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
     return audits.feed_restatements(ledger, posting.posted_sales(feed, sellers))
 
 
 def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows, repeats, invalid deliveries, corrections, restatements."""
     feed, ledger = load_tables(spark, data_dir, "sales_feed", "payout_ledger")
     return audits.feed_batch_audit(feed, ledger)
 
@@ -211,19 +245,23 @@ def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed deliveries that cannot be posted, with the reason."""
     (feed,) = load_tables(spark, data_dir, "sales_feed")
     return posting.quarantine_invalid_sales(feed)
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the ledger posted from the feed."""
     return posting.ledger_profile(posting.posted_sales(*_feed_sellers(spark, data_dir)), load_tables(spark, data_dir, "sellers")[0])
 
 
 def hidden_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged sales that went On Hold and so vanish from discrepancy counts."""
     return posting.hidden_discrepancies(posting.posted_sales(*_feed_sellers(spark, data_dir)))
 
 
 def feed_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payout summary of the sales in the feed, posted first."""
     return reports.monthly_payout_summary(posting.build_payout_ledger(*_feed_sellers(spark, data_dir)))
 
 
@@ -234,11 +272,13 @@ def build_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step: int | None = None) -> DataFrame:
+    """Upsert the posted ledger with the feed, batch by batch, restartably."""
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
     return _merge(spark, ledger, feed, sellers, _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports to a new run folder and return the run's alerts."""
     ledger, sellers = _ledger_sellers(spark, data_dir)
     return _run(spark, ledger, sellers, _run_folder(spark, "run_reconciliation")).alerts
 
@@ -252,10 +292,33 @@ def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ledger as CSV and read it back with the declared schema."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
     return _csv_round_trip(spark, ledger, "payout_ledger", os.path.join(work_folder(spark), "payrecon", "exchange"))
 
 
 def sellers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the seller register as CSV and read it back with the declared schema."""
     (sellers,) = load_tables(spark, data_dir, "sellers")
     return _csv_round_trip(spark, sellers, "sellers", os.path.join(work_folder(spark), "payrecon", "exchange"))
+
+
+def datasets() -> dict:
+    """Every batch dataset of this module by name (streaming ones live in
+    ``payrecon.streaming.jobs``)."""
+    names = [
+        "monthly_payout_summary", "detect_discrepancies", "seller_reconciliation",
+        "period_seller_reconciliation", "category_performance", "amount_at_risk", "risk_breakdown",
+        "seller_monthly_payout", "report_tie_out", "alert_drilldown", "monthly_discrepancy_tracking",
+        "top_sellers_by_gmv", "discrepancy_review_queue", "category_refund_rates", "high_risk_sellers",
+        "payout_growth_pairs", "payout_growth_mom", "register_sql_views", "overview_kpis",
+        "status_breakdown", "payment_method_breakdown", "monthly_refund_rate", "tier_summary",
+        "discrepancies_by_type", "seller_profiles_page", "approx_active_sellers_by_month",
+        "seller_master_checks", "ledger_integrity_audit", "duplicate_postings", "orphan_transactions",
+        "sellers_without_transactions", "late_postings", "late_arrivals_by_month", "feed_restatements",
+        "feed_batch_audit", "quarantine_invalid_sales", "ledger_profile", "hidden_discrepancies",
+        "feed_monthly_summary", "build_payout_ledger", "merge_feed_into_ledger", "run_reconciliation",
+        "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip",
+    ]
+    module = globals()
+    return {name: module[name] for name in names}

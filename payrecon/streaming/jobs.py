@@ -4,25 +4,27 @@ the result the stream maintained."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrecon.sources.tables import load_tables, new_run_folder, table_path, work_folder
 from payrecon.streaming import streams as S
 
-import os
-
 
 def _root(spark: SparkSession, name: str) -> str:
     return new_run_folder(os.path.join(work_folder(spark), "payrecon", name))
 
 
 def streaming_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payout summary kept current while postings stream in."""
     root = _root(spark, "streaming_monthly_summary")
     S.start_monthly_summary(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), root)
     return S.monthly_summary_result(spark, root)
 
 
 def streaming_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live dashboard headline figures over streaming postings."""
     root = _root(spark, "streaming_overview_kpis")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_overview_kpis(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), root)
@@ -30,6 +32,7 @@ def streaming_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_discrepancy_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrepancy review queue appended as postings stream in."""
     root = _root(spark, "streaming_discrepancy_queue")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_discrepancy_queue(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), sellers, root)
@@ -37,6 +40,7 @@ def streaming_discrepancy_queue(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def streaming_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger kept current as feed deliveries stream in."""
     root = _root(spark, "streaming_ledger_build")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_ledger_build(S.read_stream(spark, table_path(data_dir, "sales_feed"), "sales_feed"), sellers, root)
