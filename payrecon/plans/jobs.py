@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrecon.operators import audits, bank, dashboard, ledger as posting, reports, risk
+from payrecon.operators import audits, bank, dashboard, exposure, ledger as posting, reports, risk
 from payrecon.plans.exchange import csv_round_trip as _csv_round_trip
 from payrecon.plans.feed import build_ledger_table, merge_feed_into_ledger as _merge
 from payrecon.plans.reconciliation import run_reconciliation as _run
@@ -90,6 +90,23 @@ def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def on_hold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: On Hold postings and the amount sellers owe back."""
+    (ledger,) = load_tables(spark, data_dir, "payout_ledger")
+    return exposure.on_hold_exposure(ledger)
+
+
+def seller_refund_outliers(spark: SparkSession, data_dir: str, margin_points: float = 5.0) -> DataFrame:
+    """Sellers whose refund rate is well above their category's."""
+    return exposure.seller_refund_outliers(*_ledger_sellers(spark, data_dir), margin_points=margin_points)
+
+
+def pending_payout_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending and On Hold postings by age since the sale."""
+    (ledger,) = load_tables(spark, data_dir, "payout_ledger")
+    return exposure.pending_payout_aging(ledger)
+
+
 # --- query bank -----------------------------------------------------------------
 
 
@@ -318,7 +335,8 @@ def datasets() -> dict:
         "sellers_without_transactions", "late_postings", "late_arrivals_by_month", "feed_restatements",
         "feed_batch_audit", "quarantine_invalid_sales", "ledger_profile", "hidden_discrepancies",
         "feed_monthly_summary", "build_payout_ledger", "merge_feed_into_ledger", "run_reconciliation",
-        "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip",
+        "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip", "on_hold_exposure",
+        "seller_refund_outliers", "pending_payout_aging",
     ]
     module = globals()
     return {name: module[name] for name in names}
