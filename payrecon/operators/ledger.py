@@ -67,6 +67,37 @@ def latest_valid_deliveries(feed: DataFrame) -> DataFrame:
     return latest.select("transaction_id", "d.*").select(*SALES_FEED_COLUMNS)
 
 
+def with_month(sales: DataFrame) -> DataFrame:
+    """Add ``month``, the sale date as ``YYYY-MM``."""
+    return sales.withColumn("month", sale_month("transaction_date"))
+
+
+def with_commission_rate(sales: DataFrame, sellers: DataFrame, rates=None, default=None) -> DataFrame:
+    """Add ``commission_rate`` from the seller's tier (exact names only); unknown
+    sellers and other spellings pay ``default``."""
+    with_tier = attach_sellers(sales, sellers.withColumnRenamed("tier", "_tier"), ["_tier"], how="left")
+    return with_tier.withColumn("commission_rate", commission_rate_for_tier("_tier", rates, default)).drop("_tier")
+
+
+def with_commission(df: DataFrame) -> DataFrame:
+    """Add ``commission_amount``: gmv * rate, half-even to cents, charged on the gross."""
+    return df.withColumn("commission_amount", commission_amount())
+
+
+def with_net_payout(df: DataFrame) -> DataFrame:
+    """Record missing refund and discrepancy amounts as 0.00 and add ``net_payout``."""
+    return (
+        df.withColumn("refund_amount", F.coalesce(F.col("refund_amount"), F.lit(0).cast(MONEY)))
+        .withColumn("discrepancy_amount", F.coalesce(F.col("discrepancy_amount"), F.lit(0).cast(MONEY)))
+        .withColumn("net_payout", net_payout())
+    )
+
+
+def with_status(df: DataFrame) -> DataFrame:
+    """Add ``status``: On Hold, Discrepancy, Pending or Processed, first match wins."""
+    return df.withColumn("status", posting_status())
+
+
 def post_deliveries(deliveries: DataFrame, sellers: DataFrame) -> DataFrame:
     """Apply the posting rules to deliveries: month, commission rate by the seller's
     tier (default rate for unknown sellers), commission, net payout and status.
@@ -74,15 +105,12 @@ def post_deliveries(deliveries: DataFrame, sellers: DataFrame) -> DataFrame:
     Keeps ``is_discrepancy``, ``received_at`` and ``batch_id`` next to the ledger
     columns for callers that need them.
     """
-    with_tier = attach_sellers(deliveries, sellers, ["tier"], how="left")
     return (
-        with_tier.withColumn("month", sale_month("transaction_date"))
-        .withColumn("commission_rate", commission_rate_for_tier("tier"))
-        .withColumn("commission_amount", commission_amount())
-        .withColumn("refund_amount", F.coalesce(F.col("refund_amount"), F.lit(0).cast(MONEY)))
-        .withColumn("discrepancy_amount", F.coalesce(F.col("discrepancy_amount"), F.lit(0).cast(MONEY)))
-        .withColumn("net_payout", net_payout())
-        .withColumn("status", posting_status())
+        deliveries.transform(with_month)
+        .transform(with_commission_rate, sellers)
+        .transform(with_commission)
+        .transform(with_net_payout)
+        .transform(with_status)
         .select(*LEDGER_COLUMNS, "is_discrepancy", "received_at", "batch_id")
     )
 

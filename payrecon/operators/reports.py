@@ -218,6 +218,20 @@ def amount_at_risk(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def discrepancy_totals(discrepancies: DataFrame) -> DataFrame:
+    """One row: number of rows and total ``abs_discrepancy`` of a discrepancy queue
+    (0.00 when it is empty)."""
+    return discrepancies.agg(
+        F.count(F.lit(1)).alias("discrepancy_rows"),
+        F.coalesce(F.sum("abs_discrepancy"), F.lit(0)).cast(TOTAL).alias("amount_at_risk"),
+    )
+
+
+def category_digest(categories: DataFrame) -> DataFrame:
+    """The four columns of the category report shown in the run summary."""
+    return categories.select("category", "total_gmv", "refund_rate_pct", "discrepancy_count")
+
+
 def risk_breakdown(reconciliation: DataFrame) -> DataFrame:
     """Exactly four rows: sellers per risk tier (0 when none), most sellers first,
     ties in tier order. Sellers without a tier are not counted."""

@@ -23,6 +23,7 @@ class ReconciliationRun:
     amount_at_risk: DataFrame
     risk_breakdown: DataFrame
     alerts: DataFrame
+    category_digest: DataFrame
 
 
 def run_reconciliation(
@@ -53,10 +54,7 @@ def run_reconciliation(
     discrepancies = reports[REPORT_NAMES["discrepancies"]]
     reconciliation = reports[REPORT_NAMES["reconciliation"]]
 
-    at_risk = discrepancies.agg(
-        F.count(F.lit(1)).alias("discrepancy_rows"),
-        F.coalesce(F.sum("abs_discrepancy"), F.lit(0)).cast("decimal(38,2)").alias("amount_at_risk"),
-    )
+    at_risk = R.discrepancy_totals(discrepancies)
     breakdown = R.risk_breakdown(reconciliation)
     summary = os.path.join(folder, "summary")
     at_risk.write.mode("overwrite").parquet(os.path.join(summary, "amount_at_risk"))
@@ -69,4 +67,7 @@ def run_reconciliation(
         amount_at_risk=at_risk,
         risk_breakdown=breakdown,
         alerts=alerts,
+        category_digest=R.category_digest(reports[REPORT_NAMES["categories"]]).orderBy(
+            F.desc("total_gmv"), F.asc_nulls_last("category")
+        ),
     )

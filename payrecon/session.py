@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     # Month partitions of a ledger table are rewritten one by one, never all at once.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (per month and seller partial totals) can outgrow memory;
+    # RocksDB keeps it on local disk with incremental changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -169,3 +169,41 @@ def test_null_and_orphan_sellers_count_monthly_but_not_per_seller(spark):
     assert R.seller_reconciliation(ledger, sellers_df(spark)).count() == 1
     tie = R.report_tie_out(ledger, sellers_df(spark)).collect()[0]
     assert (tie["ledger_rows"], tie["matched_rows"], tie["orphan_rows"]) == (3, 1, 2)
+
+
+def test_posting_steps_compose_to_the_ledger(spark):
+    from payrecon.operators import ledger as L
+    from payrecon.schemas import LEDGER_COLUMNS
+
+    sales = L.latest_valid_deliveries(feed_df(spark))
+    stepped = (
+        sales.transform(L.with_month)
+        .transform(L.with_commission_rate, sellers_df(spark))
+        .transform(L.with_commission)
+        .transform(L.with_net_payout)
+        .transform(L.with_status)
+        .select(*LEDGER_COLUMNS)
+    )
+    assert sorted(map(tuple, stepped.collect())) == sorted(map(tuple, edge_ledger(spark).collect()))
+
+
+def test_custom_rates_and_open_top_band(spark):
+    from decimal import Decimal
+
+    from payrecon.operators import ledger as L
+
+    sales = L.latest_valid_deliveries(feed_df(spark))
+    rated = L.with_commission_rate(sales, sellers_df(spark), rates={"Platinum": Decimal("0.05")}, default=Decimal("0.2"))
+    got = {r["transaction_id"]: r["commission_rate"] for r in rated.collect()}
+    assert got["T1"] == Decimal("0.0500") and got["T3"] == Decimal("0.2000")
+    scores = spark.createDataFrame([(5000,)], "risk_score bigint")
+    open_bands = R.RISK_BANDS[:-1] + ((15, None, "Critical"),)
+    assert scores.select(R.risk_tier("risk_score", open_bands)).first()[0] == "Critical"
+
+
+def test_discrepancy_totals_and_digest(edge):
+    ledger, sellers = edge
+    totals = R.discrepancy_totals(R.detect_discrepancies(ledger, sellers)).collect()[0]
+    assert tuple(totals) == (2, D(850))
+    digest = R.category_digest(R.category_performance(ledger, sellers))
+    assert digest.columns == ["category", "total_gmv", "refund_rate_pct", "discrepancy_count"]
