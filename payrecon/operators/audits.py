@@ -6,11 +6,12 @@ the stored values, so these lists are what a reviewer fixes at the source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions import commission_amount, commission_rate_for_tier, percent, sale_month, utc_date
 from payrecon.functions.metrics import STATUSES, TIER_RATES
+from payrecon.operators.joins import attach_sellers
 from payrecon.operators.ledger import is_valid_delivery
 from payrecon.schemas import MONEY, TOTAL
 
@@ -41,8 +42,7 @@ def ledger_integrity_audit(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     """Ledger rows (repeats included) that break a posting rule: a rate that does
     not match the seller's tier, a commission or net payout that does not follow
     from the amounts, or a status that is misspelled or contradicts the net."""
-    tiers = sellers.select(F.col("seller_id").alias("_sid"), F.col("tier").alias("_tier"))
-    joined = ledger.join(tiers, ledger["seller_id"] == tiers["_sid"], "left")
+    joined = attach_sellers(ledger, sellers.withColumnRenamed("tier", "_tier"), ["_tier"], how="left")
     zero = F.lit(0).cast(MONEY)
     expected_net = (
         F.col("gmv")
@@ -173,15 +173,17 @@ def late_arrivals_by_month(feed: DataFrame) -> DataFrame:
 def feed_restatements(ledger: DataFrame, posted: DataFrame) -> DataFrame:
     """Posted sales that the feed restates, old against new payout and status.
 
-    ``posted`` is the feed's posted rows (see ``posted_sales``). Only the matched
-    ids survive the join, so repeats of a ledger posting are collapsed afterwards
-    on that small result rather than on the whole ledger.
+    ``posted`` is the feed's posted rows (see ``posted_sales``).
     """
-    old = ledger.select(
+    # Repeats of a posting are identical; collapsing them is a partial aggregation,
+    # so even a sale posted many times never reaches the join as many rows.
+    old = ledger.groupBy("transaction_id").agg(
+        F.max(F.struct("month", "net_payout", "status")).alias("_old")
+    ).select(
         "transaction_id",
-        F.col("month").alias("ledger_month"),
-        F.col("net_payout").alias("ledger_net_payout"),
-        F.col("status").alias("ledger_status"),
+        F.col("_old.month").alias("ledger_month"),
+        F.col("_old.net_payout").alias("ledger_net_payout"),
+        F.col("_old.status").alias("ledger_status"),
     )
     new = posted.select(
         "transaction_id", "seller_id",
@@ -189,7 +191,7 @@ def feed_restatements(ledger: DataFrame, posted: DataFrame) -> DataFrame:
         F.col("net_payout").alias("new_net_payout"),
         F.col("status").alias("new_status"),
     )
-    both = new.join(old, on="transaction_id", how="inner").dropDuplicates(["transaction_id"])
+    both = new.join(old, on="transaction_id", how="inner")
     return (
         both.select(
             "transaction_id", "seller_id", "ledger_month", "new_month", "ledger_net_payout",
@@ -205,17 +207,19 @@ def feed_batch_audit(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per delivery batch: rows, repeats, invalid deliveries, corrections of earlier
     deliveries, restatements of posted sales and the GMV of valid deliveries.
 
-    The feed is hash-partitioned by transaction_id once; collapsing copies, finding
-    each sale's first delivery and matching posted ids all reuse that partitioning.
+    Copies are collapsed by a partial aggregation before any shuffle, and each
+    sale's first arrival is an aggregate joined back, not a window, so a sale with
+    a very large number of rows never has to fit in one task.
     """
-    by_sale = feed.repartition("transaction_id")
     deliveries = _distinct_deliveries(
-        by_sale.withColumn("_valid", is_valid_delivery()), ["batch_id", "gmv", "_valid"]
+        feed.withColumn("_valid", is_valid_delivery()), ["batch_id", "gmv", "_valid"]
+    )
+    first_seen = deliveries.groupBy("transaction_id").agg(F.min("received_at").alias("_first"))
+    posted_ids = ledger.groupBy("transaction_id").agg(F.lit(True).alias("_restated"))
+    sale_facts = first_seen.join(posted_ids, on="transaction_id", how="left")
+    marked = deliveries.join(sale_facts, on="transaction_id", how="inner").withColumn(
+        "_correction", F.col("received_at") > F.col("_first")
     )
-    first_seen = F.min("received_at").over(Window.partitionBy("transaction_id"))
-    deliveries = deliveries.withColumn("_correction", F.col("received_at") > first_seen)
-    posted_ids = ledger.select("transaction_id").distinct().withColumn("_restated", F.lit(True))
-    marked = deliveries.join(posted_ids, on="transaction_id", how="left")
     return (
         marked.groupBy("batch_id")
         .agg(

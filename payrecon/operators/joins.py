@@ -14,8 +14,21 @@ from pyspark.sql import functions as F
 
 
 def attach_sellers(df: DataFrame, sellers: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
-    """Join ``df`` to the named seller attributes on exactly equal ``seller_id``."""
-    return df.join(sellers.select("seller_id", *columns), on="seller_id", how=how)
+    """Join ``df`` to the named seller attributes on exactly equal ``seller_id``.
+
+    For a left join, rows without a seller_id cannot match; they bypass the join
+    (their scan keeps only ``seller_id IS NULL``) instead of all hashing to one
+    shuffle partition, where a large share of such rows would stall one task.
+    """
+    attrs = sellers.select("seller_id", *columns)
+    if how != "left":
+        return df.join(attrs, on="seller_id", how=how)
+    matched = df.where(F.col("seller_id").isNotNull()).join(attrs, on="seller_id", how="left")
+    types = dict(attrs.dtypes)
+    unmatched = df.where(F.col("seller_id").isNull()).select(
+        "*", *[F.lit(None).cast(types[c]).alias(c) for c in columns]
+    )
+    return matched.unionByName(unmatched)
 
 
 def known_seller_ids(sellers: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def run_oracle(name: str, data_dir: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+        path = os.path.join(data_dir, f"{t}.parquet")
+        source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return [tuple(r) for r in con.execute(oracle_text(name)).fetchall()]
 
 
