@@ -102,14 +102,19 @@ class BuildResult:
 def build_ledger_table(spark: SparkSession, feed: DataFrame, sellers: DataFrame, out_dir: str) -> BuildResult:
     """Post the whole feed: write the ledger partitioned by month (replacing any
     previous one), quarantine invalid deliveries, export the ledger as CSV and
-    profile it. Everything after the first write reads the stored table."""
+    write its one-row profile. Everything after the first write reads the stored
+    table."""
     write_stored(to_stored(posted_sales(feed, sellers)), out_dir)
     quarantine_path = os.path.join(out_dir, "quarantine")
     quarantine_invalid_sales(feed).write.mode("overwrite").parquet(quarantine_path)
     stored = read_stored(spark, out_dir)
     ledger = stored.select(*LEDGER_COLUMNS)
     csv_path = export_csv(ledger, os.path.join(out_dir, "ledger_csv"))
-    profile = ledger_profile(stored.withColumnRenamed("posted_at", "received_at"), sellers)
+    profile_path = os.path.join(out_dir, "profile")
+    ledger_profile(stored.withColumnRenamed("posted_at", "received_at"), sellers).write.mode("overwrite").parquet(
+        profile_path
+    )
+    profile = spark.read.parquet(profile_path)
     return BuildResult(
         ledger_path=ledger_path(out_dir),
         ledger=ledger,

@@ -262,9 +262,11 @@ def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed deliveries that cannot be posted, with the reason."""
+    """Feed deliveries that cannot be posted, with the reason, written to their own table."""
     (feed,) = load_tables(spark, data_dir, "sales_feed")
-    return posting.quarantine_invalid_sales(feed)
+    target = os.path.join(_run_folder(spark, "quarantine_invalid_sales"), "quarantine")
+    posting.quarantine_invalid_sales(feed).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,4 +84,5 @@ def test_build_job_writes_partitioned_ledger_csv_and_profile(spark, data_root, s
     assert any(name.startswith("month=") for name in os.listdir(result.ledger_path))
     assert result.quarantine.count() == feed.where("transaction_date is null or seller_id is null or gmv is null or gmv < 0").count()
     assert result.profile.collect()[0]["transactions"] == result.ledger.count()
+    assert os.path.isdir(os.path.join(scratch, "profile"))
     assert spark.read.option("header", True).csv(result.csv_path).count() == result.ledger.count()
