@@ -79,10 +79,19 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, root).select(*LEDGER_COLUMNS)
 
 
+def by_month_files(df: DataFrame) -> DataFrame:
+    """Arrange rows for a month-partitioned write: adaptive execution rebalances the
+    shuffle so each task writes one month's share of reasonable size, splitting a
+    large month over several tasks instead of one task per month or one file per
+    task and month."""
+    return df.hint("rebalance", "month")
+
+
 def write_stored(df: DataFrame, root: str) -> None:
     """Replace the whole stored table with ``df``, partitioned by month."""
     (
-        df.write.mode("overwrite")
+        by_month_files(df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
         .parquet(ledger_path(root))
@@ -211,7 +220,7 @@ def apply_step(
         return
     candidates = current.where(F.col("month").isin(affected)).unionByName(new_rows)
     (
-        _latest_per_sale(candidates)
+        by_month_files(_latest_per_sale(candidates))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
