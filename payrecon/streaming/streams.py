@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +37,19 @@ def _checkpoint(root: str, name: str) -> str:
     return os.path.join(root, "_checkpoints", name)
 
 
-def _write_updates(root: str):
-    """foreachBatch sink: each micro-batch's updated keys go to their own folder."""
+def _write_updates(root: str, keys: list[str], snapshot_every: int):
+    """foreachBatch sink: each micro-batch's updated keys go to a folder of their
+    own (a replayed batch overwrites it). Every ``snapshot_every`` batches the
+    newest row per key is also written as a snapshot, so reading the result never
+    has to scan the whole history of updates."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(root, "updates", f"epoch={epoch_id}"))
+        if snapshot_every and epoch_id > 0 and epoch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            _latest_updates(spark, root, keys, upto=epoch_id).write.mode("overwrite").parquet(
+                os.path.join(root, "snapshots", f"at={epoch_id}")
+            )
 
     return sink
 
@@ -52,11 +61,29 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _latest_updates(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The newest emitted row per key across all micro-batch folders."""
-    updates = spark.read.parquet(os.path.join(root, "updates"))
-    values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
+def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    try:
+        points = spark.read.parquet(os.path.join(root, "snapshots")).select("at").distinct().collect()
+    except AnalysisException:
+        return None
+    usable = [r["at"] for r in points if upto is None or r["at"] < upto]
+    return max(usable) if usable else None
+
+
+def _latest_updates(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest emitted row per key: the latest snapshot (if any) plus the
+    micro-batch folders written after it (up to batch ``upto``)."""
+    updates = spark.read.parquet(os.path.join(root, "updates")).withColumnRenamed("epoch", "_epoch")
+    since = _latest_snapshot(spark, root, upto)
+    if since is not None:
+        updates = updates.where(F.col("_epoch") > since)
+    if upto is not None:
+        updates = updates.where(F.col("_epoch") <= upto)
+    if since is not None:
+        base = spark.read.parquet(os.path.join(root, "snapshots", f"at={since}"))
+        updates = base.unionByName(updates)
+    values = [c for c in updates.columns if c not in keys and c != "_epoch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values, "_epoch"), "_epoch").alias("v"))
     return latest.select(*keys, "v.*")
 
 
@@ -100,31 +127,39 @@ def monthly_summary_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def start_monthly_summary(ledger_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+MONTHLY_KEYS = ["month", "seller_id"]
+SNAPSHOT_EVERY = 50
+
+
+def start_monthly_summary(
+    ledger_stream: DataFrame, root: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
     """Keep per (month, seller) totals current as postings stream in."""
     writer = (
         monthly_partials(ledger_stream)
         .writeStream.outputMode("update")
-        .foreachBatch(_write_updates(root))
+        .foreachBatch(_write_updates(root, MONTHLY_KEYS, snapshot_every))
         .option("checkpointLocation", _checkpoint(root, "monthly_summary"))
     )
     return _run(writer, available_now)
 
 
 def monthly_summary_result(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_summary_from_partials(_latest_updates(spark, root, ["month", "seller_id"]))
+    return monthly_summary_from_partials(_latest_updates(spark, root, MONTHLY_KEYS))
 
 
 # --- overview KPIs ---------------------------------------------------------------
 
 
-def start_overview_kpis(ledger_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def start_overview_kpis(
+    ledger_stream: DataFrame, root: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
     """Keep per-seller headline partials current as postings stream in."""
     writer = (
         ledger_stream.groupBy("seller_id")
         .agg(*overview_partials())
         .writeStream.outputMode("update")
-        .foreachBatch(_write_updates(root))
+        .foreachBatch(_write_updates(root, ["seller_id"], snapshot_every))
         .option("checkpointLocation", _checkpoint(root, "overview_kpis"))
     )
     return _run(writer, available_now)

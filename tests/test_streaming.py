@@ -104,3 +104,15 @@ def test_older_delivery_arriving_later_never_wins(spark, scratch):
     S.start_ledger_build(S.read_stream(spark, inbox, "sales_feed"), sellers, root)
     out = S.ledger_build_result(spark, root).collect()
     assert [(r["transaction_id"], str(r["gmv"]), r["status"]) for r in out] == [("X1", "300.00", "Processed")]
+
+
+def test_snapshots_keep_the_result(spark, small, scratch):
+    ledger, _, _ = small
+    files = _split_into_files(ledger, 6, os.path.join(scratch, "chunks"))
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    _deliver(files[:4], inbox)
+    S.start_monthly_summary(S.read_stream(spark, inbox, "payout_ledger", max_files_per_trigger=1), root, snapshot_every=2)
+    _deliver(files[4:], inbox)
+    S.start_monthly_summary(S.read_stream(spark, inbox, "payout_ledger", max_files_per_trigger=1), root, snapshot_every=2)
+    assert os.path.isdir(os.path.join(root, "snapshots"))
+    assert _sorted(S.monthly_summary_result(spark, root)) == _sorted(reports.monthly_payout_summary(ledger))
