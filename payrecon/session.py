@@ -13,7 +13,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Static broadcast only below a measured size; larger seller registers shuffle.
+    # Scan sizes are estimated from Parquet file sizes, which understate the
+    # decompressed rows; the factor makes the estimate conservative.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     # Month partitions of a ledger table are rewritten one by one, never all at once.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
