@@ -150,9 +150,12 @@ def read_progress(spark: SparkSession, root: str) -> list:
         return []
 
 
-def _record(spark: SparkSession, root: str, step: str, phase: str, batch_ids: list) -> None:
+def _record(spark: SparkSession, root: str, step: str, phase: str, batch_ids: list, also: list | None = None) -> None:
+    """Append progress rows for one step (and, in the same write, ``also``: further
+    (step, phase, batch_ids) entries)."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = [(step, phase, b, now) for b in (batch_ids or [None])]
+    entries = [(step, phase, batch_ids)] + list(also or [])
+    rows = [(st, ph, b, now) for st, ph, ids in entries for b in (ids or [None])]
     spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(_progress_path(root))
 
 
@@ -293,9 +296,8 @@ def merge_feed_into_ledger(
             )
             rows = rows.unionByName(to_stored(posted_sales(part, sellers)))
         write_stored(_latest_per_sale(rows), root)
-        _record(spark, root, "init", "init", [])
-        if first:
-            _record(spark, root, f"{first[0]}-{first[-1]}", "applied", first)
+        also = [(f"{first[0]}-{first[-1]}", "applied", first)] if first else []
+        _record(spark, root, "init", "init", [], also=also)
     for chunk in chunks:
         apply_step(spark, root, step_feed(chunk), sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
     return read_ledger(spark, root)

@@ -11,6 +11,7 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,15 +112,19 @@ def export_report(
         "reconciliation": reconciliation,
         "categories": categories,
     }
-    written = {}
-    for key, df in frames.items():
+    def write(item):
+        key, df = item
         target = os.path.join(path, REPORT_NAMES[key])
         if fmt == "csv":
             export_csv(df, target)
         else:
             df.write.mode("overwrite").format(fmt).save(target)
-        written[REPORT_NAMES[key]] = target
-    return written
+        return REPORT_NAMES[key], target
+
+    # The reports are independent jobs; submitting them together lets the
+    # scheduler overlap their stages instead of running four jobs back to back.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return dict(pool.map(write, frames.items()))
 
 
 def work_folder(spark: SparkSession) -> str:
