@@ -54,5 +54,5 @@ def test_rates_and_counts(spark):
     assert (row["avg"], row["share"], row["share1"]) == (12.0, 77.78, 77.8)
 
 
-def test_half_up_reference_values():
+def test_half_up_known_value():
     assert float(Decimal("77.777").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) == expected_pct(Decimal(7), Decimal(9))
