@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from payrecon.functions import commission_amount, commission_rate_for_tier, percent, sale_month, utc_date
 from payrecon.functions.metrics import STATUSES, TIER_RATES
-from payrecon.operators.joins import attach_sellers
-from payrecon.operators.ledger import is_valid_delivery
+from payrecon.operators.joins import attach_sellers, broadcast_if_small
+from payrecon.operators.ledger import is_valid_delivery, posted_sales
 from payrecon.schemas import MONEY, TOTAL
 
 
@@ -98,15 +98,15 @@ def duplicate_postings(ledger: DataFrame) -> DataFrame:
 def orphan_transactions(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     """Postings whose seller_id is null or names no registered seller.
 
-    The distinct seller ids of the ledger (a small, pre-aggregated set) are checked
-    against the register first; postings are then matched to the orphan ids, a
-    join adaptive execution can broadcast once the orphan set is measured.
+    The distinct seller ids of the ledger (pre-aggregated) are checked against the
+    register first; the orphan ids are counted and broadcast when few, so the
+    postings are matched without shuffling the ledger. Postings without a seller
+    are selected by a pushed-down null filter and never enter the join.
     """
-    ids = ledger.select("seller_id").distinct()
-    orphan_ids = ids.join(sellers.select("seller_id"), on="seller_id", how="left_anti").select(
-        F.col("seller_id").alias("_orphan_id")
-    )
-    orphans = ledger.join(orphan_ids, ledger["seller_id"].eqNullSafe(orphan_ids["_orphan_id"]), "left_semi")
+    ids = ledger.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+    orphan_ids = broadcast_if_small(ids.join(sellers.select("seller_id"), on="seller_id", how="left_anti"))
+    unknown = ledger.join(orphan_ids, on="seller_id", how="left_semi")
+    orphans = ledger.where(F.col("seller_id").isNull()).unionByName(unknown.select(*ledger.columns))
     return orphans.select(
         "transaction_id", "seller_id", "month", "gmv", "net_payout", "status",
         F.when(F.col("seller_id").isNull(), F.lit("missing_seller_id")).otherwise(F.lit("unknown_seller")).alias("reason"),
@@ -170,14 +170,14 @@ def late_arrivals_by_month(feed: DataFrame) -> DataFrame:
     ).orderBy("sale_month")
 
 
-def feed_restatements(ledger: DataFrame, posted: DataFrame) -> DataFrame:
-    """Posted sales that the feed restates, old against new payout and status.
-
-    ``posted`` is the feed's posted rows (see ``posted_sales``).
-    """
-    # Repeats of a posting are identical; collapsing them is a partial aggregation,
-    # so even a sale posted many times never reaches the join as many rows.
-    old = ledger.groupBy("transaction_id").agg(
+def feed_restatements(ledger: DataFrame, feed: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Posted sales that the feed restates, old against new payout and status."""
+    posted = posted_sales(feed, sellers)
+    # Only postings of sales the feed posts are needed: their ids (those of valid
+    # deliveries) are counted and broadcast when few, so the ledger is filtered in
+    # place instead of shuffled. Repeats are then collapsed by a partial aggregation.
+    restated = broadcast_if_small(feed.where(is_valid_delivery()).select("transaction_id").distinct())
+    old = ledger.join(restated, on="transaction_id", how="left_semi").groupBy("transaction_id").agg(
         F.max(F.struct("month", "net_payout", "status")).alias("_old")
     ).select(
         "transaction_id",

@@ -12,23 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.sources.tables import work_folder
+
+# Largest key set broadcast after counting it: two million short ids stay well
+# under a hundred megabytes on every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
 
 def attach_sellers(df: DataFrame, sellers: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
     """Join ``df`` to the named seller attributes on exactly equal ``seller_id``.
 
-    For a left join, rows without a seller_id cannot match; they bypass the join
-    (their scan keeps only ``seller_id IS NULL``) instead of all hashing to one
-    shuffle partition, where a large share of such rows would stall one task.
+    For a left join, rows without a seller_id cannot match. Instead of all hashing
+    to one shuffle partition, where a large share of such rows would stall one
+    task, each gets its own join key that no seller id can equal (a NUL character
+    followed by a hash of the row), which spreads them over the partitions.
     """
     attrs = sellers.select("seller_id", *columns)
     if how != "left":
         return df.join(attrs, on="seller_id", how=how)
-    matched = df.where(F.col("seller_id").isNotNull()).join(attrs, on="seller_id", how="left")
-    types = dict(attrs.dtypes)
-    unmatched = df.where(F.col("seller_id").isNull()).select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in columns]
-    )
-    return matched.unionByName(unmatched)
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    keyed = df.withColumn("_join_key", F.coalesce(F.col("seller_id"), spread))
+    lookup = attrs.withColumnRenamed("seller_id", "_join_key")
+    return keyed.join(lookup, on="_join_key", how="left").drop("_join_key")
 
 
 def known_seller_ids(sellers: DataFrame) -> DataFrame:
@@ -41,3 +46,16 @@ def mark_known_sellers(df: DataFrame, sellers: DataFrame, flag: str = "seller_kn
     ids = sellers.select(F.col("seller_id").alias("_known_id"), F.lit(True).alias(flag))
     joined = df.join(ids, df["seller_id"] == ids["_known_id"], "left").drop("_known_id")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a key set and broadcast it only if it has at most ``max_rows``.
+
+    The set is checkpointed to the shared checkpoint folder (which also cuts its
+    lineage), counted, and returned with a broadcast hint when small; a larger set
+    is returned as is and joined by shuffling both sides. This is the one place an
+    operator runs a job before its result is asked for.
+    """
+    work_folder(keys.sparkSession)
+    stored = keys.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

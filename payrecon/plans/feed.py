@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
+from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.ledger import ledger_profile, posted_sales, quarantine_invalid_sales
 from payrecon.schemas import LEDGER, LEDGER_COLUMNS
 from payrecon.sources.tables import export_csv
@@ -216,7 +217,10 @@ def apply_step(
     to_stored(posted_sales(step_feed, sellers)).write.mode("overwrite").parquet(os.path.join(staging, "new"))
     new_rows = spark.read.schema(STORED_LEDGER).parquet(os.path.join(staging, "new"))
     current = read_stored(spark, root)
-    moved_from = current.join(new_rows.select("transaction_id"), on="transaction_id", how="left_semi").select("month")
+    # The step's ids are usually far fewer than the ledger's: broadcast after a
+    # count, the lookup scans two columns of the ledger without shuffling it.
+    new_ids = broadcast_if_small(new_rows.select("transaction_id"))
+    moved_from = current.join(new_ids, on="transaction_id", how="left_semi").select("month")
     affected = sorted(r["month"] for r in new_rows.select("month").union(moved_from).distinct().collect())
     if not affected:
         _record(spark, root, step, "applied", batch_ids)

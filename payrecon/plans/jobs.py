@@ -249,7 +249,7 @@ def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted sales that the feed restates, old against new payout and status."""
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
-    return audits.feed_restatements(ledger, posting.posted_sales(feed, sellers))
+    return audits.feed_restatements(ledger, feed, sellers)
 
 
 def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from decimal import Decimal
 from fixtures import ARRIVAL, D, feed_df, feed_rows, ledger_df, sellers_df
 
 from payrecon.operators import audits as A
-from payrecon.operators.ledger import posted_sales
 
 
 def _row(tid, sid="SLR00001", month="2024-10", day=dt.date(2024, 10, 5), gmv="100.00", rate="0.0800",
@@ -88,7 +87,7 @@ def test_feed_batch_audit_and_restatements(spark):
     out = {r["batch_id"]: r for r in A.feed_batch_audit(feed, ledger).collect()}
     assert (out[1]["feed_rows"], out[1]["deliveries"], out[1]["repeated_rows"], out[1]["restatements"]) == (2, 1, 1, 1)
     assert (out[2]["corrections"], out[2]["invalid_deliveries"], out[2]["valid_gmv"]) == (1, 1, D(12))
-    rest = A.feed_restatements(ledger_df(spark, [_row("R1"), _row("R1")]), posted_sales(feed, sellers_df(spark))).collect()
+    rest = A.feed_restatements(ledger_df(spark, [_row("R1"), _row("R1")]), feed, sellers_df(spark)).collect()
     assert [(r["transaction_id"], r["ledger_net_payout"], r["new_net_payout"], r["net_change"]) for r in rest] == [
         ("R1", D(92), D("11.04"), D("-80.96"))
     ]
