@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from payrecon.sources.tables import work_folder
 
 # Largest key set broadcast after counting it: two million short ids stay well
-# under a hundred megabytes on every executor.
+# under a hundred megabytes on every executor. A session can change it with the
+# setting named below (0 turns counted broadcasts off).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS_SETTING = "spark.payrecon.broadcastMaxRows"
 
 
 def attach_sellers(df: DataFrame, sellers: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
@@ -48,14 +50,19 @@ def mark_known_sellers(df: DataFrame, sellers: DataFrame, flag: str = "seller_kn
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a key set and broadcast it only if it has at most ``max_rows``.
+def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Materialise a key set and broadcast it only if it has at most ``max_rows``
+    (default: the session setting ``spark.payrecon.broadcastMaxRows``, else
+    ``BROADCAST_MAX_ROWS``).
 
     The set is checkpointed to the shared checkpoint folder (which also cuts its
     lineage), counted, and returned with a broadcast hint when small; a larger set
     is returned as is and joined by shuffling both sides. This is the one place an
     operator runs a job before its result is asked for.
     """
-    work_folder(keys.sparkSession)
+    spark = keys.sparkSession
+    if max_rows is None:
+        max_rows = int(spark.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+    work_folder(spark)
     stored = keys.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if max_rows > 0 and stored.count() <= max_rows else stored

@@ -93,8 +93,14 @@ def test_results_hold_without_broadcast(spark, folder, name):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.payrecon.broadcastMaxRows": "0",
     }
     with session_settings(spark, settings):
         df = getattr(jobs, name)(spark, folder)
         assert "BroadcastHashJoin" not in plan_of(df)
         assert_same_rows(rows_of(df), run_oracle(name, folder))
+
+
+def test_few_orphan_ids_are_broadcast(spark, folder):
+    plan = plan_of(jobs.orphan_transactions(spark, folder))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan

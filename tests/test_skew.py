@@ -23,6 +23,7 @@ NO_BROADCAST = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.payrecon.broadcastMaxRows": "0",
 }
 
 
