@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -99,6 +100,13 @@ def write_stored(df: DataFrame, root: str) -> None:
     )
 
 
+def _together(*writes) -> None:
+    """Run independent write jobs at the same time so their stages overlap."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 @dataclass
 class BuildResult:
     ledger_path: str
@@ -114,15 +122,20 @@ def build_ledger_table(spark: SparkSession, feed: DataFrame, sellers: DataFrame,
     previous one), quarantine invalid deliveries, export the ledger as CSV and
     write its one-row profile. Everything after the first write reads the stored
     table."""
-    write_stored(to_stored(posted_sales(feed, sellers)), out_dir)
     quarantine_path = os.path.join(out_dir, "quarantine")
-    quarantine_invalid_sales(feed).write.mode("overwrite").parquet(quarantine_path)
+    csv_path = os.path.join(out_dir, "ledger_csv")
+    profile_path = os.path.join(out_dir, "profile")
+    _together(
+        lambda: write_stored(to_stored(posted_sales(feed, sellers)), out_dir),
+        lambda: quarantine_invalid_sales(feed).write.mode("overwrite").parquet(quarantine_path),
+    )
     stored = read_stored(spark, out_dir)
     ledger = stored.select(*LEDGER_COLUMNS)
-    csv_path = export_csv(ledger, os.path.join(out_dir, "ledger_csv"))
-    profile_path = os.path.join(out_dir, "profile")
-    ledger_profile(stored.withColumnRenamed("posted_at", "received_at"), sellers).write.mode("overwrite").parquet(
-        profile_path
+    _together(
+        lambda: export_csv(ledger, csv_path),
+        lambda: ledger_profile(stored.withColumnRenamed("posted_at", "received_at"), sellers)
+        .write.mode("overwrite")
+        .parquet(profile_path),
     )
     profile = spark.read.parquet(profile_path)
     return BuildResult(
@@ -211,10 +224,12 @@ def apply_step(
         _replace_months(spark, root, step, staged_steps[step])
         _record(spark, root, step, "applied", batch_ids)
         return
-    quarantine_invalid_sales(step_feed).write.mode("overwrite").parquet(
-        os.path.join(root, "quarantine", f"step={step}")
+    _together(
+        lambda: quarantine_invalid_sales(step_feed).write.mode("overwrite").parquet(
+            os.path.join(root, "quarantine", f"step={step}")
+        ),
+        lambda: to_stored(posted_sales(step_feed, sellers)).write.mode("overwrite").parquet(os.path.join(staging, "new")),
     )
-    to_stored(posted_sales(step_feed, sellers)).write.mode("overwrite").parquet(os.path.join(staging, "new"))
     new_rows = spark.read.schema(STORED_LEDGER).parquet(os.path.join(staging, "new"))
     current = read_stored(spark, root)
     # The step's ids are usually far fewer than the ledger's: broadcast after a
@@ -293,13 +308,14 @@ def merge_feed_into_ledger(
         # once, from the posted ledger and the first chunk of the feed together.
         first = chunks.pop(0) if chunks else []
         rows = carried_over(ledger)
+        writes = []
         if first:
             part = step_feed(first)
-            quarantine_invalid_sales(part).write.mode("overwrite").parquet(
-                os.path.join(root, "quarantine", f"step={first[0]}-{first[-1]}")
-            )
+            target = os.path.join(root, "quarantine", f"step={first[0]}-{first[-1]}")
+            writes.append(lambda: quarantine_invalid_sales(part).write.mode("overwrite").parquet(target))
             rows = rows.unionByName(to_stored(posted_sales(part, sellers)))
-        write_stored(_latest_per_sale(rows), root)
+        writes.append(lambda: write_stored(_latest_per_sale(rows), root))
+        _together(*writes)
         also = [(f"{first[0]}-{first[-1]}", "applied", first)] if first else []
         _record(spark, root, "init", "init", [], also=also)
     for chunk in chunks:
