@@ -12,6 +12,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size rather than to the cluster's
+    # parallelism, so a large shuffle.partitions setting never yields tiny tasks.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     # Static broadcast only below a measured size; larger seller registers shuffle.
     # Scan sizes are estimated from Parquet file sizes, which understate the
     # decompressed rows; the factor makes the estimate conservative.
