@@ -13,7 +13,8 @@ from payrecon.functions import count_status, discrepancy_value, percent
 from payrecon.operators.bank import review_queue_rows
 from payrecon.operators.dashboard import overview_from_seller_partials, overview_partials
 from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_but_not_applied
-from payrecon.schemas import LEDGER, SALES_FEED, TOTAL
+from payrecon.operators.joins import broadcast_if_small
+from payrecon.schemas import LEDGER, SALES_FEED, SELLERS, TOTAL
 
 
 def stream_source_path(path: str) -> str:
@@ -172,21 +173,48 @@ def overview_kpis_result(spark: SparkSession, root: str, sellers: DataFrame) ->
 # --- discrepancy queue -----------------------------------------------------------
 
 
+def _append_queue_rows(root: str, sellers: DataFrame):
+    """foreachBatch sink for the review queue: the register is narrowed to the
+    sellers of the micro-batch (their ids counted and broadcast when few) before
+    the join, so a large register is scanned but never shuffled per batch. Each
+    batch's rows go to a folder of their own, which a replay overwrites."""
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        flagged = batch.where(F.col("status") == "Discrepancy").persist()
+        try:
+            ids = broadcast_if_small(flagged.select("seller_id").where(F.col("seller_id").isNotNull()).distinct())
+            wanted = sellers.join(ids, on="seller_id", how="left_semi")
+            review_queue_rows(flagged, wanted).write.mode("overwrite").parquet(
+                os.path.join(root, "queue", f"epoch={epoch_id}")
+            )
+        finally:
+            flagged.unpersist()
+
+    return sink
+
+
 def start_discrepancy_queue(ledger_stream: DataFrame, sellers: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Append each Discrepancy posting of a registered seller to the queue table as
-    it arrives (stream-static join; the file sink commits each batch once)."""
+    it arrives."""
     writer = (
-        review_queue_rows(ledger_stream, sellers)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", os.path.join(root, "queue"))
+        ledger_stream.where(F.col("status") == "Discrepancy")
+        .writeStream.foreachBatch(_append_queue_rows(root, sellers))
         .option("checkpointLocation", _checkpoint(root, "discrepancy_queue"))
     )
     return _run(writer, available_now)
 
 
+QUEUE_COLUMNS = [
+    "transaction_id", "seller_id", "seller_name", "tier", "month", "gmv", "net_payout",
+    "discrepancy_amount", "discrepancy_type", "abs_impact",
+]
+
+
 def discrepancy_queue_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "queue"))
+    try:
+        return spark.read.parquet(os.path.join(root, "queue")).select(*QUEUE_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], review_queue_rows(spark.createDataFrame([], LEDGER), spark.createDataFrame([], SELLERS)).schema)
 
 
 # --- ledger build ----------------------------------------------------------------
