@@ -55,11 +55,17 @@ def _write_updates(root: str, keys: list[str], snapshot_every: int):
     return sink
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(writer, available_now: bool, interval: str | None = None) -> StreamingQuery:
+    """Drain the input and stop (``available_now``), or keep running with a
+    micro-batch every ``interval`` (such as ``"1 minute"``; as fast as possible when
+    None). A running query is returned for the caller to monitor and stop."""
     if available_now:
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    return query
+        return query
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
@@ -133,7 +139,11 @@ SNAPSHOT_EVERY = 50
 
 
 def start_monthly_summary(
-    ledger_stream: DataFrame, root: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+    ledger_stream: DataFrame,
+    root: str,
+    available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep per (month, seller) totals current as postings stream in."""
     writer = (
@@ -142,7 +152,7 @@ def start_monthly_summary(
         .foreachBatch(_write_updates(root, MONTHLY_KEYS, snapshot_every))
         .option("checkpointLocation", _checkpoint(root, "monthly_summary"))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def monthly_summary_result(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +163,11 @@ def monthly_summary_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_overview_kpis(
-    ledger_stream: DataFrame, root: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+    ledger_stream: DataFrame,
+    root: str,
+    available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep per-seller headline partials current as postings stream in."""
     writer = (
@@ -163,7 +177,7 @@ def start_overview_kpis(
         .foreachBatch(_write_updates(root, ["seller_id"], snapshot_every))
         .option("checkpointLocation", _checkpoint(root, "overview_kpis"))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def overview_kpis_result(spark: SparkSession, root: str, sellers: DataFrame) -> DataFrame:
@@ -193,7 +207,9 @@ def _append_queue_rows(root: str, sellers: DataFrame):
     return sink
 
 
-def start_discrepancy_queue(ledger_stream: DataFrame, sellers: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def start_discrepancy_queue(
+    ledger_stream: DataFrame, sellers: DataFrame, root: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
     """Append each Discrepancy posting of a registered seller to the queue table as
     it arrives."""
     writer = (
@@ -201,7 +217,7 @@ def start_discrepancy_queue(ledger_stream: DataFrame, sellers: DataFrame, root:
         .writeStream.foreachBatch(_append_queue_rows(root, sellers))
         .option("checkpointLocation", _checkpoint(root, "discrepancy_queue"))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 QUEUE_COLUMNS = [
@@ -232,7 +248,9 @@ def _upsert_batches(spark: SparkSession, root: str, sellers: DataFrame):
     return sink
 
 
-def start_ledger_build(feed_stream: DataFrame, sellers: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def start_ledger_build(
+    feed_stream: DataFrame, sellers: DataFrame, root: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
     """Post feed deliveries as they arrive: each micro-batch is upserted into the
     ledger table under ``root`` (latest delivery per sale wins, however late it
     arrives) and its invalid deliveries are quarantined."""
@@ -240,7 +258,7 @@ def start_ledger_build(feed_stream: DataFrame, sellers: DataFrame, root: str, av
         feed_stream.writeStream.foreachBatch(_upsert_batches(feed_stream.sparkSession, root, sellers))
         .option("checkpointLocation", _checkpoint(root, "ledger_build"))
     )
-    return _run(writer, available_now)
+    return _run(writer, available_now, interval)
 
 
 def ledger_build_result(spark: SparkSession, root: str) -> DataFrame:

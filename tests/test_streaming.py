@@ -116,3 +116,16 @@ def test_snapshots_keep_the_result(spark, small, scratch):
     S.start_monthly_summary(S.read_stream(spark, inbox, "payout_ledger", max_files_per_trigger=1), root, snapshot_every=2)
     assert os.path.isdir(os.path.join(root, "snapshots"))
     assert _sorted(S.monthly_summary_result(spark, root)) == _sorted(reports.monthly_payout_summary(ledger))
+
+
+def test_continuous_run_with_an_interval(spark, small, scratch):
+    ledger, _, _ = small
+    files = _split_into_files(ledger, 2, os.path.join(scratch, "chunks"))
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    _deliver(files, inbox)
+    query = S.start_monthly_summary(S.read_stream(spark, inbox, "payout_ledger"), root, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _sorted(S.monthly_summary_result(spark, root)) == _sorted(reports.monthly_payout_summary(ledger))
