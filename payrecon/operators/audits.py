@@ -41,8 +41,27 @@ def seller_master_checks(sellers: DataFrame) -> DataFrame:
 def ledger_integrity_audit(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     """Ledger rows (repeats included) that break a posting rule: a rate that does
     not match the seller's tier, a commission or net payout that does not follow
-    from the amounts, or a status that is misspelled or contradicts the net."""
-    joined = attach_sellers(ledger, sellers.withColumnRenamed("tier", "_tier"), ["_tier"], how="left")
+    from the amounts, or a status that is misspelled or contradicts the net.
+
+    The tier check runs on the distinct (seller_id, commission_rate) pairs of the
+    ledger, a pre-aggregated set no larger than a few rows per seller; only the
+    pairs whose rate differs from the tier's are matched back to postings, counted
+    and broadcast when few, so the ledger is never shuffled. A posting whose pair
+    is not among them carries exactly the rate its seller's tier asks for.
+    """
+    pairs = ledger.select("seller_id", "commission_rate").distinct()
+    priced = attach_sellers(pairs, sellers.withColumnRenamed("tier", "_tier"), ["_tier"], how="left")
+    wrong = priced.select(
+        F.col("seller_id").alias("_sid"),
+        F.col("commission_rate").alias("_rate"),
+        commission_rate_for_tier("_tier").alias("_expected"),
+    ).where(F.col("_rate") != F.col("_expected"))
+    wrong = broadcast_if_small(wrong)
+    joined = ledger.join(
+        wrong,
+        ledger["seller_id"].eqNullSafe(wrong["_sid"]) & (ledger["commission_rate"] == wrong["_rate"]),
+        "left",
+    )
     zero = F.lit(0).cast(MONEY)
     expected_net = (
         F.col("gmv")
@@ -55,7 +74,8 @@ def ledger_integrity_audit(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
         "transaction_id",
         "seller_id",
         "commission_rate",
-        commission_rate_for_tier("_tier").alias("expected_rate"),
+        F.coalesce(F.col("_expected"), F.col("commission_rate")).alias("expected_rate"),
+        F.col("_expected").isNotNull().alias("rate_mismatch"),
         "net_payout",
         expected_net.alias("expected_net_payout"),
         "status",
@@ -65,9 +85,7 @@ def ledger_integrity_audit(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
             | ((F.col("status") == "On Hold") != (F.col("net_payout") < 0))
         ).alias("status_mismatch"),
     )
-    flagged = checked.withColumn("rate_mismatch", F.col("commission_rate") != F.col("expected_rate")).withColumn(
-        "net_mismatch", F.col("net_payout") != F.col("expected_net_payout")
-    )
+    flagged = checked.withColumn("net_mismatch", F.col("net_payout") != F.col("expected_net_payout"))
     return flagged.where(
         F.col("rate_mismatch") | F.col("commission_mismatch") | F.col("net_mismatch") | F.col("status_mismatch")
     ).select(
