@@ -20,8 +20,9 @@ from payrecon.functions import (
     posting_status,
     sale_month,
 )
-from payrecon.operators.joins import attach_sellers
-from payrecon.schemas import LEDGER_COLUMNS, MONEY, SALES_FEED_COLUMNS, TOTAL
+from payrecon.functions.metrics import DEFAULT_RATE
+from payrecon.operators.joins import attach_sellers, broadcast_if_small
+from payrecon.schemas import LEDGER_COLUMNS, MONEY, RATE, SALES_FEED_COLUMNS, TOTAL
 
 # Reasons a delivery cannot be posted, in the order they are checked.
 INVALID_REASONS = ("missing_transaction_date", "missing_seller_id", "missing_gmv", "negative_gmv")
@@ -74,9 +75,23 @@ def with_month(sales: DataFrame) -> DataFrame:
 
 def with_commission_rate(sales: DataFrame, sellers: DataFrame, rates=None, default=None) -> DataFrame:
     """Add ``commission_rate`` from the seller's tier (exact names only); unknown
-    sellers and other spellings pay ``default``."""
-    with_tier = attach_sellers(sales, sellers.withColumnRenamed("tier", "_tier"), ["_tier"], how="left")
-    return with_tier.withColumn("commission_rate", commission_rate_for_tier("_tier", rates, default)).drop("_tier")
+    sellers and other spellings pay ``default``.
+
+    Only sellers of the sales whose tier earns another rate than the default need a
+    lookup: that set is built from the distinct seller ids (pre-aggregated), counted
+    and broadcast when small, so the sales are not shuffled by seller; a larger set
+    is joined with a shuffle, rows without a seller spread by a salted key.
+    """
+    default = DEFAULT_RATE if default is None else default
+    ids = sales.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+    tiers = ids.join(sellers.select("seller_id", F.col("tier").alias("_tier")), on="seller_id", how="inner")
+    special = (
+        tiers.select("seller_id", commission_rate_for_tier("_tier", rates, default).alias("_rate"))
+        .where(F.col("_rate") != F.lit(default).cast(RATE))
+    )
+    special = broadcast_if_small(special)
+    with_rate = attach_sellers(sales, special, ["_rate"], how="left")
+    return with_rate.withColumn("commission_rate", F.coalesce(F.col("_rate"), F.lit(default).cast(RATE))).drop("_rate")
 
 
 def with_commission(df: DataFrame) -> DataFrame:
