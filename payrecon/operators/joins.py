@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrecon.sources.tables import work_folder
 
 # Largest key set broadcast after counting it: two million short ids stay well
 # under a hundred megabytes on every executor. A session can change it with the
@@ -51,18 +50,16 @@ def mark_known_sellers(df: DataFrame, sellers: DataFrame, flag: str = "seller_kn
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialise a key set and broadcast it only if it has at most ``max_rows``
-    (default: the session setting ``spark.payrecon.broadcastMaxRows``, else
+    """Broadcast a key set only if it has at most ``max_rows`` rows (default: the
+    session setting ``spark.payrecon.broadcastMaxRows``, else
     ``BROADCAST_MAX_ROWS``).
 
-    The set is checkpointed to the shared checkpoint folder (which also cuts its
-    lineage), counted, and returned with a broadcast hint when small; a larger set
-    is returned as is and joined by shuffling both sides. This is the one place an
-    operator runs a job before its result is asked for.
+    The set is counted first; a small one is returned with a broadcast hint, a
+    larger one as is, to be joined by shuffling both sides. Key sets passed here
+    are derived deterministically from stored tables, so counting them and then
+    building the broadcast see the same rows. This is the one place an operator
+    runs a job before its result is asked for.
     """
-    spark = keys.sparkSession
     if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
-    work_folder(spark)
-    stored = keys.checkpoint(eager=True)
-    return F.broadcast(stored) if max_rows > 0 and stored.count() <= max_rows else stored
+        max_rows = int(keys.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+    return F.broadcast(keys) if max_rows > 0 and keys.count() <= max_rows else keys
