@@ -104,3 +104,18 @@ def test_results_hold_without_broadcast(spark, folder, name):
 def test_few_orphan_ids_are_broadcast(spark, folder):
     plan = plan_of(jobs.orphan_transactions(spark, folder))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_counted_broadcast_respects_its_bound(spark):
+    from payrecon.operators.joins import broadcast_if_small
+
+    keys = spark.range(100).selectExpr("cast(id as string) as k")
+    big = spark.range(10_000).selectExpr("cast(id as string) as k", "id")
+    small_join = big.join(broadcast_if_small(keys, max_rows=100), "k", "left_semi")
+    assert "BroadcastHashJoin" in plan_of(small_join) and small_join.count() == 100
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                                  "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        large_join = big.join(broadcast_if_small(keys, max_rows=99), "k", "left_semi")
+        assert "BroadcastHashJoin" not in plan_of(large_join) and large_join.count() == 100
+        with session_settings(spark, {"spark.payrecon.broadcastMaxRows": "0"}):
+            assert "BroadcastHashJoin" not in plan_of(big.join(broadcast_if_small(keys), "k", "left_semi"))
