@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payrecon.llm import exact_dedup, packing, token_counts
+from payrecon.llm import decontaminate, exact_dedup, language, packing, sharding, token_counts, url_filter
 from payrecon.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
+SHARDS = 16
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,47 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1024 tokens."""
     return token_counts.count_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), TOKEN_LIMIT)
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return decontaminate.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A quarter of all documents, from which no language is learnt."""
+    return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from the labelled documents that are not held out."""
+    docs = _read(spark, data_dir, "documents")
+    found = language.language("text", language.train(docs.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, near each other in language, source and size."""
+    return sharding.assign_shards(_read(spark, data_dir, "documents"), SHARDS, ["lang", "source", "size"])
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on each page's url.
+
+    The number in a url names the document that the page shows, so the documents' labels
+    tell good pages from bad ones: toxic or of low quality.
+    """
+    pages, labels = _read(spark, data_dir, "pages"), _read(spark, data_dir, "labels")
+    number = F.expr("try_cast(regexp_extract(url, '/([0-9]+)(?:[.]html|/)?(?:[?#]|$)', 1) as bigint)")
+    bad = labels.groupBy(F.col("doc_id").alias("number")).agg(F.max(F.expr("int(toxic = 1 or quality = 0)")).alias("bad"))
+    pages = pages.select("page_id", "url", number.alias("number")).join(bad, "number", "left")
+    return url_filter.filter_urls(pages, URL_RULES, F.col("bad"))
