@@ -19,6 +19,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -36,8 +37,8 @@ _LAST_SENTENCE = re.compile(r"[.!?\n]\s+(?=\S[^.!?\n]*[.!?\s]*$)")
 
 
 def _words(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return hash_words(data, np.array([0, len(data)]), PUNCTUATION)[0]
+    slices = [hash_words(data, offsets, PUNCTUATION)[0] for _, data, offsets in text_slices(pc.utf8_lower(pa.array([text])))]
+    return np.concatenate(slices)
 
 
 def _sequences(words: np.ndarray, n: int) -> np.ndarray:
@@ -134,7 +135,7 @@ def _search(index: Index, kind: ArrayType, threshold: float):
     @F.arrow_udf(kind)
     def search(texts: pa.Array) -> pa.Array:
         out = []
-        for _, data, offsets in text_slices(texts):
+        for _, data, offsets in text_slices(pc.utf8_lower(texts)):
             words, starts = hash_words(data, offsets, PUNCTUATION)
             out += [index.leaks(words[a:b], threshold) if index.ids and b > a else [] for a, b in zip(starts, starts[1:], strict=False)]
         return pa.array(out, to_arrow_type(kind))

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm import decontaminate, exact_dedup, language, packing, sharding, token_counts, url_filter
-from payrecon.sources.tables import table_path
+from payrecon.llm import decontaminate, exact_dedup, html_text, language, packing, sharding, token_counts, url_filter, warc
+from payrecon.sources.tables import new_run_folder, table_path, work_folder
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
@@ -86,3 +86,19 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = labels.groupBy(F.col("doc_id").alias("number")).agg(F.max(F.expr("int(toxic = 1 or quality = 0)")).alias("bad"))
     pages = pages.select("page_id", "url", number.alias("number")).join(bad, "number", "left")
     return url_filter.filter_urls(pages, URL_RULES, F.col("bad"))
+
+
+def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_pages(_read(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives, normalises these, and reads every record back."""
+    run = new_run_folder(work_folder(spark), "archives")
+    warc.write_archives(_read(spark, data_dir, "pages"), f"{run}/streams")
+    records = warc.read_records(warc.normalise(spark, f"{run}/streams", f"{run}/records"))
+    return records.select(
+        warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to").cast("long").alias("refers_to"), "uri",
+    )
