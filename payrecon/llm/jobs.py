@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm import decontaminate, exact_dedup, html_text, language, packing, sharding, token_counts, url_filter, warc
+from payrecon.llm import decontaminate, exact_dedup, html_text, jaccard, language, packing, sharding, token_counts, url_filter, warc
 from payrecon.sources.tables import new_run_folder, table_path, work_folder
 
 SEQUENCE_TOKENS = 2048
@@ -102,3 +102,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_id("refers_to").cast("long").alias("refers_to"), "uri",
     )
+
+
+def connected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of all near duplicates that it is connected with."""
+    return jaccard.connected_texts(_read(spark, data_dir, "documents"))
