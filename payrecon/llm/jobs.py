@@ -21,32 +21,32 @@ TOKEN_LIMIT = 1024
 SHARDS = 16
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, each closed by id 0."""
-    return packing.pack_documents(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with equal text stays."""
-    return exact_dedup.exact_duplicates(_read(spark, data_dir, "documents"))
+    return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1024 tokens."""
-    return token_counts.count_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), TOKEN_LIMIT)
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT)
 
 
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents contain."""
-    return decontaminate.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -56,14 +56,14 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt from the labelled documents that are not held out."""
-    docs = _read(spark, data_dir, "documents")
+    docs = read(spark, data_dir, "documents")
     found = language.language("text", language.train(docs.where(~held_out())))
     return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of equal row counts, near each other in language, source and size."""
-    return sharding.assign_shards(_read(spark, data_dir, "documents"), SHARDS, ["lang", "source", "size"])
+    return sharding.assign_shards(read(spark, data_dir, "documents"), SHARDS, ["lang", "source", "size"])
 
 
 URL_RULES = [
@@ -81,7 +81,7 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     The number in a url names the document that the page shows, so the documents' labels
     tell good pages from bad ones: toxic or of low quality.
     """
-    pages, labels = _read(spark, data_dir, "pages"), _read(spark, data_dir, "labels")
+    pages, labels = read(spark, data_dir, "pages"), read(spark, data_dir, "labels")
     number = F.expr("try_cast(regexp_extract(url, '/([0-9]+)(?:[.]html|/)?(?:[?#]|$)', 1) as bigint)")
     bad = labels.groupBy(F.col("doc_id").alias("number")).agg(F.max(F.expr("int(toxic = 1 or quality = 0)")).alias("bad"))
     pages = pages.select("page_id", "url", number.alias("number")).join(bad, "number", "left")
@@ -90,13 +90,13 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    return html_text.extract_pages(_read(spark, data_dir, "pages"))
+    return html_text.extract_pages(read(spark, data_dir, "pages"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to web archives, normalises these, and reads every record back."""
     run = new_run_folder(work_folder(spark), "archives")
-    warc.write_archives(_read(spark, data_dir, "pages"), f"{run}/streams")
+    warc.write_archives(read(spark, data_dir, "pages"), f"{run}/streams")
     records = warc.read_records(warc.normalise(spark, f"{run}/streams", f"{run}/records"))
     return records.select(
         warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
@@ -106,4 +106,4 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first of all near duplicates that it is connected with."""
-    return jaccard.connected_texts(_read(spark, data_dir, "documents"))
+    return jaccard.connected_texts(read(spark, data_dir, "documents"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payrecon.sources.tables import new_run_folder, work_folder
 
@@ -59,3 +61,17 @@ def merge_word(tok):
     """A function from one normalised pre-token to its tokens, without the cost of a whole encoding."""
     merge = tok.model.tokenize
     return lambda word: merge(word.encode().decode("latin-1").translate(_BYTE_CHARS))
+
+
+def with_row_key(docs: DataFrame, id_col: str, key: str) -> DataFrame:
+    """Adds a key that tells all rows apart, also those that repeat an id, and sorts as the id does.
+
+    It consists of the id and the row's place in its file; a table that isn't read from files
+    is stored first.
+    """
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        docs.select(*place)
+    except AnalysisException:
+        docs = saved(docs, "rows")
+    return docs.withColumn(key, F.struct(F.col(id_col).alias("id"), F.xxhash64(place[0]).alias("file"), F.col(place[1]).alias("row")))
