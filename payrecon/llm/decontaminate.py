@@ -71,7 +71,7 @@ class Index:
             at = np.searchsorted(self.terms, t)
             w = idf[at] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[i] / length.mean()))
             self.weights[at, i] = w / w.sum()
-        self.block_max = self.weights.reshape(len(self.terms), -1, BLOCK).max(2)
+        self.block_max = self.weights.reshape(len(self.terms), self.weights.shape[1] // BLOCK, BLOCK).max(2)
         self.most = self.weights.max(1, initial=0)
         self.known = np.zeros(1 << 20, bool)
         self.known[self.terms >> np.uint64(44)] = True

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from payrecon.llm.components import smallest_reachable
 from payrecon.llm.shared import saved
 from payrecon.llm.words import WHITE_SPACE, hash_words, mix, text_slices
+from payrecon.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
@@ -36,6 +37,7 @@ POOL = 64
 SHARED = 24
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
+MOST_BROADCAST = 500_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -214,8 +216,9 @@ def connected_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A group's first text is in each of its blocks, and connects them.
     first = F.when(F.col("id") == F.col("group"), F.expr("sequence(0L, blocks - 1L)")).otherwise(F.array("block"))
     blocks = saved(members.withColumn("block", F.explode(first)), "blocks")
-    texts = docs.join(blocks.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    links = saved(_search_blocks(texts.join(blocks, "id").withColumn("component", F.lit(None).cast(kind))), "text-links")
+    # Few members are sent to the texts; beyond the bound the texts are shuffled to them.
+    own = broadcast_if_small(blocks.select("group", "block", "id"), MOST_BROADCAST)
+    links = saved(_search_blocks(docs.join(own, "id").withColumn("component", F.lit(None).cast(kind))), "text-links")
     roots = smallest_reachable(links)
 
     component = F.coalesce("root", "id")
@@ -229,7 +232,7 @@ def connected_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = cut.where("part.apart").select("group", F.col("part").alias("one")).join(cut.select("group", F.col("part").alias("other")), "group")
         pairs = pairs.where("not other.apart or one.number <= other.number").select("group", F.struct("one", "other").alias("block"))
         rows = pairs.withColumn("part", F.explode(F.array_distinct(F.array("block.one", "block.other")))).join(rows, ["group", "part"])
-        more = _search_blocks(texts.join(rows.select("group", "block", "id", "component"), "id"))
+        more = _search_blocks(docs.join(rows.select("group", "block", "id", "component"), "id"))
         roots = smallest_reachable(roots.union(saved(more, "text-links")))
 
     firsts = firsts.select(*same, F.col("id").alias("first")).join(roots.select(F.col("a").alias("first"), "b"), "first", "left")

@@ -93,8 +93,10 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     apart = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.col("labelled") - F.col("share")) > ALIKE * noise)
     nodes = nodes.withColumn("branch", F.when(apart, F.col("template")).otherwise(F.array()))
     merged = nodes.groupBy("host", "siblings", "deep", "branch").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-    purity = merged.withColumn("purity", smoothed(F.col("b"), F.col("n"))).drop("n", "b")
-    judged = nodes.join(purity, ["host", "siblings", "deep", "branch"]).select("host", "template", "purity", (F.col("purity") >= REJECT).alias("rejected"))
+    purity = merged.withColumn("purity", smoothed(F.col("b"), F.col("n")))
+    # Where most labels are bad, a template without labels isn't: it must be worse than the crawl.
+    purity = purity.withColumn("rejected", (F.col("purity") >= REJECT) & (F.col("b") > prior * F.col("n"))).drop("n", "b")
+    judged = nodes.join(purity, ["host", "siblings", "deep", "branch"]).select("host", "template", "purity", "rejected")
     return tree.select("host", "segments", "template").join(judged, ["host", "template"])
 
 
