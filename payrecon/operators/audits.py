@@ -28,8 +28,8 @@ def seller_master_checks(sellers: DataFrame) -> DataFrame:
         F.col("region").isNull().alias("missing_region"),
         (
             name.isNull()
-            | (F.length(F.trim(name)) == 0)
-            | F.regexp_like(name, F.lit(r"^\s|\s$"))
+            | (name == "")
+            | F.regexp_like(name, F.lit(r"(?U)^\s|\s\z"))
         ).alias("bad_name"),
         commission_rate_for_tier("tier").alias("effective_commission_rate"),
     )

@@ -65,7 +65,7 @@ def ledger_breakdown(ledger: DataFrame, by: str, with_refunds: bool = False) ->
         money_sum("gmv").alias("total_gmv"),
         money_sum("net_payout").alias("total_net_payout"),
         F.sum("refund_amount").alias("_refunds"),
-        F.sum("commission_rate").alias("_rates"),
+        F.sum(F.col("commission_rate").cast("decimal(20,4)")).alias("_rates"),
     ]
     if with_refunds:
         aggs.append(F.count_if(F.col("refund_amount") > 0).cast("bigint").alias("refunded_txns"))

@@ -77,16 +77,14 @@ def with_commission_rate(sales: DataFrame, sellers: DataFrame, rates=None, defau
     """Add ``commission_rate`` from the seller's tier (exact names only); unknown
     sellers and other spellings pay ``default``.
 
-    Only sellers of the sales whose tier earns another rate than the default need a
-    lookup: that set is built from the distinct seller ids (pre-aggregated), counted
-    and broadcast when small, so the sales are not shuffled by seller; a larger set
-    is joined with a shuffle, rows without a seller spread by a salted key.
+    Only sellers whose tier earns another rate than the default need a lookup: that
+    part of the register is counted and broadcast when small, so the sales are neither
+    read for it nor shuffled by seller; a larger part is joined with a shuffle, rows
+    without a seller spread by a salted key.
     """
     default = DEFAULT_RATE if default is None else default
-    ids = sales.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
-    tiers = ids.join(sellers.select("seller_id", F.col("tier").alias("_tier")), on="seller_id", how="inner")
     special = (
-        tiers.select("seller_id", commission_rate_for_tier("_tier", rates, default).alias("_rate"))
+        sellers.select("seller_id", commission_rate_for_tier("tier", rates, default).alias("_rate"))
         .where(F.col("_rate") != F.lit(default).cast(RATE))
     )
     special = broadcast_if_small(special)

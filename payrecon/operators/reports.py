@@ -95,7 +95,7 @@ def seller_totals(ledger: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("txns"),
             F.sum("gmv").alias("gmv_sum"),
             F.sum("net_payout").alias("net_sum"),
-            F.sum("commission_rate").alias("rate_sum"),
+            F.sum(F.col("commission_rate").cast("decimal(20,4)")).alias("rate_sum"),
             F.sum("refund_amount").alias("refund_sum"),
             count_status("Discrepancy").alias("discrepancies"),
             discrepancy_value().alias("discrepancy_value"),

@@ -20,7 +20,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
@@ -28,7 +27,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.ledger import ledger_profile, posted_sales, quarantine_invalid_sales
 from payrecon.schemas import LEDGER, LEDGER_COLUMNS
-from payrecon.sources.tables import export_csv
+from payrecon.sources.tables import export_csv, path_exists
 
 STORED_LEDGER = StructType(
     list(LEDGER.fields)
@@ -70,10 +69,9 @@ def carried_over(ledger: DataFrame) -> DataFrame:
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
     """The stored ledger table under ``root`` (empty if none was written yet)."""
-    try:
-        return spark.read.schema(STORED_LEDGER).parquet(ledger_path(root)).select(*STORED_COLUMNS)
-    except AnalysisException:
+    if not path_exists(spark, ledger_path(root)):
         return spark.createDataFrame([], STORED_LEDGER)
+    return spark.read.schema(STORED_LEDGER).parquet(ledger_path(root)).select(*STORED_COLUMNS)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -158,16 +156,15 @@ def _progress_path(root: str) -> str:
 def read_progress(spark: SparkSession, root: str) -> list:
     """The recorded progress rows (one per batch and phase; bounded by the number
     of delivery batches, which are hourly)."""
-    try:
-        return spark.read.schema(PROGRESS).parquet(_progress_path(root)).collect()
-    except AnalysisException:
+    if not path_exists(spark, _progress_path(root)):
         return []
+    return spark.read.schema(PROGRESS).parquet(_progress_path(root)).collect()
 
 
 def _record(spark: SparkSession, root: str, step: str, phase: str, batch_ids: list, also: list | None = None) -> None:
     """Append progress rows for one step (and, in the same write, ``also``: further
     (step, phase, batch_ids) entries)."""
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    now = _dt.datetime.now(_dt.timezone.utc)
     entries = [(step, phase, batch_ids)] + list(also or [])
     rows = [(st, ph, b, now) for st, ph, ids in entries for b in (ids or [None])]
     spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(_progress_path(root))
@@ -205,6 +202,17 @@ def _replace_months(spark: SparkSession, root: str, step: str, affected: list[st
         empty.write.mode("overwrite").parquet(os.path.join(ledger_path(root), f"month={month}"))
 
 
+def _quarantine(deliveries: DataFrame, root: str, step: str, by_batch: bool) -> None:
+    """Store invalid deliveries. Each whole batch has a partition of its own, so a
+    batch that a resumed merge takes up again is listed once."""
+    invalid = quarantine_invalid_sales(deliveries)
+    if by_batch:
+        writer = invalid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+        writer.parquet(os.path.join(root, "quarantine", "batches"))
+    else:
+        invalid.write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"step={step}"))
+
+
 def apply_step(
     spark: SparkSession,
     root: str,
@@ -216,7 +224,8 @@ def apply_step(
 ) -> None:
     """Upsert the feed rows of one step into the stored ledger under ``root``.
 
-    Invalid deliveries go to ``quarantine/step=<step>``. Only months holding a new
+    Invalid deliveries of whole batches go to ``quarantine/batches``, others to
+    ``quarantine/step=<step>``. Only months holding a new
     row, or an existing posting of a sale the step restates, are rewritten.
     """
     staging = _staging(root, step)
@@ -225,9 +234,7 @@ def apply_step(
         _record(spark, root, step, "applied", batch_ids)
         return
     _together(
-        lambda: quarantine_invalid_sales(step_feed).write.mode("overwrite").parquet(
-            os.path.join(root, "quarantine", f"step={step}")
-        ),
+        lambda: _quarantine(step_feed, root, step, by_batch=bool(batch_ids)),
         lambda: to_stored(posted_sales(step_feed, sellers)).write.mode("overwrite").parquet(os.path.join(staging, "new")),
     )
     new_rows = spark.read.schema(STORED_LEDGER).parquet(os.path.join(staging, "new"))
@@ -311,8 +318,7 @@ def merge_feed_into_ledger(
         writes = []
         if first:
             part = step_feed(first)
-            target = os.path.join(root, "quarantine", f"step={first[0]}-{first[-1]}")
-            writes.append(lambda: quarantine_invalid_sales(part).write.mode("overwrite").parquet(target))
+            writes.append(lambda: _quarantine(part, root, "init", by_batch=True))
             rows = rows.unionByName(to_stored(posted_sales(part, sellers)))
         writes.append(lambda: write_stored(_latest_per_sale(rows), root))
         _together(*writes)

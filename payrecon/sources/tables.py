@@ -64,8 +64,8 @@ def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> str:
-    """Replace the table stored at ``path`` (Parquet), optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table stored at ``path`` (Parquet), optionally partitioned."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
@@ -127,6 +127,12 @@ def export_report(
         return dict(pool.map(write, frames.items()))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(at)
+
+
 def work_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names for lineage cuts and job outputs.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from payrecon.operators.dashboard import overview_from_seller_partials, overview
 from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_but_not_applied
 from payrecon.operators.joins import broadcast_if_small
 from payrecon.schemas import LEDGER, SALES_FEED, SELLERS, TOTAL
+from payrecon.sources.tables import path_exists
 
 
 def stream_source_path(path: str) -> str:
@@ -38,6 +40,16 @@ def _checkpoint(root: str, name: str) -> str:
     return os.path.join(root, "_checkpoints", name)
 
 
+def _only_own_output(spark: SparkSession, root: str, name: str, output: str) -> None:
+    """Refuses to start a stream whose progress is gone while its output is still there.
+
+    Micro-batches are numbered from 0 again then, so new rows would replace or repeat
+    those of the earlier stream.
+    """
+    if path_exists(spark, os.path.join(root, output)) and not path_exists(spark, _checkpoint(root, name)):
+        raise ValueError(f"{root} holds {output} of a stream whose progress in {_checkpoint(root, name)} is missing; start in a new folder")
+
+
 def _write_updates(root: str, keys: list[str], snapshot_every: int):
     """foreachBatch sink: each micro-batch's updated keys go to a folder of their
     own (a replayed batch overwrites it). Every ``snapshot_every`` batches the
@@ -146,6 +158,7 @@ def start_monthly_summary(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep per (month, seller) totals current as postings stream in."""
+    _only_own_output(ledger_stream.sparkSession, root, "monthly_summary", "updates")
     writer = (
         monthly_partials(ledger_stream)
         .writeStream.outputMode("update")
@@ -170,6 +183,7 @@ def start_overview_kpis(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep per-seller headline partials current as postings stream in."""
+    _only_own_output(ledger_stream.sparkSession, root, "overview_kpis", "updates")
     writer = (
         ledger_stream.groupBy("seller_id")
         .agg(*overview_partials())
@@ -212,6 +226,7 @@ def start_discrepancy_queue(
 ) -> StreamingQuery:
     """Append each Discrepancy posting of a registered seller to the queue table as
     it arrives."""
+    _only_own_output(ledger_stream.sparkSession, root, "discrepancy_queue", "queue")
     writer = (
         ledger_stream.where(F.col("status") == "Discrepancy")
         .writeStream.foreachBatch(_append_queue_rows(root, sellers))
@@ -238,7 +253,10 @@ def discrepancy_queue_result(spark: SparkSession, root: str) -> DataFrame:
 
 def _upsert_batches(spark: SparkSession, root: str, sellers: DataFrame):
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        step = f"epoch-{epoch_id}"
+        # A stream with new progress numbers its micro-batches from 0 again: name them
+        # by the stream as well, whose id is on the last line of its progress metadata.
+        metadata = spark.read.text(os.path.join(_checkpoint(root, "ledger_build"), "metadata")).collect()
+        step = f"epoch-{json.loads(metadata[-1]['value'])['id']}-{epoch_id}"
         progress = read_progress(spark, root)
         if any(r["step"] == step and r["phase"] == "applied" for r in progress):
             return

@@ -129,3 +129,27 @@ def test_continuous_run_with_an_interval(spark, small, scratch):
     finally:
         query.stop()
     assert _sorted(S.monthly_summary_result(spark, root)) == _sorted(reports.monthly_payout_summary(ledger))
+
+
+def test_a_stream_without_its_progress_refuses_old_output(spark, small, scratch):
+    ledger, sellers, _ = small
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    _deliver(_split_into_files(ledger, 1, os.path.join(scratch, "chunks")), inbox)
+    postings = S.read_stream(spark, inbox, "payout_ledger")
+    for folder, start in (("a", S.start_monthly_summary), ("b", S.start_overview_kpis), ("c", lambda p, r: S.start_discrepancy_queue(p, sellers, r))):
+        own = os.path.join(root, folder)
+        start(postings, own)
+        os.rename(os.path.join(own, "_checkpoints"), os.path.join(own, "_lost"))
+        with pytest.raises(ValueError, match="progress"):
+            start(postings, own)
+
+
+def test_ledger_build_with_new_progress_loses_nothing(spark, small, scratch):
+    _, sellers, feed = small
+    files = _split_into_files(feed, 2, os.path.join(scratch, "chunks"))
+    root = os.path.join(scratch, "ledger")
+    for k, file in enumerate(files):
+        _deliver([file], os.path.join(scratch, f"inbox{k}"))
+        S.start_ledger_build(S.read_stream(spark, os.path.join(scratch, f"inbox{k}"), "sales_feed"), sellers, root)
+        os.rename(os.path.join(root, "_checkpoints"), os.path.join(root, f"_lost{k}"))
+    assert _sorted(S.ledger_build_result(spark, root)) == _sorted(posting.build_payout_ledger(feed, sellers))
