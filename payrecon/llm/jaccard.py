@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from payrecon.llm.components import smallest_reachable
 from payrecon.llm.shared import saved
 from payrecon.llm.words import WHITE_SPACE, hash_words, mix, text_slices
-from payrecon.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
@@ -37,7 +36,6 @@ POOL = 64
 SHARED = 24
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
-MOST_BROADCAST = 500_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -216,8 +214,8 @@ def connected_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A group's first text is in each of its blocks, and connects them.
     first = F.when(F.col("id") == F.col("group"), F.expr("sequence(0L, blocks - 1L)")).otherwise(F.array("block"))
     blocks = saved(members.withColumn("block", F.explode(first)), "blocks")
-    # Few members are sent to the texts; beyond the bound the texts are shuffled to them.
-    own = broadcast_if_small(blocks.select("group", "block", "id"), MOST_BROADCAST)
+    # Texts are shuffled to their groups at every size, so that a small run foretells a large one.
+    own = blocks.select("group", "block", "id").hint("shuffle_hash")
     links = saved(_search_blocks(docs.join(own, "id").withColumn("component", F.lit(None).cast(kind))), "text-links")
     roots = smallest_reachable(links)
 
