@@ -97,12 +97,8 @@ def ledger_integrity_audit(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def duplicate_postings(ledger: DataFrame) -> DataFrame:
     """Sales posted more than once and the payout paid again by each extra copy."""
-    grouped = ledger.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.first("seller_id").alias("seller_id"),
-        F.first("month").alias("month"),
-        F.first("net_payout").alias("net_payout"),
-    )
+    # Copies are equal in all columns; as keys these need no sort, unlike a first value of text.
+    grouped = ledger.groupBy("transaction_id", "seller_id", "month", "net_payout").agg(F.count(F.lit(1)).alias("postings"))
     return (
         grouped.where(F.col("postings") > 1)
         .select(

@@ -8,7 +8,9 @@ seller instead of one row per posting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions import count_status, discrepancy_value, money_sum, percent
@@ -22,6 +24,18 @@ REFUND_POINTS = 5
 REFUND_LIMIT = 8
 RISK_BANDS = ((-1, 3, "Low"), (3, 8, "Medium"), (8, 15, "High"), (15, 999, "Critical"))
 RISK_TIERS = tuple(label for _, _, label in RISK_BANDS)
+DISCREPANCY_LIMIT = 400
+
+
+class RiskSettings(NamedTuple):
+    """What decides a seller's risk score and tier, and which amounts raise an alert."""
+
+    weights: dict = RISK_WEIGHTS
+    refund_points: int = REFUND_POINTS
+    refund_limit: float = REFUND_LIMIT
+    discrepancy_limit: float = DISCREPANCY_LIMIT
+    bands: tuple = RISK_BANDS
+
 
 RECONCILIATION_COLUMNS = [
     "seller_id", "seller_name", "tier", "category", "region", "total_txns", "total_gmv",
@@ -67,30 +81,31 @@ def discrepancy_type(amount: Column | str = "discrepancy_amount") -> Column:
     return F.when(a > 0, F.lit("Overpayment")).otherwise(F.lit("Underpayment"))
 
 
-def detect_discrepancies(ledger: DataFrame, sellers: DataFrame, threshold=0) -> DataFrame:
+def detect_discrepancies(ledger: DataFrame, sellers: DataFrame, threshold=0, ordered: bool = True) -> DataFrame:
     """Discrepancy postings whose |amount| is strictly above ``threshold``, with the
-    seller's attributes and an over/under label, largest first."""
+    seller's attributes and an over/under label, largest first if ``ordered``."""
     flagged = ledger.where(
         (F.col("status") == "Discrepancy") & (F.abs(F.col("discrepancy_amount")) > F.lit(threshold))
     )
-    return (
+    found = (
         attach_sellers(flagged, sellers, ["seller_name", "tier", "category", "region"])
         .withColumn("discrepancy_type", discrepancy_type())
         .withColumn("abs_discrepancy", F.abs("discrepancy_amount"))
         .select(*DISCREPANCY_COLUMNS)
-        .orderBy(F.desc("abs_discrepancy"), "transaction_id")
     )
+    return found.orderBy(F.desc("abs_discrepancy"), "transaction_id") if ordered else found
 
 
-def seller_totals(ledger: DataFrame) -> DataFrame:
-    """Per-seller partial totals of the ledger (rows with a null seller_id dropped).
+def seller_totals(ledger: DataFrame, *periods: str) -> DataFrame:
+    """Partial totals per seller, and per value of ``periods`` if given (rows with a
+    null seller_id dropped).
 
     Every seller-level report derives from these columns; Catalyst prunes the ones
     a report does not use.
     """
     return (
         ledger.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
+        .groupBy("seller_id", *periods)
         .agg(
             F.count(F.lit(1)).alias("txns"),
             F.sum("gmv").alias("gmv_sum"),
@@ -134,12 +149,12 @@ def with_risk_tier(recon: DataFrame, bands=RISK_BANDS) -> DataFrame:
     return recon.withColumn("risk_tier", risk_tier("risk_score", bands))
 
 
-def seller_reconciliation(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per registered seller with postings: totals, commission and refund rates,
-    status counts, risk score and risk tier; largest GMV first."""
-    totals = seller_totals(ledger)
-    recon = attach_sellers(totals, sellers, ["seller_name", "tier", "category", "region"]).select(
-        "seller_id", "seller_name", "tier", "category", "region",
+def seller_figures(ledger: DataFrame, sellers: DataFrame, *periods: str) -> DataFrame:
+    """Per registered seller with postings (and per period): totals, commission and
+    refund rates and status counts."""
+    totals = seller_totals(ledger, *periods)
+    return attach_sellers(totals, sellers, ["seller_name", "tier", "category", "region"]).select(
+        *periods, "seller_id", "seller_name", "tier", "category", "region",
         F.col("txns").alias("total_txns"),
         F.col("gmv_sum").cast(TOTAL).alias("total_gmv"),
         F.col("net_sum").cast(TOTAL).alias("total_payout"),
@@ -147,11 +162,41 @@ def seller_reconciliation(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
         percent("refund_sum", "gmv_sum").alias("refund_rate_pct"),
         "discrepancies", "discrepancy_value", "on_hold_txns", "pending_txns",
     )
-    return (
-        with_risk_tier(with_risk_score(recon))
-        .select(*RECONCILIATION_COLUMNS)
-        .orderBy(F.desc("total_gmv"), "seller_id")
+
+
+def with_risk(figures: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
+    """Adds the risk score and the risk tier under ``settings``."""
+    scored = with_risk_score(figures, settings.weights, settings.refund_points, settings.refund_limit)
+    return with_risk_tier(scored, settings.bands)
+
+
+def seller_reconciliation(
+    ledger: DataFrame, sellers: DataFrame, settings: RiskSettings = RiskSettings(), ordered: bool = True
+) -> DataFrame:
+    """Per registered seller with postings: totals, commission and refund rates,
+    status counts, risk score and risk tier; largest GMV first if ``ordered``."""
+    recon = with_risk(seller_figures(ledger, sellers), settings).select(*RECONCILIATION_COLUMNS)
+    return recon.orderBy(F.desc("total_gmv"), "seller_id") if ordered else recon
+
+
+def seller_risk_changes(ledger: DataFrame, sellers: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
+    """Sellers whose risk tier differs from that of the calendar quarter before.
+
+    A seller is scored on the sales dated in each quarter. Quarters without a sale have no
+    score, and neither they nor the quarters after them count as a change. A score above
+    all bands has no tier, which differs from every named one.
+    """
+    quarter = (F.year("transaction_date") * 4 + F.quarter("transaction_date") - 1).alias("quarter_number")
+    scored = with_risk(seller_figures(ledger.select("*", quarter), sellers, "quarter_number"), settings)
+    by_quarter = Window.partitionBy("seller_id").orderBy("quarter_number")
+    before = F.lag(F.struct("quarter_number", "risk_score", "risk_tier")).over(by_quarter)
+    changed = scored.withColumn("before", before).where(
+        (F.col("before.quarter_number") == F.col("quarter_number") - 1) & ~F.col("before.risk_tier").eqNullSafe(F.col("risk_tier"))
     )
+    return changed.select(
+        "seller_id", F.expr("concat(quarter_number div 4, '-Q', quarter_number % 4 + 1)").alias("quarter"), "seller_name", "category",
+        F.col("before.risk_score").alias("previous_score"), F.col("before.risk_tier").alias("previous_tier"), "risk_score", "risk_tier",
+    ).orderBy("quarter", F.desc("risk_score"), "seller_id")
 
 
 def period_seller_reconciliation(ledger: DataFrame, sellers: DataFrame, start="2024-07-01", end="2024-09-30") -> DataFrame:

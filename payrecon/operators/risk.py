@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrecon.operators.reports import REFUND_LIMIT
+from payrecon.operators.reports import DISCREPANCY_LIMIT, REFUND_LIMIT
 
 # Alert texts: severity, type, message template (n = count) and action, per rule.
 LARGE_DISCREPANCY = ("HIGH", "Large Discrepancy", "%d transactions with discrepancy > ₹%s", "Immediate review required")
 SELLER_RISK = ("CRITICAL", "Seller Risk", "%d sellers flagged as Critical risk", "Escalate to Channel Lead")
 HIGH_REFUND_RATE = ("MEDIUM", "High Refund Rate", "%d sellers with refund rate > %s%%", "Review return policies")
-AMOUNT_LIMIT = 400
+AMOUNT_LIMIT = DISCREPANCY_LIMIT
 
 ALERT_COLUMNS = ["severity", "type", "message", "action"]
 

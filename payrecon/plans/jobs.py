@@ -17,6 +17,7 @@ from payrecon.operators import audits, bank, dashboard, exposure, ledger as post
 from payrecon.plans.exchange import csv_round_trip as _csv_round_trip
 from payrecon.plans.feed import build_ledger_table, merge_feed_into_ledger as _merge
 from payrecon.plans.reconciliation import run_reconciliation as _run
+from payrecon.plans.settings_trial import risk_settings_trial as _trial
 from payrecon.sources.tables import load_tables, new_run_folder, work_folder
 from payrecon.sources.views import register_views, run_bank_query
 
@@ -86,10 +87,20 @@ def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions and sellers behind each reconciliation alert."""
     ledger, sellers = _ledger_sellers(spark, data_dir)
     return risk.alert_drilldown(
-        reports.detect_discrepancies(ledger, sellers, threshold=0), reports.seller_reconciliation(ledger, sellers)
+        reports.detect_discrepancies(ledger, sellers, ordered=False), reports.seller_reconciliation(ledger, sellers, ordered=False)
     )
 
 
+def seller_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers whose risk tier changed from one quarter to the next."""
+    return reports.seller_risk_changes(*_ledger_sellers(spark, data_dir))
+
+
+def risk_settings_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers per risk tier and alerts under several risk settings side by side."""
+    return _trial(spark, *_ledger_sellers(spark, data_dir), _run_folder(spark, "risk_settings_trial"))
+
+
 def on_hold_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: On Hold postings and the amount sellers owe back."""
     (ledger,) = load_tables(spark, data_dir, "payout_ledger")
@@ -290,10 +301,13 @@ def build_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_ledger_table(spark, feed, sellers, _run_folder(spark, "build_payout_ledger")).ledger
 
 
-def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step: int | None = None) -> DataFrame:
-    """Upsert the posted ledger with the feed, batch by batch, restartably."""
+def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step: int | None = None, target: str | None = None) -> DataFrame:
+    """Upsert the posted ledger with the feed, batch by batch, restartably.
+
+    With the same ``target`` folder, a later call applies only batches that are new.
+    """
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
-    return _merge(spark, ledger, feed, sellers, _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
+    return _merge(spark, ledger, feed, sellers, target or _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,10 +316,13 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, ledger, sellers, _run_folder(spark, "run_reconciliation")).alerts
 
 
-def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nightly close: merge the feed into the ledger, then reconcile the result."""
+def feed_to_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Nightly close: merge the feed into the ledger, then reconcile the result.
+
+    With the same ``target`` folder every night, only new batches are merged.
+    """
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
-    root = _run_folder(spark, "feed_to_alerts")
+    root = target or _run_folder(spark, "feed_to_alerts")
     merged = _merge(spark, ledger, feed, sellers, os.path.join(root, "merged"))
     return _run(spark, merged, sellers, os.path.join(root, "reconciliation")).alerts
 
@@ -338,7 +355,7 @@ def datasets() -> dict:
         "feed_batch_audit", "quarantine_invalid_sales", "ledger_profile", "hidden_discrepancies",
         "feed_monthly_summary", "build_payout_ledger", "merge_feed_into_ledger", "run_reconciliation",
         "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip", "on_hold_exposure",
-        "seller_refund_outliers", "pending_payout_aging",
+        "seller_refund_outliers", "pending_payout_aging", "seller_risk_changes", "risk_settings_trial",
     ]
     module = globals()
     return {name: module[name] for name in names}

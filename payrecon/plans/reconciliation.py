@@ -32,6 +32,7 @@ def run_reconciliation(
     sellers: DataFrame,
     out_dir: str,
     threshold=0,
+    settings: R.RiskSettings = R.RiskSettings(),
 ) -> ReconciliationRun:
     """Write the four reports under a new run folder inside ``out_dir``, then derive
     the run summary from the written reports.
@@ -46,7 +47,7 @@ def run_reconciliation(
     written = export_report(
         R.monthly_payout_summary(ledger),
         R.detect_discrepancies(ledger, sellers, threshold=threshold),
-        R.seller_reconciliation(ledger, sellers),
+        R.seller_reconciliation(ledger, sellers, settings),
         R.category_performance(ledger, sellers),
         folder,
     )
@@ -59,7 +60,7 @@ def run_reconciliation(
     summary = os.path.join(folder, "summary")
     at_risk.write.mode("overwrite").parquet(os.path.join(summary, "amount_at_risk"))
     breakdown.write.mode("overwrite").parquet(os.path.join(summary, "risk_breakdown"))
-    alerts = generate_alerts(discrepancies, reconciliation)
+    alerts = generate_alerts(discrepancies, reconciliation, settings.discrepancy_limit, settings.refund_limit)
     alerts.write.mode("overwrite").parquet(os.path.join(summary, "alerts"))
     return ReconciliationRun(
         folder=folder,

@@ -1,6 +1,7 @@
 """Streaming datasets as jobs of (spark, data_dir): each starts its stream over the
-data folder in a new run folder, runs it until the input is drained, and returns
-the result the stream maintained."""
+data folder, runs it until the input is drained, and returns the result the stream
+maintained. Progress and result are kept in the ``target`` folder, where a later call
+goes on; without one, each call starts in a new run folder."""
 
 from __future__ import annotations
 
@@ -16,32 +17,32 @@ def _root(spark: SparkSession, name: str) -> str:
     return new_run_folder(os.path.join(work_folder(spark), "payrecon", name))
 
 
-def streaming_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_monthly_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Monthly payout summary kept current while postings stream in."""
-    root = _root(spark, "streaming_monthly_summary")
+    root = target or _root(spark, "streaming_monthly_summary")
     S.start_monthly_summary(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), root)
     return S.monthly_summary_result(spark, root)
 
 
-def streaming_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_overview_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Live dashboard headline figures over streaming postings."""
-    root = _root(spark, "streaming_overview_kpis")
+    root = target or _root(spark, "streaming_overview_kpis")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_overview_kpis(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), root)
     return S.overview_kpis_result(spark, root, sellers)
 
 
-def streaming_discrepancy_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_discrepancy_queue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Discrepancy review queue appended as postings stream in."""
-    root = _root(spark, "streaming_discrepancy_queue")
+    root = target or _root(spark, "streaming_discrepancy_queue")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_discrepancy_queue(S.read_stream(spark, table_path(data_dir, "payout_ledger"), "payout_ledger"), sellers, root)
     return S.discrepancy_queue_result(spark, root)
 
 
-def streaming_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ledger_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ledger kept current as feed deliveries stream in."""
-    root = _root(spark, "streaming_ledger_build")
+    root = target or _root(spark, "streaming_ledger_build")
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_ledger_build(S.read_stream(spark, table_path(data_dir, "sales_feed"), "sales_feed"), sellers, root)
     return S.ledger_build_result(spark, root)
