@@ -229,7 +229,9 @@ def feed_batch_audit(feed: DataFrame, ledger: DataFrame) -> DataFrame:
         feed.withColumn("_valid", is_valid_delivery()), ["batch_id", "gmv", "_valid"]
     )
     first_seen = deliveries.groupBy("transaction_id").agg(F.min("received_at").alias("_first"))
-    posted_ids = ledger.groupBy("transaction_id").agg(F.lit(True).alias("_restated"))
+    # The ledger is narrowed to the feed's sales where it is read, and only these are shuffled.
+    feed_ids = broadcast_if_small(feed.select("transaction_id").distinct())
+    posted_ids = ledger.select("transaction_id").join(feed_ids, on="transaction_id", how="left_semi").distinct().withColumn("_restated", F.lit(True))
     sale_facts = first_seen.join(posted_ids, on="transaction_id", how="left")
     marked = deliveries.join(sale_facts, on="transaction_id", how="inner").withColumn(
         "_correction", F.col("received_at") > F.col("_first")

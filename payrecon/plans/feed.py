@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -161,7 +162,7 @@ def read_progress(spark: SparkSession, root: str) -> list:
     return spark.read.schema(PROGRESS).parquet(_progress_path(root)).collect()
 
 
-def _record(spark: SparkSession, root: str, step: str, phase: str, batch_ids: list, also: list | None = None) -> None:
+def record_progress(spark: SparkSession, root: str, step: str, phase: str, batch_ids: list, also: list | None = None) -> None:
     """Append progress rows for one step (and, in the same write, ``also``: further
     (step, phase, batch_ids) entries)."""
     now = _dt.datetime.now(_dt.timezone.utc)
@@ -186,6 +187,12 @@ def _latest_per_sale(rows: DataFrame) -> DataFrame:
     return best.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(*STORED_COLUMNS)
 
 
+def store_posted_ledger(spark: SparkSession, ledger: DataFrame, root: str) -> None:
+    """Start the stored table under ``root`` as a copy of a posted ledger."""
+    write_stored(_latest_per_sale(carried_over(ledger)), root)
+    record_progress(spark, root, "init", "init", [])
+
+
 def _replace_months(spark: SparkSession, root: str, step: str, affected: list[str]) -> None:
     """Replace the affected month partitions from a step's staged result."""
     staged = spark.read.schema(STORED_LEDGER).parquet(os.path.join(_staging(root, step), "result"))
@@ -221,17 +228,20 @@ def apply_step(
     step: str,
     batch_ids: list | None = None,
     staged_steps: dict | None = None,
+    inspect: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Upsert the feed rows of one step into the stored ledger under ``root``.
 
     Invalid deliveries of whole batches go to ``quarantine/batches``, others to
     ``quarantine/step=<step>``. Only months holding a new
     row, or an existing posting of a sale the step restates, are rewritten.
+    ``inspect`` gets the stored rows of these sales and the step's rows before the
+    ledger changes.
     """
     staging = _staging(root, step)
     if staged_steps is not None and step in staged_steps:
         _replace_months(spark, root, step, staged_steps[step])
-        _record(spark, root, step, "applied", batch_ids)
+        record_progress(spark, root, step, "applied", batch_ids)
         return
     _together(
         lambda: _quarantine(step_feed, root, step, by_batch=bool(batch_ids)),
@@ -242,10 +252,12 @@ def apply_step(
     # The step's ids are usually far fewer than the ledger's: broadcast after a
     # count, the lookup scans two columns of the ledger without shuffling it.
     new_ids = broadcast_if_small(new_rows.select("transaction_id"))
-    moved_from = current.join(new_ids, on="transaction_id", how="left_semi").select("month")
-    affected = sorted(r["month"] for r in new_rows.select("month").union(moved_from).distinct().collect())
+    restated = current.join(new_ids, on="transaction_id", how="left_semi")
+    if inspect:
+        inspect(restated, new_rows)
+    affected = sorted(r["month"] for r in new_rows.select("month").union(restated.select("month")).distinct().collect())
     if not affected:
-        _record(spark, root, step, "applied", batch_ids)
+        record_progress(spark, root, step, "applied", batch_ids)
         return
     candidates = current.where(F.col("month").isin(affected)).unionByName(new_rows)
     (
@@ -258,9 +270,9 @@ def apply_step(
     spark.createDataFrame([(m,) for m in affected], "month string").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(staging, "affected")
     )
-    _record(spark, root, step, "staged", batch_ids)
+    record_progress(spark, root, step, "staged", batch_ids)
     _replace_months(spark, root, step, affected)
-    _record(spark, root, step, "applied", batch_ids)
+    record_progress(spark, root, step, "applied", batch_ids)
 
 
 def staged_but_not_applied(spark: SparkSession, root: str, progress: list) -> dict[str, list[str]]:
@@ -323,7 +335,7 @@ def merge_feed_into_ledger(
         writes.append(lambda: write_stored(_latest_per_sale(rows), root))
         _together(*writes)
         also = [(f"{first[0]}-{first[-1]}", "applied", first)] if first else []
-        _record(spark, root, "init", "init", [], also=also)
+        record_progress(spark, root, "init", "init", [], also=also)
     for chunk in chunks:
         apply_step(spark, root, step_feed(chunk), sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
     return read_ledger(spark, root)

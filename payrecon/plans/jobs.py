@@ -13,8 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrecon.operators import audits, bank, dashboard, exposure, ledger as posting, reports, risk
-from payrecon.plans.exchange import csv_round_trip as _csv_round_trip
+from payrecon.operators import audits, bank, corrections, dashboard, exposure, ledger as posting, reports, risk
+from payrecon.plans.cleaning import clean_payout_ledger as _clean
+from payrecon.plans.closes import replay_monthly_closes as _replay
+from payrecon.plans.exchange import csv_round_trip as _csv_round_trip, export_views
 from payrecon.plans.feed import build_ledger_table, merge_feed_into_ledger as _merge
 from payrecon.plans.reconciliation import run_reconciliation as _run
 from payrecon.plans.settings_trial import risk_settings_trial as _trial
@@ -215,6 +217,11 @@ def approx_active_sellers_by_month(spark: SparkSession, data_dir: str) -> DataFr
     return dashboard.approx_active_sellers_by_month(ledger)
 
 
+def seller_correction_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller, what payout errors, double postings and wrong commission come to."""
+    return corrections.seller_correction_statement(*_ledger_sellers(spark, data_dir))
+
+
 # --- audits -----------------------------------------------------------------------
 
 
@@ -310,10 +317,24 @@ def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step:
     return _merge(spark, ledger, feed, sellers, target or _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
 
 
-def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four reports to a new run folder and return the run's alerts."""
+def clean_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted ledger repaired for reporting, written apart from the posted one."""
+    return _clean(spark, *_ledger_sellers(spark, data_dir), _run_folder(spark, "clean_payout_ledger"))
+
+
+def replay_monthly_closes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The figures of every monthly close on one lasting ledger.
+
+    With the same ``target`` folder, a later call closes only months that are new.
+    """
+    ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
+    return _replay(spark, ledger, feed, sellers, target or _run_folder(spark, "replay_monthly_closes"))
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str, fmt: str = "parquet", target: str | None = None) -> DataFrame:
+    """Write the four reports to a new run folder (Parquet or CSV) and return the run's alerts."""
     ledger, sellers = _ledger_sellers(spark, data_dir)
-    return _run(spark, ledger, sellers, _run_folder(spark, "run_reconciliation")).alerts
+    return _run(spark, ledger, sellers, target or _run_folder(spark, "run_reconciliation"), fmt=fmt).alerts
 
 
 def feed_to_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -339,6 +360,15 @@ def sellers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv_round_trip(spark, sellers, "sellers", os.path.join(work_folder(spark), "payrecon", "exchange"))
 
 
+def export_dashboard_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every dashboard view as a CSV download; returns what was written."""
+    views = (
+        overview_kpis, monthly_payout_summary, status_breakdown, category_performance, payment_method_breakdown,
+        monthly_refund_rate, detect_discrepancies, seller_reconciliation, tier_summary,
+    )
+    return export_views(spark, {view.__name__: view(spark, data_dir) for view in views}, target or _run_folder(spark, "export_dashboard_views"))
+
+
 def datasets() -> dict:
     """Every batch dataset of this module by name (streaming ones live in
     ``payrecon.streaming.jobs``)."""
@@ -356,6 +386,7 @@ def datasets() -> dict:
         "feed_monthly_summary", "build_payout_ledger", "merge_feed_into_ledger", "run_reconciliation",
         "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip", "on_hold_exposure",
         "seller_refund_outliers", "pending_payout_aging", "seller_risk_changes", "risk_settings_trial",
+        "clean_payout_ledger", "replay_monthly_closes", "export_dashboard_views", "seller_correction_statement",
     ]
     module = globals()
     return {name: module[name] for name in names}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from payrecon.operators import reports as R
 from payrecon.operators.risk import generate_alerts
-from payrecon.sources.tables import REPORT_NAMES, export_report, new_run_folder
+from payrecon.sources.tables import REPORT_NAMES, export_csv, export_report, new_run_folder, read_csv, save_table
 
 
 @dataclass
@@ -33,6 +33,7 @@ def run_reconciliation(
     out_dir: str,
     threshold=0,
     settings: R.RiskSettings = R.RiskSettings(),
+    fmt: str = "parquet",
 ) -> ReconciliationRun:
     """Write the four reports under a new run folder inside ``out_dir``, then derive
     the run summary from the written reports.
@@ -41,27 +42,31 @@ def run_reconciliation(
     breakdown and the alerts are computed from the stored results, never by
     re-running the ledger aggregations. The summary is written to ``summary/`` in
     the run folder and returned as ordered DataFrames over the stored reports.
-    Earlier run folders are left untouched.
+    Earlier run folders are left untouched. With ``fmt`` ``csv`` the run can be opened
+    directly: reports and summary are headered CSV.
     """
     folder = new_run_folder(out_dir)
-    written = export_report(
+    frames = (
         R.monthly_payout_summary(ledger),
         R.detect_discrepancies(ledger, sellers, threshold=threshold),
         R.seller_reconciliation(ledger, sellers, settings),
         R.category_performance(ledger, sellers),
-        folder,
     )
-    reports = {name: spark.read.parquet(path) for name, path in written.items()}
+    written = export_report(*frames, folder, fmt)
+    reports = {
+        name: read_csv(spark, path, frame.schema) if fmt == "csv" else spark.read.parquet(path)
+        for (name, path), frame in zip(written.items(), frames, strict=True)
+    }
     discrepancies = reports[REPORT_NAMES["discrepancies"]]
     reconciliation = reports[REPORT_NAMES["reconciliation"]]
 
     at_risk = R.discrepancy_totals(discrepancies)
     breakdown = R.risk_breakdown(reconciliation)
     summary = os.path.join(folder, "summary")
-    at_risk.write.mode("overwrite").parquet(os.path.join(summary, "amount_at_risk"))
-    breakdown.write.mode("overwrite").parquet(os.path.join(summary, "risk_breakdown"))
     alerts = generate_alerts(discrepancies, reconciliation, settings.discrepancy_limit, settings.refund_limit)
-    alerts.write.mode("overwrite").parquet(os.path.join(summary, "alerts"))
+    save = export_csv if fmt == "csv" else save_table
+    for name, part in (("amount_at_risk", at_risk), ("risk_breakdown", breakdown), ("alerts", alerts)):
+        save(part, os.path.join(summary, name))
     return ReconciliationRun(
         folder=folder,
         reports=reports,

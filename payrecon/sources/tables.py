@@ -14,9 +14,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from payrecon.schemas import TABLES
 
+# A CSV file with line breaks inside values is read by one task, so large exports take several files.
+CSV_ROWS_PER_FILE = 1_000_000
+
 # Names under which export_report writes the four reconciliation reports.
 REPORT_NAMES = {
     "monthly": "Monthly Summary",
@@ -42,12 +46,17 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the headered CSV form of a table with its declared schema.
+    """Read the headered CSV form of a table with its declared schema."""
+    return read_csv(spark, path, TABLES[name])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``export_csv`` wrote, with the schema that it had.
 
     A malformed line fails the read instead of being dropped or nulled.
     """
     return (
-        spark.read.schema(TABLES[name])
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("nullValue", None)
@@ -72,7 +81,7 @@ def save_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
     return path
 
 
-def export_csv(df: DataFrame, path: str) -> str:
+def export_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> str:
     """Write a table or report as headered CSV that ``load_csv`` reads back losslessly.
 
     Nulls are written as unquoted empty fields and empty strings as quoted empty
@@ -81,6 +90,7 @@ def export_csv(df: DataFrame, path: str) -> str:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("nullValue", None)
         .option("emptyValue", '""')
         .option("quoteAll", False)
