@@ -101,11 +101,12 @@ class Model:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, most_languages: int = MOST_LANGUAGES) -> Model:
     """Learns from about ``per_language`` labelled texts of each of the ``most_languages`` commonest languages.
 
-    Rows with a null language or a text without letters teach nothing. The sample is chosen by
-    a hash of the text, so it is the same for the same rows.
+    Rows with a null language or a text without letters teach nothing, and copies of a text
+    count once. The sample is chosen by a hash of the text, so it is the same for the same rows.
     """
-    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    distinct = docs.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not counts:
         return Model(np.zeros((0, 1 << BITS), np.float32), [])
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, per_language / r["count"]))])[F.col("lang")]
@@ -114,10 +115,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_l
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.array([profile(t.as_py()).tobytes() if has_letter(t.as_py()) else None for t in texts], pa.binary())
 
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    rows = chosen.select("lang", profiles("text").alias("x")).where("x is not null").orderBy("lang", "x").limit(2 * per_language * len(counts)).collect()
-    x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(len(rows), 1 << BITS)
-    return Model(x, [r["lang"] for r in rows])
+    # Each language's share of its distinct texts bounds its sample, whatever the others hold.
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    rows = sorted((r["lang"], r["x"]) for r in chosen.select("lang", profiles("text").alias("x")).collect() if r["x"] is not None)
+    x = np.frombuffer(b"".join(x for _, x in rows), np.float32).reshape(len(rows), 1 << BITS)
+    return Model(x, [lang for lang, _ in rows])
 
 
 def language(text: str, model: Model) -> Column:

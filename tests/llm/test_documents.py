@@ -148,6 +148,14 @@ def test_language(spark, docs, nothing):
     assert {x["f"]["lang_pred"] for x in docs.select(language.language("text", untaught).alias("f")).collect()} == {"und"}
 
 
+def test_copies_of_a_text_crowd_out_no_language(spark):
+    """The texts are made up; the one with many copies has the least hash of 5,000, so it is in every sample."""
+    copied = spark.range(5000).select(F.concat(F.lit("viele gleiche texte "), "id").alias("t")).orderBy(F.pmod(F.xxhash64("t"), F.lit(1 << 30))).first()["t"]
+    made = [("de", copied)] * 600 + [(lang, f"{lang} {'xyz'[k % 3]} {k}") for lang in ("de", "en", "es", "fr") for k in range(8)]
+    model = language.train(spark.createDataFrame(made, "lang string, text string"), per_language=10)
+    assert sorted(sum(model.families, [])) == ["de", "en", "es", "fr"]
+
+
 def test_leaks(spark, docs, nothing):
     r = random.Random(4)
     word = lambda: "".join(r.choices("abcdefgh", k=4))
