@@ -1,37 +1,38 @@
 """Finding benchmark items inside training documents.
 
-The items are in a BM25 inverted index; every passage of every document is a query against
-it. A passage is twice as long as the longest item and passages overlap by half, so each
-item that a document quotes lies wholly in one of them. Scores are divided by the item's
-score for its own text: 1 means that every word of the item occurs in the passage.
-
-Retrieval skips as in block-max WAND: a passage whose words can't reach the threshold with
-their largest weights is left at once, then every block of items whose block maxima can't;
-only the items in the remaining blocks are scored. Nothing above the threshold is missed.
+The items are a BM25 inverted index in a table; every passage of every document is a query
+against it. A passage is twice as long as the longest item and passages overlap by half, so
+each item that a document quotes lies wholly in one of them. Scores are divided by the
+item's score for its own text: 1 means that every word of the item occurs in the passage.
 
 A hit counts if five-word sequences of the item's question and of its answer (its last
-sentence) both occur in the passage, 80 % of each at least.
+sentence) both occur in the passage, 80 % of each at least. So of any fifth of a part's
+sequences and one more, a hit has at least one: these are the item's keys, the rarest ones
+of the part whose keys are rarer. Only passages with a key are joined with the index. A bit
+filter of bounded size finds them; when it is full, more passages are joined, but none is missed.
 """
 
 from __future__ import annotations
 
 import re
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from payrecon.llm.shared import saved, with_row_key
 from payrecon.llm.words import PUNCTUATION, hash_words, mix, text_slices
 
 WORDS = 5
 OVERLAP = 0.8
 THRESHOLD = 0.7
-BLOCK = 16
-ITEMS_PER_PASS = 1024
+FILTER_BITS = 1 << 27
+PROBES = (0, 18, 36)
+BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
+SPREAD = 8
 
 _LAST_SENTENCE = re.compile(r"[.!?\n]\s+(?=\S[^.!?\n]*[.!?\s]*$)")
 
@@ -48,110 +49,152 @@ def _sequences(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-class Index:
-    """BM25 index of a bounded number of items."""
-
-    def __init__(self, items: list[tuple[object, str]], k1: float = 1.2, b: float = 0.75):
-        items = [(i, text, words) for i, text in items if text and len(words := _words(text))]
-        self.ids = [i for i, _, _ in items]
-        self.longest = max((len(w) for *_, w in items), default=1)
-        self.parts = []
-        for _, text, words in items:
-            cut = _LAST_SENTENCE.search(text)
-            answer = _words(text[cut.end() :]) if cut else words
-            question = words[: len(words) - len(answer)] if cut else words
-            self.parts.append([p for p in (question, answer) if len(p)])
-        length = np.array([len(w) for *_, w in items], float)
-        terms = [np.unique(w, return_counts=True) for *_, w in items]
-        self.terms, df = np.unique(np.concatenate([t for t, _ in terms] or [np.zeros(0, np.uint64)]), return_counts=True)
-        idf = np.log1p((len(items) - df + 0.5) / (df + 0.5))
-        # Postings of each term: its weight in each item; items are few, so a matrix holds them.
-        self.weights = np.zeros((len(self.terms), -(-len(items) // BLOCK) * BLOCK), np.float32)
-        for i, (t, tf) in enumerate(terms):
-            at = np.searchsorted(self.terms, t)
-            w = idf[at] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[i] / length.mean()))
-            self.weights[at, i] = w / w.sum()
-        self.block_max = self.weights.reshape(len(self.terms), self.weights.shape[1] // BLOCK, BLOCK).max(2)
-        self.most = self.weights.max(1, initial=0)
-        self.known = np.zeros(1 << 20, bool)
-        self.known[self.terms >> np.uint64(44)] = True
-
-    def hits(self, words: np.ndarray, threshold: float) -> dict[int, list[tuple[float, int, int]]]:
-        """For each item above the threshold, its scores and the passages that have them."""
-        at = np.flatnonzero(self.known[words >> np.uint64(44)])
-        term = np.minimum(np.searchsorted(self.terms, words[at]), len(self.terms) - 1)
-        same = self.terms[term] == words[at]
-        at, term = at[same], term[same]
-        first = np.arange(0, max(1, len(words) - self.longest), self.longest)
-        begin, end = np.searchsorted(at, first), np.searchsorted(at, first + 2 * self.longest)
-        sums = np.concatenate([[0], np.cumsum(self.most[term], dtype=float)])
-        found: dict[int, list[tuple[float, int, int]]] = {}
-        for p in np.flatnonzero(sums[end] - sums[begin] >= threshold - 1e-6):
-            own = np.unique(term[begin[p] : end[p]])
-            if self.most[own].sum() < threshold - 1e-4:
-                continue
-            for block in np.flatnonzero(self.block_max[own].sum(0) >= threshold - 1e-4):
-                scores = self.weights[own, block * BLOCK : (block + 1) * BLOCK].sum(0)
-                for i in np.flatnonzero(scores >= threshold - 1e-4):
-                    hit = (float(scores[i]), int(first[p]), int(first[p]) + 2 * self.longest)
-                    found.setdefault(int(block) * BLOCK + int(i), []).append(hit)
-        return found
-
-    def leaks(self, words: np.ndarray, threshold: float) -> list[dict]:
-        """The items whose question and answer both occur in a text of these words."""
+def _parts(words: np.ndarray, cut: int) -> list[tuple[int, np.ndarray]]:
+    """Question and answer, or the one that has words: the length of their sequences, and these."""
+    parts = [part for part in (words[:cut], words[cut:]) if len(part)]
+    return [(n := min(WORDS, len(part)), np.unique(_sequences(part, n))) for part in parts]
+
+
+def _read_items(text_col: str) -> Column:
+    @F.arrow_udf("struct<words: binary, length: int, cut: int, features: array<bigint>>")
+    def read(texts: pa.Array) -> pa.Array:
+        """An item's words, where its answer begins, and all words and sequences that are counted."""
         out = []
-        for item, hits in sorted(self.hits(words, threshold).items()):
-            parts = [(n := min(WORDS, len(part)), np.unique(_sequences(part, n))) for part in self.parts[item]]
-            for score, begin, end in sorted(hits, reverse=True):
-                overlap = [float(np.isin(own, _sequences(words[begin:end], n)).mean()) for n, own in parts]
-                if min(overlap) >= OVERLAP:
-                    out.append({"item_id": self.ids[item], "score": min(1.0, score), "question_overlap": overlap[0], "answer_overlap": overlap[-1]})
-                    break
-        return out
-
-
-def _indexes(items: DataFrame, id_col: str, text_col: str, per_pass: int):
-    """Indexes of all items, a bounded number of items in each."""
-    items = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    passes = max(1, -(-items.count() // per_pass))
-    for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == k).orderBy("id", "text").collect()
-        yield Index([(r["id"], r["text"]) for r in rows])
-
-
-def leaked_items(items: DataFrame, text: str, item_id: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD, per_pass: int = ITEMS_PER_PASS) -> Column:
-    """A column with the items that the text column ``text`` contains: id, score and overlaps.
-
-    The index is sent to the tasks ``per_pass`` items at a time, so its size is bounded; more
-    items take more passes. Items with a null id or text, or without words, are never found.
-    """
-    kind = items.schema[item_id].dataType
-    leak = StructType([StructField("item_id", kind), *(StructField(c, DoubleType()) for c in ("score", "question_overlap", "answer_overlap"))])
-    found = [_search(index, ArrayType(leak), threshold)(F.col(text)) for index in _indexes(items, item_id, item_text, per_pass)]
-    return F.concat(*found) if len(found) > 1 else found[0]
+        for text in texts.to_pylist():
+            words, cut = _words(text) if text else np.zeros(0, np.uint64), _LAST_SENTENCE.search(text or "")
+            at = len(words) - len(_words(text[cut.end() :])) if cut else 0
+            features = np.unique(np.concatenate([words, *(own for _, own in _parts(words, at))]))
+            out.append({"words": words.tobytes(), "length": len(words), "cut": at, "features": features.view(np.int64).tolist()})
+        return pa.array(out, pa.struct({"words": pa.binary(), "length": pa.int32(), "cut": pa.int32(), "features": pa.list_(pa.int64())}))
 
+    return read(text_col)
 
-def _search(index: Index, kind: ArrayType, threshold: float):
-    @F.arrow_udf(kind)
-    def search(texts: pa.Array) -> pa.Array:
+
+def _weigh(items: int, mean_length: float, k1: float = 1.2, b: float = 0.75):
+    @F.arrow_udf("struct<terms: binary, weights: binary, size: int, keys: array<bigint>>")
+    def weigh(rows: pa.Array) -> pa.Array:
+        """An item's words with their BM25 weights, and its keys."""
+        out = []
+        for r in rows.to_pylist():
+            words = np.frombuffer(r["words"], np.uint64)
+            count = {c["value"]: c["count"] for c in r["counts"]}
+            counts = lambda values: np.array([count[v] for v in values.view(np.int64).tolist()], float)
+            terms, tf = np.unique(words, return_counts=True)
+            df = counts(terms)
+            w = np.log1p((items - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(words) / mean_length))
+            choices = []
+            for n, own in _parts(words, r["cut"]):
+                often = counts(own)
+                rarest = np.argsort(often, kind="stable")[: len(own) - ceil(OVERLAP * len(own) - 1e-9) + 1]
+                choices.append((-n, often[rarest].max(), len(rarest), own[rarest].view(np.int64).tolist()))
+            size, _, _, keys = min(choices)
+            out.append({"terms": terms.tobytes(), "weights": (w / w.sum()).tobytes(), "size": -size, "keys": keys})
+        return pa.array(out, pa.struct({"terms": pa.binary(), "weights": pa.binary(), "size": pa.int32(), "keys": pa.list_(pa.int64())}))
+
+    return weigh
+
+
+def _index(items: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """A table of the items with their weights and keys, and the length of the longest item."""
+    items = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    items = items.select(F.monotonically_increasing_id().alias("item"), F.col(id_col).alias("item_id"), _read_items(text_col).alias("read"))
+    items = saved(items.select("item", "item_id", "read.*").where("length > 0"), "benchmark-items")
+    total = items.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    features = items.select("item", F.explode("features").alias("value"))
+    counted = features.join(features.groupBy("value").count(), "value").groupBy("item").agg(F.collect_list(F.struct("value", "count")).alias("counts"))
+    weighed = _weigh(total["items"], total["mean"] or 1.0)(F.struct("words", "cut", "counts")).alias("own")
+    index = items.join(counted, "item").select("item", "item_id", "words", "cut", weighed).select("item", "item_id", "words", "cut", "own.*")
+    return saved(index, "benchmark-index"), total["longest"] or 1
+
+
+def _filter(keys: DataFrame, most_bits: int) -> np.ndarray:
+    """Bits that are set for every key, in bytes; about 64 bits for each key, up to ``most_bits``."""
+    bits = max(BUCKET_BITS, min(most_bits, 1 << (64 * keys.count()).bit_length()))
+    at = keys.select(F.explode(F.array(*[F.shiftright("key", s).bitwiseAND(F.lit(bits - 1)) + 1 for s in PROBES])).alias("at"))
+    found = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    out = np.zeros((bits // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
+    for r in found.collect():
+        out[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def _passages(known: np.ndarray, sizes: list[int], longest: int):
+    """For each text, the passages that may have keys: where they begin, their words and these keys."""
+    kind = pa.list_(pa.struct({"begin": pa.int64(), "words": pa.binary(), "keys": pa.list_(pa.int64())}))
+
+    @F.arrow_udf("array<struct<begin: bigint, words: binary, keys: array<bigint>>>")
+    def passages(texts: pa.Array) -> pa.Array:
         out = []
         for _, data, offsets in text_slices(pc.utf8_lower(texts)):
             words, starts = hash_words(data, offsets, PUNCTUATION)
-            out += [index.leaks(words[a:b], threshold) if index.ids and b > a else [] for a, b in zip(starts, starts[1:], strict=False)]
-        return pa.array(out, to_arrow_type(kind))
-
-    return search
+            found: list[dict[int, set[int]]] = [{} for _ in starts[1:]]
+            for n in sizes:
+                keys = _sequences(words, n).view(np.int64)
+                at = np.arange(len(keys))
+                for s in PROBES:
+                    bit = (keys[at] >> s) & (len(known) * 8 - 1)
+                    at = at[(known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
+                text = np.searchsorted(starts, at, side="right") - 1
+                for k, t, key in zip(at.tolist(), text.tolist(), keys[at].tolist(), strict=True):
+                    k, length = k - int(starts[t]), int(starts[t + 1] - starts[t])
+                    last = max(0, -(-(length - longest) // longest) - 1)
+                    for p in {min(k // longest, last), k // longest - 1}:
+                        if p >= 0 and k + n <= min(length, (p + 2) * longest):
+                            found[t].setdefault(p * longest, set()).add(key)
+            for t, own in enumerate(found):
+                text_words = words[starts[t] : starts[t + 1]]
+                out.append([{"begin": p, "words": text_words[p : p + 2 * longest].tobytes(), "keys": sorted(keys)} for p, keys in sorted(own.items())])
+        return pa.array(out, kind)
+
+    return passages
+
+
+def _compare(threshold: float):
+    @F.arrow_udf("struct<score: double, question_overlap: double, answer_overlap: double>")
+    def compare(passages: pa.Array, items: pa.Array) -> pa.Array:
+        """How well a passage fits an item; null if it doesn't contain it."""
+        out = []
+        for passage, item in zip(passages, items, strict=True):
+            words, item = np.frombuffer(passage.as_py(), np.uint64), item.as_py()
+            score = float(np.frombuffer(item["weights"])[np.isin(np.frombuffer(item["terms"], np.uint64), words)].sum())
+            parts = _parts(np.frombuffer(item["words"], np.uint64), item["cut"]) if score >= threshold - 1e-4 else []
+            overlap = [float(np.isin(own, _sequences(words, n)).mean()) for n, own in parts]
+            hit = overlap and min(overlap) >= OVERLAP
+            out.append({"score": min(1.0, score), "question_overlap": overlap[0], "answer_overlap": overlap[-1]} if hit else None)
+        return pa.array(out, pa.struct(dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())))
+
+    return compare
+
+
+def _leaks(rows: DataFrame, items: DataFrame, text_col: str, item_id: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """One row per ``row_key`` and item in its text, with the best passage's score and overlaps."""
+    index, longest = _index(items, item_id, item_text)
+    keys = index.select(F.explode("keys").alias("key"))
+    sizes = sorted(r["size"] for r in index.select("size").distinct().collect())
+    find = _passages(_filter(keys, filter_bits), sizes, longest)
+    found = rows.select("row_key", F.explode(find(text_col)).alias("passage"))
+    # A passage that many documents quote has the same keys in all; its rows are spread over several tasks.
+    found = found.select("row_key", "passage", F.explode("passage.keys").alias("key"), F.pmod(F.xxhash64("row_key"), F.lit(SPREAD)).alias("spread"))
+    entries = index.select("item", "item_id", F.struct("words", "cut", "terms", "weights").alias("entry"), "keys", F.explode("keys").alias("key"))
+    entries = entries.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    pairs = found.join(entries, ["key", "spread"]).where(F.array_intersect("keys", "passage.keys")[0] == F.col("key"))
+    hits = pairs.select("row_key", "item", "item_id", F.col("passage.begin").alias("begin"), _compare(threshold)(F.col("passage.words"), F.col("entry")).alias("fit")).where("fit is not null")
+    best = F.max(F.struct("fit.score", "begin", "fit.question_overlap", "fit.answer_overlap")).alias("best")
+    return hits.groupBy("row_key", "item", "item_id").agg(best).select("row_key", "item_id", "best.score", "best.question_overlap", "best.answer_overlap")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document and benchmark item that it contains: ids, score and overlaps.
 
     Clean documents have no row; a null or empty text is clean. Repeated rows repeat theirs.
+    Items with a null id or text, or without words, are never found.
     """
-    found = docs.select(F.col(id_col), F.explode(leaked_items(items, text_col, **options)).alias("leak"))
-    return found.select(id_col, "leak.*")
+    found = _leaks(with_row_key(docs, id_col, "row_key"), items, text_col, **options)
+    return found.select(F.col("row_key.id").alias(id_col), "item_id", "score", "question_overlap", "answer_overlap")
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, unchanged."""
-    return docs.where(F.size(leaked_items(items, text_col, **options)) == 0)
+    rows = with_row_key(docs, id_col, "row_key")
+    leaked = saved(_leaks(rows, items, text_col, **options).select("row_key").distinct(), "leaked-rows")
+    return rows.join(leaked, "row_key", "left_anti").select(*docs.columns)

@@ -164,13 +164,23 @@ def test_leaks(spark, docs, nothing):
     filler = " ".join(word() for _ in range(500))
     made = [(k, f"{filler}\n{t.upper()} {filler}") for k, t in items] + [(100 + k, f"{filler} {t.rsplit('. ', 1)[0]}") for k, t in items]
     df = spark.createDataFrame(made, "doc_id long, text string")
-    for per_pass in (1024, 7):
-        found = decontaminate.find_leaks(df, test, per_pass=per_pass).select("doc_id", "item_id")
+    for filter_bits in (decontaminate.FILTER_BITS, 1):
+        found = decontaminate.find_leaks(df, test, filter_bits=filter_bits).select("doc_id", "item_id")
         assert rows(found) == sorted(((k, k) for k, _ in items), key=repr)
     assert decontaminate.without_leaks(df, test).count() == len(items)
     assert rows(decontaminate.find_leaks(docs, test)) == rows(decontaminate.find_leaks(nothing, test)) == rows(decontaminate.find_leaks(df, test.limit(0))) == []
 
 
+def test_benchmark_stays_out_of_the_driver(spark, monkeypatch):
+    """The items are made up."""
+    items = spark.createDataFrame([(k, f"question {k} of many more words {k}. The answer is {k}.") for k in range(60)], "item_id long, text string")
+    seen, collect = [], type(items).collect
+    monkeypatch.setattr(type(items), "collect", lambda self: seen.append(collect(self)) or seen[-1])
+    found = decontaminate.find_leaks(items.withColumnRenamed("item_id", "doc_id"), items)
+    assert sum(map(len, seen)) < 10
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(k, k) for k in range(60)}
+
+
 def test_shards(docs, texts, nothing):
     found = sharding.assign_shards(docs, 7, ["row_key", "size"]).collect()
     assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts]
