@@ -3,13 +3,15 @@
 Text blocks with the same path of tags from the root play the same part in a page. For each
 path the text length and the punctuation per block are taken over the whole page, so that a
 short paragraph counts like its long neighbours. Both are smoothed along the page, fused
-into one ratio, and paths far below the page's best are dropped. Parts that pages mark as
-something else (navigation, footers, adverts, forms, comments, ...) count as empty, and so
-does everything outside the article where a page marks one.
+into one ratio. Paths not far below the page's best are main text, and the path above those
+that are so without smoothing leads to the content region; where a page marks an article,
+that is the region. Every block in it is main text, short items and cells too, except in parts that pages mark as something else
+(navigation, footers, adverts, forms, comments, ...).
 """
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 from html import unescape
@@ -103,7 +105,7 @@ def main_text(html: str | None) -> str:
     """The blocks of main text, joined by one space; empty for null and for pages without any."""
     blocks = text_blocks(html or "")
     if any(article and not other for _, _, other, article in blocks):
-        blocks = [(path, text, other or not article, article) for path, text, other, article in blocks]
+        return " ".join(text for _, text, other, article in blocks if article and not other)
     if all(other for _, _, other, _ in blocks):
         return ""
     sums: dict[str, np.ndarray] = {}
@@ -121,7 +123,9 @@ def main_text(html: str | None) -> str:
             total[path] += value
     score = {path: value / sums[path][2] for path, value in total.items()}
     least = LEAST_RATIO * max(score.values())
-    return " ".join(text for path, text, other, _ in blocks if not other and score[path] >= least)
+    own = {path: (length * marks) ** 0.5 / n for path, (length, marks, n) in sums.items()}
+    region = os.path.commonprefix([path.split("/")[:-1] for path, value in own.items() if value >= LEAST_RATIO * max(own.values())])
+    return " ".join(text for path, text, other, _ in blocks if not other and (score[path] >= least or path.split("/")[: len(region)] == region))
 
 
 def extract(html: Column | str) -> Column:

@@ -27,6 +27,14 @@ def test_main_text():
     assert html_text.main_text("<article><p>" + "word, " * 200_000 + "</article>").endswith("word,")
 
 
+def test_short_blocks_beside_long_ones_stay():
+    long, items = "<p>" + "word, " * 8 + "x" * 452 + "</p>", "".join(f"<li>item number {k:07}" for k in range(40))
+    for tag in ("article", "div"):
+        page = f"<body><div class='top'>{'<p>Home</p>' * 12}</div><{tag}>{long}<ul>{items}</ul>{long}<table><tr><td>1<td>2</table></{tag}></body>"
+        found = html_text.main_text(page)
+        assert found.count("item number") == 40 and found.endswith(" 1 2") and "Home" not in found
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 30
     pages = [(3, "http://a/ b\n", long), (1, None, long), (2, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (6, "http://f", long + "!"), (None, "http://g", long)]
