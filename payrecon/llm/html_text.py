@@ -30,7 +30,7 @@ _TOKEN = re.compile(
     r"|<[/!?a-zA-Z][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -38,23 +38,36 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LANDMARKS = {"article", "main"}
 # Elements, and words in class, id or role, that mark what is not the main text.
-_OTHER_TAGS = set("nav footer aside form menu dialog button head figcaption".split())
+_OTHER_TAGS = set("nav footer aside form menu dialog button head".split())
 _OTHER_WORDS = set(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr menu modal nav "
     "navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that say nothing about an element's part: "related-posts" marks other text, "related-work" doesn't.
+_PLAIN_WORDS = set(
+    "area articles bar block bottom box btn button buttons container content footer form group header icons inner items left links list main menu module "
+    "outer panel post posts right section signup site slot stories top unit widget wrap wrapper".split()
+)
+_TITLED = set("h1 h2 h3 h4 h5 h6 section".split())
 # An end tag may be left out: a block ends an open paragraph, an item or cell ends the one before.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body"}
 
 
 @lru_cache(maxsize=10_000)
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's part of a tag path, and whether it marks something other than main text."""
-    names = " ".join(v.strip("\"'") for v in _NAMES.findall(attributes))
-    words = {w.lower() for w in _WORD.findall(names)}
-    return (f"{tag}.{names}" if names else tag), tag in _OTHER_TAGS or (tag not in _LANDMARKS | {"body", "html"} and bool(words & _OTHER_WORDS))
+def _label(tag: str, attributes: str, article: bool) -> tuple[str, bool]:
+    """The element's part of a tag path, and whether it marks something other than main text.
+
+    Ids of headings and sections are often made from their titles, so they mark nothing. In an
+    article a whole name must speak of other text, elsewhere one word of it is enough.
+    """
+    found = [(kind.lower(), v.strip("\"'")) for kind, v in _NAMES.findall(attributes)]
+    names = " ".join(v for _, v in found)
+    titled = tag in _TITLED or any(kind == "class" and "section" in v.split() for kind, v in found)
+    marks = [{w.lower() for w in _WORD.findall(name)} for kind, v in found if kind != "id" or not (titled or article and tag != "div") for name in v.split()]
+    other = any(words & _OTHER_WORDS and (not article or words <= _OTHER_WORDS | _PLAIN_WORDS) for words in marks)
+    return (f"{tag}.{names}" if names else tag), tag in _OTHER_TAGS or (tag not in _LANDMARKS | {"body", "html"} and other)
 
 
 def text_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
@@ -91,7 +104,7 @@ def text_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
         leave({"p"}, _SCOPES - {"div"})
         if tag in _ENDS:
             leave(_ENDS[tag], _SCOPES)
-        label, other = _label(tag, m[4])
+        label, other = _label(tag, m[4], any(s[3] for s in stack))
         landmark = tag in _LANDMARKS
         if tag == "header" and not any(s[3] for s in stack):
             other = True

@@ -35,6 +35,13 @@ def test_short_blocks_beside_long_ones_stay():
         assert found.count("item number") == 40 and found.endswith(" 1 2") and "Home" not in found
 
 
+def test_titles_and_captions_stay():
+    text = '<h2 id="related-work">Related</h2><section id="social-policy"><p>Policy.</p></section><figure><figcaption>Caption</figcaption></figure>'
+    other = '<div class="related-posts">More</div><div id="comments">No!</div><div class="share-buttons">Share</div>'
+    assert html_text.main_text(f"<article>{text}<p class='social-policy'>End.</p>{other}</article>") == "Related Policy. Caption End."
+    assert html_text.main_text(f"<div class='text'>{text}{other}</div>") == "Related Policy. Caption"
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 30
     pages = [(3, "http://a/ b\n", long), (1, None, long), (2, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (6, "http://f", long + "!"), (None, "http://g", long)]
