@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm import decontaminate, exact_dedup, html_text, jaccard, language, packing, sharding, token_counts, url_filter, warc
+from payrecon.llm import decontaminate, exact_dedup, filter_audit, html_text, jaccard, language, markov, packing, sharding, token_counts, url_filter, warc
 from payrecon.sources.tables import new_run_folder, table_path, work_folder
 
 SEQUENCE_TOKENS = 2048
@@ -49,9 +49,9 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """A quarter of all documents, from which no language is learnt."""
-    return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+def held_out(id_col: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
+    """One of equal parts of all documents, from which nothing is learnt."""
+    return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(parts)) == part
 
 
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first of all near duplicates that it is connected with."""
     return jaccard.connected_texts(read(spark, data_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a language model learnt from four fifths of them."""
+    docs, held = read(spark, data_dir, "documents"), held_out(parts=5, part=1)
+    found = markov.score_texts(docs, markov.train(docs.where(~held).select("doc_id", "text")))
+    return found.select("doc_id", held.alias("held_out"), *found.columns[1:])
