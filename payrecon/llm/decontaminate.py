@@ -1,20 +1,26 @@
 """Finding benchmark items inside training documents.
 
-The items are a BM25 inverted index in a table; every passage of every document is a query
-against it. A passage is twice as long as the longest item and passages overlap by half, so
-each item that a document quotes lies wholly in one of them. Scores are divided by the
-item's score for its own text: 1 means that every word of the item occurs in the passage.
+The items are a BM25 inverted index; every passage of every document is a query against it. A
+passage is twice as long as the longest item and passages overlap by half, so each item that
+a document quotes lies wholly in one of them. Scores are divided by the item's score for its
+own text: 1 means that every word of the item occurs in the passage.
+
+The index is a table, cut into parts of bounded size. A part's postings are searched by
+block-max WAND: sums of the greatest weights of terms, then of blocks of postings, show which
+items can't reach the threshold, and these are passed over.
 
 A hit counts if five-word sequences of the item's question and of its answer (its last
-sentence) both occur in the passage, 80 % of each at least. So of any fifth of a part's
-sequences and one more, a hit has at least one: these are the item's keys, the rarest ones
-of the part whose keys are rarer. Only passages with a key are joined with the index. A bit
-filter of bounded size finds them; when it is full, more passages are joined, but none is missed.
+sentence) both occur in the passage, 80 % of each at least. So of any fifth of such a
+sentence's sequences and one more, a hit has at least one: these are the item's keys, the
+rarest ones of question or answer, whichever has rarer keys. A passage is sent to the parts
+that have items with a key in it; the others hold no hit. A bit filter of bounded size finds
+these passages: when it is full, more of them are joined, but none is missed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -22,8 +28,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from payrecon.llm.shared import saved, with_row_key
+from payrecon.llm.shared import saved, unused_name, with_row_key
 from payrecon.llm.words import PUNCTUATION, hash_words, mix, text_slices
 
 WORDS = 5
@@ -32,7 +39,10 @@ THRESHOLD = 0.7
 FILTER_BITS = 1 << 27
 PROBES = (0, 18, 36)
 BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
-SPREAD = 8
+BLOCK = 64  # postings
+PART_WORDS = 1 << 20
+PASSAGES_PER_TASK = 20_000
+_FIT = ("score", "question_overlap", "answer_overlap")
 
 _LAST_SENTENCE = re.compile(r"[.!?\n]\s+(?=\S[^.!?\n]*[.!?\s]*$)")
 
@@ -94,16 +104,17 @@ def _weigh(items: int, mean_length: float, k1: float = 1.2, b: float = 0.75):
     return weigh
 
 
-def _index(items: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def _index(items: DataFrame, id_col: str, text_col: str, part_words: int) -> tuple[DataFrame, int]:
     """A table of the items with their weights and keys, and the length of the longest item."""
     items = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     items = items.select(F.monotonically_increasing_id().alias("item"), F.col(id_col).alias("item_id"), _read_items(text_col).alias("read"))
     items = saved(items.select("item", "item_id", "read.*").where("length > 0"), "benchmark-items")
-    total = items.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    total = items.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest"), F.sum("length").alias("words")).first()
+    part = F.pmod(F.xxhash64("item"), F.lit(ceil((total["words"] or 1) / part_words)))
     features = items.select("item", F.explode("features").alias("value"))
     counted = features.join(features.groupBy("value").count(), "value").groupBy("item").agg(F.collect_list(F.struct("value", "count")).alias("counts"))
     weighed = _weigh(total["items"], total["mean"] or 1.0)(F.struct("words", "cut", "counts")).alias("own")
-    index = items.join(counted, "item").select("item", "item_id", "words", "cut", weighed).select("item", "item_id", "words", "cut", "own.*")
+    index = items.join(counted, "item").select("item", "item_id", "words", "cut", weighed).select(part.alias("part"), "item", "item_id", "words", "cut", "own.*")
     return saved(index, "benchmark-index"), total["longest"] or 1
 
 
@@ -149,38 +160,116 @@ def _passages(known: np.ndarray, sizes: list[int], longest: int):
     return passages
 
 
-def _compare(threshold: float):
-    @F.arrow_udf("struct<score: double, question_overlap: double, answer_overlap: double>")
-    def compare(passages: pa.Array, items: pa.Array) -> pa.Array:
-        """How well a passage fits an item; null if it doesn't contain it."""
-        out = []
-        for passage, item in zip(passages, items, strict=True):
-            words, item = np.frombuffer(passage.as_py(), np.uint64), item.as_py()
-            score = float(np.frombuffer(item["weights"])[np.isin(np.frombuffer(item["terms"], np.uint64), words)].sum())
-            parts = _parts(np.frombuffer(item["words"], np.uint64), item["cut"]) if score >= threshold - 1e-4 else []
-            overlap = [float(np.isin(own, _sequences(words, n)).mean()) for n, own in parts]
-            hit = overlap and min(overlap) >= OVERLAP
-            out.append({"score": min(1.0, score), "question_overlap": overlap[0], "answer_overlap": overlap[-1]} if hit else None)
-        return pa.array(out, pa.struct(dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())))
-
-    return compare
-
-
-def _leaks(rows: DataFrame, items: DataFrame, text_col: str, item_id: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """One row per ``row_key`` and item in its text, with the best passage's score and overlaps."""
-    index, longest = _index(items, item_id, item_text)
-    keys = index.select(F.explode("keys").alias("key"))
+class Index:
+    """A part of the inverted index: for each term its items in order with their weights, in blocks with their greatest weight.
+
+    An item's weights add up to 1. Items are numbered within the part.
+    """
+
+    def __init__(self, items: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        order = np.lexsort((items, terms))
+        self.terms, begins = np.unique(terms[order], return_index=True)
+        self.begins = np.append(begins, len(terms))
+        self.items, self.weights = items[order], weights[order]
+        # Blocks begin anew with each term: its postings begin + 0, BLOCK, 2 * BLOCK, ...
+        sizes = -(-np.diff(self.begins) // BLOCK)
+        self.blocks = np.concatenate([[0], np.cumsum(sizes)])
+        first = np.repeat(self.begins[:-1] - self.blocks[:-1] * BLOCK, sizes) + np.arange(sizes.sum()) * BLOCK
+        self.greatest = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        self.most = np.maximum.reduceat(self.greatest, self.blocks[:-1]) if len(first) else self.weights
+
+    def above(self, words: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        """All items that the distinct ``words`` score at least ``threshold`` for, by block-max WAND."""
+        at = np.searchsorted(self.terms, words)
+        at = at[at < len(self.terms)]
+        own = at[np.isin(self.terms[at], words)]
+        cursors = [[int(self.items[self.begins[t]]), int(self.begins[t]), t] for t in np.unique(own).tolist()]  # item, posting, term
+        while cursors:
+            cursors.sort()
+            bound = np.cumsum(self.most[[t for _, _, t in cursors]])
+            pivot = int(np.searchsorted(bound, threshold))  # no item before this cursor's can reach the threshold
+            if pivot == len(cursors):
+                return
+            item = cursors[pivot][0]
+            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
+                pivot += 1
+            near, until = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else 1 << 62
+            for _, posting, t in cursors[: pivot + 1]:
+                begin, end = int(self.begins[t]), int(self.begins[t + 1])
+                posting = posting + int(np.searchsorted(self.items[posting:end], item))
+                if posting < end:
+                    block = (posting - begin) // BLOCK
+                    near += self.greatest[self.blocks[t] + block]
+                    last = min(begin + (block + 1) * BLOCK, end) - 1
+                    until = min(until, int(self.items[last]) + 1)
+            if near >= threshold:
+                until = item + 1
+                score = 0.0
+                for cursor in cursors[: pivot + 1]:
+                    posting = self._next(cursor, item)
+                    if posting >= 0 and cursor[0] == item:
+                        score += self.weights[posting]
+                if score >= threshold:
+                    yield item, float(score)
+            # Otherwise no item of these blocks can reach it: go on behind the first that ends.
+            cursors = [c for k, c in enumerate(cursors) if k > pivot or self._next(c, until) >= 0]
+
+    def _next(self, cursor: list[int], item: int) -> int:
+        """Moves a cursor to the first posting from ``item`` on; -1 if there is none."""
+        end = int(self.begins[cursor[2] + 1])
+        cursor[1] += int(np.searchsorted(self.items[cursor[1] : end], item))
+        if cursor[1] == end:
+            return -1
+        cursor[0] = int(self.items[cursor[1]])
+        return cursor[1]
+
+
+def _search(threshold: float):
+    def search(batches):
+        """The items that passages contain. The rows of each part and copy begin with its items."""
+        own, held, index = None, [], None
+        for batch in batches:
+            hits = []
+            rows = zip(*(batch.column(c).to_pylist() for c in ("part", "copy", "begin", "words", "entry")), strict=True)
+            for row, (part, copy, begin, words, entry) in enumerate(rows):
+                if entry:
+                    if own != (part, copy):
+                        own, held, index = (part, copy), [], None
+                    held.append(entry)
+                    continue
+                if index is None:
+                    terms = [np.frombuffer(e["terms"], np.uint64) for e in held]
+                    index = Index(np.repeat(np.arange(len(held)), [len(t) for t in terms]), np.concatenate(terms), np.concatenate([np.frombuffer(e["weights"]) for e in held]))
+                words = np.frombuffer(words, np.uint64)
+                for nth, score in index.above(np.unique(words), threshold - 1e-9):
+                    overlap = [float(np.isin(sequences, _sequences(words, n)).mean()) for n, sequences in _parts(np.frombuffer(held[nth]["words"], np.uint64), held[nth]["cut"])]
+                    if min(overlap) >= OVERLAP:
+                        hits.append((row, held[nth]["item"], begin, min(1.0, score), overlap[0], overlap[-1]))
+            at, *found = zip(*hits, strict=True) if hits else [[]] * 6
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(at, pa.int64())), *map(pa.array, found, types)], ["row_key", "item", "begin", *_FIT])
+
+    return search
+
+
+def _leaks(rows: DataFrame, items: DataFrame, item_id: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD, filter_bits: int = FILTER_BITS, part_words: int = PART_WORDS) -> DataFrame:
+    """One row per ``row_key`` and item in its ``text``, with the best passage's score and overlaps."""
+    index, longest = _index(items, item_id, item_text, part_words)
+    keys = index.select("part", F.explode("keys").alias("key")).distinct()
     sizes = sorted(r["size"] for r in index.select("size").distinct().collect())
     find = _passages(_filter(keys, filter_bits), sizes, longest)
-    found = rows.select("row_key", F.explode(find(text_col)).alias("passage"))
-    # A passage that many documents quote has the same keys in all; its rows are spread over several tasks.
-    found = found.select("row_key", "passage", F.explode("passage.keys").alias("key"), F.pmod(F.xxhash64("row_key"), F.lit(SPREAD)).alias("spread"))
-    entries = index.select("item", "item_id", F.struct("words", "cut", "terms", "weights").alias("entry"), "keys", F.explode("keys").alias("key"))
-    entries = entries.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    pairs = found.join(entries, ["key", "spread"]).where(F.array_intersect("keys", "passage.keys")[0] == F.col("key"))
-    hits = pairs.select("row_key", "item", "item_id", F.col("passage.begin").alias("begin"), _compare(threshold)(F.col("passage.words"), F.col("entry")).alias("fit")).where("fit is not null")
-    best = F.max(F.struct("fit.score", "begin", "fit.question_overlap", "fit.answer_overlap")).alias("best")
-    return hits.groupBy("row_key", "item", "item_id").agg(best).select("row_key", "item_id", "best.score", "best.question_overlap", "best.answer_overlap")
+    found = rows.select("row_key", F.explode(find("text")).alias("passage")).select("row_key", "passage.*")
+    found = found.withColumn("key", F.explode("keys")).join(keys, "key").select("part", "row_key", "begin", "words").distinct()
+    found = saved(found, "passages-to-search")
+    # A part that many passages may have items of is searched by several tasks.
+    copies = found.groupBy("part").agg(F.ceil(F.count("*") / PASSAGES_PER_TASK).alias("copies"))
+    found = found.join(copies, "part").withColumn("copy", F.pmod(F.xxhash64("row_key"), "copies")).drop("copies")
+    entries = index.select("part", F.struct("item", "words", "cut", "terms", "weights").alias("entry"))
+    entries = entries.join(copies, "part").select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "entry")
+    both = found.unionByName(entries, allowMissingColumns=True).repartition("part", "copy").sortWithinPartitions("part", "copy", F.col("entry").isNull(), "entry.item")
+    hits = both.mapInArrow(_search(threshold), StructType([found.schema["row_key"]]).add("item", "long").add("begin", "long").add(_FIT[0], "double").add(_FIT[1], "double").add(_FIT[2], "double"))
+    best = hits.groupBy("row_key", "item").agg(F.max(F.struct("score", "begin", *_FIT[1:])).alias("best"))
+    return best.join(index.select("item", "item_id"), "item").select("row_key", "item_id", *[f"best.{c}" for c in _FIT])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -189,12 +278,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Clean documents have no row; a null or empty text is clean. Repeated rows repeat theirs.
     Items with a null id or text, or without words, are never found.
     """
-    found = _leaks(with_row_key(docs, id_col, "row_key"), items, text_col, **options)
+    rows = with_row_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "row_key")
+    found = _leaks(rows, items, **options)
     return found.select(F.col("row_key.id").alias(id_col), "item_id", "score", "question_overlap", "answer_overlap")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, unchanged."""
-    rows = with_row_key(docs, id_col, "row_key")
-    leaked = saved(_leaks(rows, items, text_col, **options).select("row_key").distinct(), "leaked-rows")
-    return rows.join(leaked, "row_key", "left_anti").select(*docs.columns)
+    key = unused_name(docs)
+    rows = with_row_key(docs, id_col, key)
+    leaked = _leaks(rows.select(F.col(key).alias("row_key"), F.col(text_col).alias("text")), items, **options)
+    leaked = saved(leaked.select(F.col("row_key").alias(key)).distinct(), "leaked-rows")
+    return rows.join(leaked, key, "left_anti").select(*docs.columns)

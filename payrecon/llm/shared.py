@@ -23,17 +23,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """Remembers ``compute(key)``; starts afresh at ``most`` keys, so memory is bounded."""
+    """Remembers ``compute(key)`` for keys of up to 40 letters or bytes; starts afresh at ``most`` keys, so memory is bounded."""
 
-    def __init__(self, compute, most: int = 1_000_000):
+    def __init__(self, compute, most: int = 1 << 17):
         super().__init__()
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
         value = self.compute(self, key)
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = value
+        if len(key) <= 40:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -63,6 +64,13 @@ def merge_word(tok):
     return lambda word: merge(word.encode().decode("latin-1").translate(_BYTE_CHARS))
 
 
+def unused_name(df: DataFrame, name: str = "row_key") -> str:
+    """``name``, with as many underscores as make it differ from all columns."""
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def with_row_key(docs: DataFrame, id_col: str, key: str) -> DataFrame:
     """Adds a key that tells all rows apart, also those that repeat an id, and sorts as the id does.
 

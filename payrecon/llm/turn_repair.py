@@ -172,11 +172,11 @@ def plan_repairs(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     ``audit`` has a letter for each edit in order: Keep, Rerole, Delete, Insert. A null id is a
     conversation like any other. Roles go by their first letter.
     """
-    rows = _marked(turns, conv_col, turn_col, role_col, text_col).repartition("conv")
-    kind = rows.schema["conv"].dataType.simpleString()
     last = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
     earlier = F.row_number().over(Window.partitionBy("conv", "key").orderBy(F.col("turn").asc_nulls_first()))
-    rows = rows.select("conv", "turn", "role", "key", last.alias("last")).withColumn("earlier", earlier)
+    rows = _marked(turns, conv_col, turn_col, role_col, text_col).select("conv", "turn", "role", "key", last.alias("last"))
+    kind = rows.schema["conv"].dataType.simpleString()
+    rows = rows.repartition("conv").withColumn("earlier", earlier)
     fault = F.when(F.col("last") == "", 1).when(F.col("earlier") > 1, 2).when(~F.col("last").isin(".", "!", "?"), 3).otherwise(0)
     role = F.when(F.startswith("role", F.lit("s")), 1).when(F.startswith("role", F.lit("u")), 2).when(F.startswith("role", F.lit("a")), 3).otherwise(0)
     rows = rows.withColumn("mark", (fault * 4 + role).cast("int")).sortWithinPartitions(*_ORDER).select("conv", "turn", "mark")

@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-_SLAB = 1 << 20
+_SLAB = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.Generator(np.random.PCG64(20240607)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -73,7 +73,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tu
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of a string column in slices of whole texts: (first row, bytes, offsets). Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()

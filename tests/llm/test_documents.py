@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -164,8 +165,8 @@ def test_leaks(spark, docs, nothing):
     filler = " ".join(word() for _ in range(500))
     made = [(k, f"{filler}\n{t.upper()} {filler}") for k, t in items] + [(100 + k, f"{filler} {t.rsplit('. ', 1)[0]}") for k, t in items]
     df = spark.createDataFrame(made, "doc_id long, text string")
-    for filter_bits in (decontaminate.FILTER_BITS, 1):
-        found = decontaminate.find_leaks(df, test, filter_bits=filter_bits).select("doc_id", "item_id")
+    for options in ({}, {"filter_bits": 1}, {"part_words": 200}):
+        found = decontaminate.find_leaks(df, test, **options).select("doc_id", "item_id")
         assert rows(found) == sorted(((k, k) for k, _ in items), key=repr)
     assert decontaminate.without_leaks(df, test).count() == len(items)
     assert rows(decontaminate.find_leaks(docs, test)) == rows(decontaminate.find_leaks(nothing, test)) == rows(decontaminate.find_leaks(df, test.limit(0))) == []
@@ -198,3 +199,47 @@ def test_hilbert_curve_visits_neighbours(dimensions, bits):
     index = sharding.hilbert_index(cells, bits)
     assert sorted(index) == list(range(len(cells)))
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(1) == 1).all()
+
+
+def test_block_max_index_finds_every_item_above_the_threshold():
+    r = np.random.default_rng(6)
+    sizes = r.integers(1, 30, 700)
+    items = np.repeat(np.arange(700), sizes)
+    terms = np.concatenate([r.choice(60 if k % 3 else 2000, n, replace=False) for k, n in enumerate(sizes)]).astype(np.uint64)
+    weights = r.random(len(items)) ** 3
+    weights /= np.bincount(items, weights)[items]
+    index = decontaminate.Index(items, terms, weights)
+    for n in (0, 1, 20, 60, 300):
+        words = np.unique(r.integers(0, 60 if n % 20 == 0 and n < 100 else 2000, n).astype(np.uint64))
+        score = np.bincount(items, weights * np.isin(terms, words), 700)
+        for threshold in (0.2, 0.7):
+            want = np.flatnonzero(score >= threshold)
+            found = sorted(index.above(words, threshold))
+            assert [i for i, _ in found] == want.tolist() and [s for _, s in found] == pytest.approx(score[want])
+
+
+def test_leaks_equal_plain_scores(spark, monkeypatch):
+    """Texts of one passage each, made up of items with some of their words changed, against BM25 by its formula."""
+    r = random.Random(7)
+    word = lambda: f"w{int(r.paretovariate(0.6)) % 400}"
+    items = {k: ([word() for _ in range(30)], [word() for _ in range(8)]) for k in range(60)}
+    docs = {}
+    for k in range(300):
+        own = [w if r.random() > k % 4 / 25 else word() for w in sum(items[k % 60], [])]
+        docs[k] = [word() for _ in range(r.randrange(18))] + own + [word() for _ in range(18)]
+    df = Counter(w for q, a in items.values() for w in {*q, *a})
+    weight = lambda w, tf: math.log1p((60 - df[w] + 0.5) / (df[w] + 0.5)) * tf * 2.2 / (tf + 1.2)
+    grams = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    want = {}
+    for (d, text), (i, (q, a)) in itertools.product(docs.items(), items.items()):
+        own = {w: weight(w, tf) for w, tf in Counter(q + a).items()}
+        score = sum(v for w, v in own.items() if w in text) / sum(own.values())
+        overlap = [len(grams(part) & grams(text)) / len(grams(part)) for part in (q, a)]
+        if score >= 0.7 and min(overlap) >= 0.8:
+            want[d, i] = pytest.approx((score, *overlap))
+    assert 100 < len(want) < 290
+    monkeypatch.setattr(decontaminate, "PASSAGES_PER_TASK", 40)
+    texts = spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(q) + ". " + " ".join(a)) for i, (q, a) in items.items()], "item_id long, text string")
+    found = {tuple(x)[:2]: tuple(x)[2:] for x in decontaminate.find_leaks(texts, tests).collect()}
+    assert found == want
