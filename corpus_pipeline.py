@@ -8,9 +8,10 @@ are written as Parquet, so a lost executor never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrecon.llm import decontaminate, exact_dedup, jaccard, jobs, language, packing
-from payrecon.llm.shared import saved, with_row_key
+from payrecon.llm.shared import saved, unused_name, with_row_key
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,16 +23,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, keeps the one with the smallest id."""
-    rows = with_row_key(docs, "doc_id", "row_key")
-    kept = exact_dedup.exact_duplicates(rows, "row_key").where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    key = unused_name(docs)
+    rows = with_row_key(docs, "doc_id", key)
+    kept = exact_dedup.exact_duplicates(rows, key).where("kept").select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that near copies connect, keeps the one with the smallest id."""
-    rows = with_row_key(docs, "doc_id", "row_key")
-    kept = jaccard.connected_texts(rows, "row_key").where("component_id = row_key").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    key = unused_name(docs)
+    rows = with_row_key(docs, "doc_id", key)
+    kept = jaccard.connected_texts(rows, key).where(F.col("component_id") == F.col(key)).select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
