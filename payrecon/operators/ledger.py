@@ -54,6 +54,12 @@ def quarantine_invalid_sales(feed: DataFrame) -> DataFrame:
     )
 
 
+def one_per_sale(ledger: DataFrame) -> DataFrame:
+    """The posted ledger with repeats of a transaction_id, which are copies, counted once."""
+    payload = [c for c in LEDGER_COLUMNS if c != "transaction_id"]
+    return ledger.groupBy("transaction_id").agg(F.max(F.struct(*payload)).alias("p")).select("transaction_id", "p.*").select(*LEDGER_COLUMNS)
+
+
 def latest_valid_deliveries(feed: DataFrame) -> DataFrame:
     """One row per transaction_id: its valid delivery with the latest received_at.
 

@@ -13,14 +13,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrecon.operators import audits, bank, corrections, dashboard, exposure, ledger as posting, reports, risk
+from payrecon.operators import audits, bank, corrections, cube, dashboard, debts, exposure, ledger as posting, reports, risk
 from payrecon.plans.cleaning import clean_payout_ledger as _clean
 from payrecon.plans.closes import replay_monthly_closes as _replay
 from payrecon.plans.exchange import csv_round_trip as _csv_round_trip, export_views
 from payrecon.plans.feed import build_ledger_table, merge_feed_into_ledger as _merge
+from payrecon.plans.history import posting_history as _history
 from payrecon.plans.reconciliation import run_reconciliation as _run
+from payrecon.plans.review_sample import draw_review_sample as _sample
 from payrecon.plans.settings_trial import risk_settings_trial as _trial
-from payrecon.sources.tables import load_tables, new_run_folder, work_folder
+from payrecon.sources.tables import load_tables, new_run_folder, save_table, work_folder
 from payrecon.sources.views import register_views, run_bank_query
 
 
@@ -222,6 +224,26 @@ def seller_correction_statement(spark: SparkSession, data_dir: str) -> DataFrame
     return corrections.seller_correction_statement(*_ledger_sellers(spark, data_dir))
 
 
+def settle_negative_payouts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What sellers owe, set off against their later payouts; also writes what is left to pay of each payout."""
+    (ledger,) = load_tables(spark, data_dir, "payout_ledger")
+    folder = target or _run_folder(spark, "settle_negative_payouts")
+    sales = spark.read.parquet(save_table(debts.with_debts_paid(ledger), os.path.join(folder, "sales")))
+    save_table(debts.left_to_pay(sales), os.path.join(folder, "left_to_pay"))
+    return debts.settled_debts(sales)
+
+
+def payout_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payout totals for every mix of month, tier, category and region."""
+    return cube.payout_cube(*_ledger_sellers(spark, data_dir))
+
+
+def draw_review_sample(spark: SparkSession, data_dir: str, n: int = 1000, start: str | float = 0.5) -> DataFrame:
+    """A sample of payouts for review, drawn in proportion to their size."""
+    (ledger,) = load_tables(spark, data_dir, "payout_ledger")
+    return _sample(spark, ledger, _run_folder(spark, "draw_review_sample"), int(n), start)
+
+
 # --- audits -----------------------------------------------------------------------
 
 
@@ -317,6 +339,12 @@ def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step:
     return _merge(spark, ledger, feed, sellers, target or _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
 
 
+def posting_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each posting with the time it held, written as a table."""
+    ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
+    return _history(spark, ledger, feed, sellers, os.path.join(target or _run_folder(spark, "posting_history"), "history"))
+
+
 def clean_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted ledger repaired for reporting, written apart from the posted one."""
     return _clean(spark, *_ledger_sellers(spark, data_dir), _run_folder(spark, "clean_payout_ledger"))
@@ -387,6 +415,7 @@ def datasets() -> dict:
         "feed_to_alerts", "csv_round_trip", "sellers_csv_round_trip", "on_hold_exposure",
         "seller_refund_outliers", "pending_payout_aging", "seller_risk_changes", "risk_settings_trial",
         "clean_payout_ledger", "replay_monthly_closes", "export_dashboard_views", "seller_correction_statement",
+        "settle_negative_payouts", "payout_cube", "draw_review_sample", "posting_history",
     ]
     module = globals()
     return {name: module[name] for name in names}
