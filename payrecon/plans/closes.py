@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from payrecon.functions import utc_date
 from payrecon.operators.reports import REFUND_LIMIT
-from payrecon.plans.feed import apply_step, read_ledger, read_progress, record_progress, staged_but_not_applied, store_posted_ledger
+from payrecon.plans.feed import apply_step, read_ledger, read_progress, record_progress, restore_before, staged_but_not_applied, store_posted_ledger
 from payrecon.plans.reconciliation import run_reconciliation
 from payrecon.schemas import LEDGER_COLUMNS, TOTAL
 from payrecon.sources.tables import REPORT_NAMES
@@ -52,22 +52,45 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
 
     The ledger under ``root`` starts as a copy of ``ledger``. Each close applies the month's
     deliveries and writes its four reports to a run folder of its own. Closes that are done
-    are skipped when the job runs again; one that stopped is finished.
+    are skipped when the job runs again; one that stopped is finished. If batches of a closed
+    month arrive later, the ledger is put back to where that month began, and its close and
+    all later ones are done again, so that no delivery is lost.
     """
-    arrived = feed.select(F.date_format(utc_date("received_at"), "yyyy-MM").alias("month")).distinct()
-    months = sorted(r["month"] for r in arrived.collect())
+    month_of = F.date_format(utc_date("received_at"), "yyyy-MM").alias("month")
+    arrived: dict[str, set] = {}
+    for r in feed.select(month_of, "batch_id").distinct().collect():  # one row per batch
+        arrived.setdefault(r["month"], set()).add(r["batch_id"])
+    months = sorted(arrived)
     progress = read_progress(spark, root)
     done = {(r["step"], r["phase"]) for r in progress}
     staged = staged_but_not_applied(spark, root, progress)
+    reopened = [r["step"] for r in progress if r["phase"] == "reopened"]
+    applied: dict[str, set] = {}
+    for r in progress:
+        if r["phase"] == "applied":
+            applied.setdefault(r["step"], set()).add(r["batch_id"])
+
+    def step_of(month: str) -> str:
+        """The month's step: named after it, and after how often it was reopened."""
+        times = sum(first <= month for first in reopened)
+        return f"{month}.{times}" if times else month
+
     if ("init", "init") not in done:
         store_posted_ledger(spark, ledger, root)
+    behind = [m for m in months if step_of(m) in applied and not arrived[m] <= applied[step_of(m)]]
+    behind += [m for m in months if step_of(m) not in applied and any(later > m and step_of(later) in applied for later in months)]
+    if behind:
+        restore_before(spark, ledger, root, [step_of(m) for m in months if m < min(behind)])
+        record_progress(spark, root, min(behind), "reopened", [])
+        reopened.append(min(behind))
     for month in months:
-        if (month, "closed") in done:
+        step = step_of(month)
+        if (step, "closed") in done:
             continue
-        changes = os.path.join(root, "changes", month)
-        if (month, "applied") not in done:
+        changes = os.path.join(root, "changes", step)
+        if (step, "applied") not in done:
             count = lambda restated, new, path=changes: _changes(restated, new).write.mode("overwrite").parquet(path)
-            apply_step(spark, root, feed.where(_received_in(month)), sellers, month, staged_steps=staged, inspect=count)
+            apply_step(spark, root, feed.where(_received_in(month)), sellers, step, sorted(arrived[month]), staged, count)
         merged = read_ledger(spark, root)
         run = run_reconciliation(spark, merged, sellers, os.path.join(root, "reconciliation", month))
         totals = merged.agg(F.count("*").alias("transactions"), F.sum("gmv").alias("total_gmv"), F.sum("net_payout").alias("total_net_payout"))
@@ -78,7 +101,7 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
         figures = _one_row(spark.read.parquet(changes), totals, run.amount_at_risk, risk)
         figures = figures.select(*[F.coalesce(c, F.lit(0)).cast(CLOSES[c].dataType).alias(c) for c in _FIGURES])
         figures.write.mode("overwrite").parquet(os.path.join(root, "closes", f"close_month={month}"))
-        record_progress(spark, root, month, "closed", [])
+        record_progress(spark, root, step, "closed", [])
     if not months:
         return spark.createDataFrame([], CLOSES)
     return spark.read.schema(CLOSES).parquet(os.path.join(root, "closes")).select(*CLOSES.names).orderBy("close_month")

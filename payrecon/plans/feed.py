@@ -46,7 +46,7 @@ PROGRESS = StructType(
 )
 
 # Rank given to rows carried over from a posted ledger: any feed delivery beats them.
-_CARRIED_OVER = _dt.datetime(1, 1, 1)
+CARRIED_OVER = _dt.datetime(1, 1, 1)
 
 
 def ledger_path(root: str) -> str:
@@ -181,7 +181,7 @@ def _staging(root: str, step: str) -> str:
 def _latest_per_sale(rows: DataFrame) -> DataFrame:
     """Per transaction_id, the row of the latest delivery; carried-over rows lose to
     any delivery. Ties are exact copies."""
-    rank = F.coalesce(F.col("posted_at"), F.lit(_CARRIED_OVER).cast(TimestampType()))
+    rank = F.coalesce(F.col("posted_at"), F.lit(CARRIED_OVER).cast(TimestampType()))
     payload = [c for c in STORED_COLUMNS if c != "transaction_id"]
     best = rows.groupBy("transaction_id").agg(F.max(F.struct(rank.alias("_rank"), *payload)).alias("w"))
     return best.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(*STORED_COLUMNS)
@@ -275,6 +275,29 @@ def apply_step(
     record_progress(spark, root, step, "applied", batch_ids)
 
 
+def restore_before(spark: SparkSession, ledger: DataFrame, root: str, steps: list[str]) -> None:
+    """Puts the stored ledger back to where it was after ``steps`` (in order), which began with ``ledger``.
+
+    Each month comes from the last of the steps that changed it; their staged results are kept.
+    """
+    last = {}
+    for step in steps:
+        affected = os.path.join(_staging(root, step), "affected")
+        if path_exists(spark, affected):
+            last |= {r["month"]: step for r in spark.read.parquet(affected).collect()}
+    rows = _latest_per_sale(carried_over(ledger)).where(~F.col("month").isin(list(last)) | F.col("month").isNull())
+    for step in sorted(set(last.values())):
+        result = spark.read.schema(STORED_LEDGER).parquet(os.path.join(_staging(root, step), "result")).select(*STORED_COLUMNS)
+        rows = rows.unionByName(result.where(F.col("month").isin([m for m, s in last.items() if s == step])))
+    write_stored(rows, root)
+
+
+def feed_of(spark: SparkSession, feed: DataFrame, batches: list) -> DataFrame:
+    """The feed's rows of some batches."""
+    ids = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+    return feed.join(F.broadcast(ids), on="batch_id", how="left_semi")
+
+
 def staged_but_not_applied(spark: SparkSession, root: str, progress: list) -> dict[str, list[str]]:
     """Steps whose result is staged but whose months were not all replaced."""
     staged = {r["step"] for r in progress if r["phase"] == "staged"}
@@ -318,10 +341,6 @@ def merge_feed_into_ledger(
     if max_steps is not None:
         chunks = chunks[:max_steps]
 
-    def step_feed(chunk: list) -> DataFrame:
-        ids = spark.createDataFrame([(b,) for b in chunk], "batch_id bigint")
-        return feed.join(F.broadcast(ids), on="batch_id", how="left_semi")
-
     if fresh:
         # The first step is folded into the initial copy: the table is written
         # once, from the posted ledger and the first chunk of the feed together.
@@ -329,7 +348,7 @@ def merge_feed_into_ledger(
         rows = carried_over(ledger)
         writes = []
         if first:
-            part = step_feed(first)
+            part = feed_of(spark, feed, first)
             writes.append(lambda: _quarantine(part, root, "init", by_batch=True))
             rows = rows.unionByName(to_stored(posted_sales(part, sellers)))
         writes.append(lambda: write_stored(_latest_per_sale(rows), root))
@@ -337,5 +356,5 @@ def merge_feed_into_ledger(
         also = [(f"{first[0]}-{first[-1]}", "applied", first)] if first else []
         record_progress(spark, root, "init", "init", [], also=also)
     for chunk in chunks:
-        apply_step(spark, root, step_feed(chunk), sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
+        apply_step(spark, root, feed_of(spark, feed, chunk), sellers, f"{chunk[0]}-{chunk[-1]}", chunk)
     return read_ledger(spark, root)

@@ -22,6 +22,7 @@ from payrecon.plans.history import posting_history as _history
 from payrecon.plans.reconciliation import run_reconciliation as _run
 from payrecon.plans.review_sample import draw_review_sample as _sample
 from payrecon.plans.settings_trial import risk_settings_trial as _trial
+from payrecon.plans.tracked import trace_monthly_changes as _trace
 from payrecon.sources.tables import load_tables, new_run_folder, save_table, work_folder
 from payrecon.sources.views import register_views, run_bank_query
 
@@ -339,6 +340,15 @@ def merge_feed_into_ledger(spark: SparkSession, data_dir: str, batches_per_step:
     return _merge(spark, ledger, feed, sellers, target or _run_folder(spark, "merge_feed_into_ledger"), batches_per_step)
 
 
+def trace_monthly_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How far each merged batch moved each month's totals, with the monthly report kept current.
+
+    With the same ``target`` folder, a later call merges only batches that are new.
+    """
+    ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
+    return _trace(spark, ledger, feed, sellers, target or _run_folder(spark, "trace_monthly_changes"))
+
+
 def posting_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of each posting with the time it held, written as a table."""
     ledger, feed, sellers = load_tables(spark, data_dir, "payout_ledger", "sales_feed", "sellers")
@@ -416,6 +426,7 @@ def datasets() -> dict:
         "seller_refund_outliers", "pending_payout_aging", "seller_risk_changes", "risk_settings_trial",
         "clean_payout_ledger", "replay_monthly_closes", "export_dashboard_views", "seller_correction_statement",
         "settle_negative_payouts", "payout_cube", "draw_review_sample", "posting_history",
+        "trace_monthly_changes",
     ]
     module = globals()
     return {name: module[name] for name in names}
