@@ -4,8 +4,9 @@ Text blocks with the same path of tags from the root play the same part in a pag
 path the text length and the punctuation per block are taken over the whole page, so that a
 short paragraph counts like its long neighbours. Both are smoothed along the page, fused
 into one ratio. Paths not far below the page's best are main text, and the path above those
-that are so without smoothing leads to the content region; where a page marks an article,
-that is the region. Every block in it is main text, short items and cells too, except in parts that pages mark as something else
+that are so without smoothing leads to the content region. A page may mark articles: if the
+best path lies in one, the region does not reach beyond it. Every block in the region is main
+text, short items and cells too, except in parts that pages mark as something else
 (navigation, footers, adverts, forms, comments, ...).
 """
 
@@ -44,6 +45,9 @@ _OTHER_WORDS = set(
     "navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+_COMMENTS = {"comment", "comments", "commentlist", "disqus", "replies", "reply"}
+# "comments-open" describes an article, not its comments.
+_ABOUT_COMMENTS = {"allow", "closed", "count", "disabled", "enabled", "has", "no", "off", "on", "open", "with", "without"}
 # Words that say nothing about an element's part: "related-posts" marks other text, "related-work" doesn't.
 _PLAIN_WORDS = set(
     "area articles bar block bottom box btn button buttons container content footer form group header icons inner items left links list main menu module "
@@ -60,25 +64,32 @@ def _label(tag: str, attributes: str, article: bool) -> tuple[str, bool]:
     """The element's part of a tag path, and whether it marks something other than main text.
 
     Ids of headings and sections are often made from their titles, so they mark nothing. In an
-    article a whole name must speak of other text, elsewhere one word of it is enough.
+    article a whole name must speak of other text, elsewhere one word of it is enough. Comments
+    are comments in every element, articles included.
     """
     found = [(kind.lower(), v.strip("\"'")) for kind, v in _NAMES.findall(attributes)]
     names = " ".join(v for _, v in found)
     titled = tag in _TITLED or any(kind == "class" and "section" in v.split() for kind, v in found)
     marks = [{w.lower() for w in _WORD.findall(name)} for kind, v in found if kind != "id" or not (titled or article and tag != "div") for name in v.split()]
     other = any(words & _OTHER_WORDS and (not article or words <= _OTHER_WORDS | _PLAIN_WORDS) for words in marks)
-    return (f"{tag}.{names}" if names else tag), tag in _OTHER_TAGS or (tag not in _LANDMARKS | {"body", "html"} and other)
+    for kind, v in found:
+        for words in ({w.lower() for w in _WORD.findall(name)} for name in v.split()):
+            whole = kind == "id" and tag in _TITLED  # "comments", but not "comments-on-the-law"
+            if words & _COMMENTS and not words & _ABOUT_COMMENTS and (not whole or tag == "section" and words <= _COMMENTS | _PLAIN_WORDS):
+                return f"{tag}.comments", tag not in ("body", "html")
+    label = f"{tag}.{names}".replace("/", " ") if names else tag
+    return label, tag in _OTHER_TAGS or (tag not in _LANDMARKS | {"body", "html"} and other)
 
 
-def text_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
-    """The text blocks of a page in order: (tag path, text, marked as other, inside an article)."""
+def text_blocks(html: str) -> list[tuple[str, str, bool, int]]:
+    """The text blocks of a page in order: (tag path, text, marked as other, how much of the path leads to an article, or 0)."""
     blocks, stack, pieces, at = [], [], [], 0  # stack: tag, label, other, article
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
         pieces.clear()
         if text:
-            blocks.append(("/".join(s[1] for s in stack), text, any(s[2] for s in stack), any(s[3] for s in stack)))
+            blocks.append(("/".join(s[1] for s in stack), text, any(s[2] for s in stack), next((k for k, s in enumerate(stack, 1) if s[3]), 0)))
 
     def leave(tags: set[str], within: set[str]) -> None:
         for k in range(len(stack) - 1, -1, -1):
@@ -117,8 +128,6 @@ def text_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
 def main_text(html: str | None) -> str:
     """The blocks of main text, joined by one space; empty for null and for pages without any."""
     blocks = text_blocks(html or "")
-    if any(article and not other for _, _, other, article in blocks):
-        return " ".join(text for _, text, other, article in blocks if article and not other)
     if all(other for _, _, other, _ in blocks):
         return ""
     sums: dict[str, np.ndarray] = {}
@@ -135,10 +144,14 @@ def main_text(html: str | None) -> str:
         if not other:
             total[path] += value
     score = {path: value / sums[path][2] for path, value in total.items()}
-    least = LEAST_RATIO * max(score.values())
-    own = {path: (length * marks) ** 0.5 / n for path, (length, marks, n) in sums.items()}
-    region = os.path.commonprefix([path.split("/")[:-1] for path, value in own.items() if value >= LEAST_RATIO * max(own.values())])
-    return " ".join(text for path, text, other, _ in blocks if not other and (score[path] >= least or path.split("/")[: len(region)] == region))
+    best = max(score, key=score.get)
+    depth = next(depth for path, _, other, depth in blocks if path == best and not other)
+    article = best.split("/")[:depth]
+    inside = {path for path in score if path.split("/")[:depth] == article}
+    least = LEAST_RATIO * score[best]
+    own = {path: (length * marks) ** 0.5 / n for path, (length, marks, n) in sums.items() if path in inside}
+    region = article or os.path.commonprefix([path.split("/")[:-1] for path, value in own.items() if value >= LEAST_RATIO * max(own.values())])
+    return " ".join(text for path, text, other, _ in blocks if not other and path in inside and (score[path] >= least or path.split("/")[: len(region)] == region))
 
 
 def extract(html: Column | str) -> Column:

@@ -214,8 +214,8 @@ def connected_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A group's first text is in each of its blocks, and connects them.
     first = F.when(F.col("id") == F.col("group"), F.expr("sequence(0L, blocks - 1L)")).otherwise(F.array("block"))
     blocks = saved(members.withColumn("block", F.explode(first)), "blocks")
-    # Texts are shuffled to their groups at every size, so that a small run foretells a large one.
-    own = blocks.select("group", "block", "id").hint("shuffle_hash")
+    # Texts are shuffled to their groups at every size, so that a small run foretells a large one. A merge join can spill.
+    own = blocks.select("group", "block", "id").hint("merge")
     links = saved(_search_blocks(docs.join(own, "id").withColumn("component", F.lit(None).cast(kind))), "text-links")
     roots = smallest_reachable(links)
 

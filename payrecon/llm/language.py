@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BITS = 12
 SAMPLE_PER_LANGUAGE = 500
-MOST_LANGUAGES = 100
+SAMPLE_TEXTS = 10_000  # shared by all languages if they are many; a profile takes 16 KB
 UNKNOWN = "und"
 
 
@@ -68,12 +68,16 @@ class Model:
     def _families(x: np.ndarray, lang: np.ndarray) -> list[list[str]]:
         """Joins the most similar groups of languages until about the root of their number is left."""
         groups = [[name] for name in sorted(set(lang))]
-        mean = {name: x[lang == name].mean(0) for (name,) in groups}
-        mean = {name: m / max(1e-9, float(np.linalg.norm(m))) for name, m in mean.items()}
+        mean = np.array([x[lang == name].mean(0) for (name,) in groups]).reshape(len(groups), x.shape[1])
+        mean /= np.maximum(1e-9, np.linalg.norm(mean, axis=1, keepdims=True))
+        near = (mean @ mean.T).astype(float)  # sums over all pairs of two groups
         most = max(1, round(len(groups) ** 0.5))
         while len(groups) > most:
-            near = lambda p: np.mean([mean[a] @ mean[b] for a in groups[p[0]] for b in groups[p[1]]])
-            a, b = max(combinations(range(len(groups)), 2), key=near)
+            size = np.array([len(g) for g in groups])
+            a, b = divmod(int(np.argmax(np.triu(near / np.outer(size, size) + 2, 1))), len(groups))
+            near[a] += near[b]
+            near[:, a] += near[:, b]
+            near = np.delete(np.delete(near, b, 0), b, 1)
             groups[a] = sorted(groups[a] + groups.pop(b))
         return groups
 
@@ -98,25 +102,26 @@ class Model:
         return names, scores
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, most_languages: int = MOST_LANGUAGES) -> Model:
-    """Learns from about ``per_language`` labelled texts of each of the ``most_languages`` commonest languages.
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, sample_texts: int = SAMPLE_TEXTS) -> Model:
+    """Learns every labelled language from about ``per_language`` of its texts, or fewer if all of them exceed ``sample_texts``.
 
     Rows with a null language or a text without letters teach nothing, and copies of a text
     count once. The sample is chosen by a hash of the text, so it is the same for the same rows.
     """
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     distinct = docs.select("lang", F.xxhash64("text").alias("key")).distinct()
-    counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = distinct.groupBy("lang").count().collect()
     if not counts:
         return Model(np.zeros((0, 1 << BITS), np.float32), [])
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, per_language / r["count"]))])[F.col("lang")]
+    most = min(per_language, max(1, sample_texts // len(counts)))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], min(1.0, most / r["count"])) for r in counts], "lang string, share double")  # one row per language
 
     @F.arrow_udf("binary")
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.array([profile(t.as_py()).tobytes() if has_letter(t.as_py()) else None for t in texts], pa.binary())
 
     # Each language's share of its distinct texts bounds its sample, whatever the others hold.
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    chosen = docs.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text").distinct()
     rows = sorted((r["lang"], r["x"]) for r in chosen.select("lang", profiles("text").alias("x")).collect() if r["x"] is not None)
     x = np.frombuffer(b"".join(x for _, x in rows), np.float32).reshape(len(rows), 1 << BITS)
     return Model(x, [lang for lang, _ in rows])

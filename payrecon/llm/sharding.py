@@ -48,12 +48,13 @@ def hilbert_index(steps: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column; of strings the first seven bytes count. Null comes first."""
-    if isinstance(df.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
+def _with_number(rows: DataFrame, name: str) -> DataFrame:
+    """Replaces a column by numbers in the same order. Strings are ranked by their whole values. Null comes first."""
+    if not isinstance(rows.schema[name].dataType, StringType):
+        return rows.withColumn(name, F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))))
+    values = rows.select(name).where(F.col(name).isNotNull()).distinct().repartitionByRange(name).sortWithinPartitions(name)
+    values = saved(values.withColumn("number", F.monotonically_increasing_id().cast("double")), "text-ranks")
+    return rows.join(values, name, "left").withColumn(name, F.coalesce("number", F.lit(-1.0))).drop("number")
 
 
 def curve_position(rows: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
@@ -81,9 +82,10 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str], id_col: s
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.withColumn("size", (F.octet_length(text) + 1).cast("long"))
     names = [f"d{i}" for i in range(len(dimensions))]
-    rows = saved(
-        rows.select(F.col(id_col).alias("id"), "size", F.crc32(text).alias("crc"), *[_as_number(rows, d).alias(n) for d, n in zip(dimensions, names, strict=True)]), "shard-rows"
-    )
+    rows = rows.select(F.col(id_col).alias("id"), "size", F.crc32(text).alias("crc"), *[F.col(d).alias(n) for d, n in zip(dimensions, names, strict=True)])
+    for name in names:
+        rows = _with_number(rows, name)
+    rows = saved(rows, "shard-rows")
     placed = rows.select("id", "size", "crc", curve_position(rows, names).alias("curve"))
     order = ["curve", "id", "size", "crc"]
     # A row's number carries its task in the upper bits; tasks hold consecutive ranges.

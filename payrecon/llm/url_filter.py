@@ -2,7 +2,7 @@
 
 The paths of a host form a tree. Segments that vary (numbers, hashes, long names, and
 positions with many rare values) become ``*``, which leaves a few templates per host.
-Sibling templates whose labelled pages are alike are judged together. A template is
+Sibling branches whose labelled pages are alike are merged, below every parent. A template is
 rejected if the smoothed share of bad pages among its labelled ones is high: with few
 labels the share stays near that of the whole crawl, so unknown hosts are let through.
 
@@ -14,13 +14,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.llm.shared import saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 4
 PRIOR_WEIGHT = 10.0
 REJECT = 0.5
 MANY_VALUES = 50
@@ -53,23 +52,48 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The path's first segments; those with a digit or over 24 characters are variable."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The path's segments; those with a digit or over 24 characters are variable."""
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.transform(parts, lambda s: F.when(s.rlike(r"\d") | (F.length(s) > 24), F.lit("*")).otherwise(s))
 
 
 def _generalised(tree: DataFrame) -> DataFrame:
     """Adds ``template``: segments with many rare siblings below the same parent become ``*`` too."""
     tree = tree.withColumn("template", F.array().cast("array<string>"))
-    for depth in range(1, DEPTH + 1):
-        segment = F.get("segments", F.lit(depth - 1))
-        children = tree.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.sum("urls").alias("urls"))
+    done, depth, deepest = tree.where(F.size("segments") == 0), 0, tree.agg(F.max(F.size("segments"))).first()[0] or 0
+    while depth < deepest:
+        segment = F.get("segments", F.lit(depth))
+        tree = tree.where(segment.isNotNull())
+        children = tree.groupBy("host", "template", segment.alias("segment")).agg(F.sum("urls").alias("urls"))
         wide = children.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("urls").alias("below"))
         wide = wide.where((F.col("values") > MANY_VALUES) & (F.col("below") < RARE * F.col("values"))).select("host", "template", F.lit(True).alias("wide"))
         name = F.when(F.col("wide"), F.lit("*")).otherwise(segment)
-        grown = F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))
-        tree = tree.join(wide, ["host", "template"], "left").withColumn("template", grown).drop("wide")
-    return tree
+        tree, depth = tree.join(wide, ["host", "template"], "left").withColumn("template", F.concat("template", F.array(name))).drop("wide"), depth + 1
+        if depth % 4 == 0:
+            tree = saved(tree, "deep-urls")
+        done = done.unionByName(tree.where(F.size("segments") == depth))
+    return done
+
+
+def _merged(nodes: DataFrame, smoothed) -> DataFrame:
+    """Adds ``branch``: the template, with ``~`` for each segment whose branch is like its siblings'.
+
+    Segments are compared from the last to the first, each among the branches that differ in it alone.
+    """
+    nodes = nodes.withColumn("branch", F.col("template"))
+    total = lambda name, *keys: F.sum(name).over(Window.partitionBy("host", *keys))
+    for at in range(nodes.agg(F.max(F.size("template"))).first()[0] or 0, 0, -1):
+        family = F.transform("branch", lambda s, k: F.when(k == at - 1, "~").otherwise(s))
+        nodes = nodes.withColumn("family", family)
+        n, b, own_n, own_b = (total(name, key) for key in ("family", "branch") for name in ("labelled", "bad"))
+        nodes = nodes.withColumns({"n": n, "b": b, "own_n": own_n, "own_b": own_b}).withColumn("share", smoothed(F.col("b"), F.col("n")))
+        # A branch stays apart if its own share differs from its siblings' by more than chance.
+        noise = F.sqrt(F.col("share") * (1 - F.col("share")) / F.greatest("own_n", F.lit(1)))
+        apart = (F.col("own_n") > 0) & (F.abs(F.col("own_b") / F.greatest("own_n", F.lit(1)) - F.col("share")) > ALIKE * noise)
+        nodes = nodes.withColumn("branch", F.when(apart, F.col("branch")).otherwise(F.col("family"))).select("host", "template", "labelled", "bad", "branch")
+        if at % 4 == 1 and at > 1:
+            nodes = saved(nodes, "merged-branches")
+    return nodes
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
@@ -81,22 +105,15 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     tree = saved(_generalised(tree), "url-tree")
     total = tree.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
     prior = (total["bad"] or 0) / max(1, total["labelled"] or 0)
-    sums = [F.sum(c).alias(c) for c in ("urls", "labelled", "bad")]
+    sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
     smoothed = lambda bad, n: (bad + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
 
-    nodes = tree.groupBy("host", "template").agg(*sums).withColumn("siblings", F.expr("if(size(template) > 1, slice(template, 2, size(template) - 1), template)"))
-    nodes = nodes.withColumn("deep", F.size("template"))
-    family = nodes.groupBy("host", "siblings", "deep").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-    nodes = nodes.join(family, ["host", "siblings", "deep"]).withColumn("share", smoothed(F.col("b"), F.col("n")))
-    # A branch stays apart if its own share differs from its siblings' by more than chance.
-    noise = F.sqrt(F.col("share") * (1 - F.col("share")) / F.greatest("labelled", F.lit(1)))
-    apart = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.col("labelled") - F.col("share")) > ALIKE * noise)
-    nodes = nodes.withColumn("branch", F.when(apart, F.col("template")).otherwise(F.array()))
-    merged = nodes.groupBy("host", "siblings", "deep", "branch").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-    purity = merged.withColumn("purity", smoothed(F.col("b"), F.col("n")))
+    nodes = _merged(tree.groupBy("host", "template").agg(*sums), smoothed)
+    branches = nodes.groupBy("host", "branch").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
+    purity = branches.withColumn("purity", smoothed(F.col("b"), F.col("n")))
     # Where most labels are bad, a template without labels isn't: it must be worse than the crawl.
     purity = purity.withColumn("rejected", (F.col("purity") >= REJECT) & (F.col("b") > prior * F.col("n"))).drop("n", "b")
-    judged = nodes.join(purity, ["host", "siblings", "deep", "branch"]).select("host", "template", "purity", "rejected")
+    judged = nodes.join(purity, ["host", "branch"]).select("host", "template", "purity", "rejected")
     return tree.select("host", "segments", "template").join(judged, ["host", "template"])
 
 

@@ -27,6 +27,7 @@ from payrecon.llm.shared import saved
 
 END = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 100
+READ_BYTES = 4 << 20
 _CHUNK = 1 << 20
 _INDEX = "archive string, offset long, length long, record_id string, record_type string"
 
@@ -189,7 +190,9 @@ def read_records(index: DataFrame, keep_payload: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     order = ["archive", "offset"]
-    rows = index.select("archive", "offset", "length").repartitionByRange(*order).sortWithinPartitions(*order)
+    # The index is small but what it points to isn't: tasks are numbered by the bytes that they read.
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES))
+    rows = index.select("archive", "offset", "length").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     found = rows.mapInArrow(read, "record_id string, record_type string, refers_to string, uri string, payload_bytes long, payload_digest string, payload binary")
     return found if keep_payload else found.drop("payload")
 

@@ -157,6 +157,18 @@ def test_copies_of_a_text_crowd_out_no_language(spark):
     assert sorted(sum(model.families, [])) == ["de", "en", "es", "fr"]
 
 
+def test_every_labelled_language_is_learnt(spark):
+    r = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    sounds = {f"l{k:03}": ["".join(r.choices(letters, k=3)) for _ in range(4)] for k in range(101)}
+    made = [(lang, " ".join("".join(r.choices(own, k=2)) for _ in range(40)), k) for lang, own in sounds.items() for k in range(8)]
+    df = spark.createDataFrame(made, "lang string, text string, k int")
+    model = language.train(df.where("k < 6"), sample_texts=1000)
+    assert sorted(sum(model.families, [])) == sorted(sounds)
+    found = df.where("k >= 6").select("lang", language.language("text", model).alias("f")).collect()
+    assert np.mean([x["lang"] == x["f"]["lang_pred"] for x in found]) > 0.95
+
+
 def test_leaks(spark, docs, nothing):
     r = random.Random(4)
     word = lambda: "".join(r.choices("abcdefgh", k=4))
@@ -193,6 +205,14 @@ def test_shards(docs, texts, nothing):
     assert rows(sharding.assign_shards(nothing, 7, ["row_key", "size"])) == []
 
 
+def test_shards_tell_sources_with_one_beginning_apart(spark):
+    df = spark.range(640).selectExpr("id as doc_id", "concat('https://example.com/crawl/', id % 16) as source", "'x' as text").repartition(5)
+    found = sharding.assign_shards(df, 16, ["source"]).join(df.select("doc_id", "source"), "doc_id").select("source", "shard", "slot", "curve").collect()
+    assert len({(x["source"], x["shard"]) for x in found}) == len({x["source"] for x in found}) == 16
+    in_order = sorted(found, key=lambda x: (x["shard"], x["slot"]))
+    assert [x["curve"] for x in in_order] == sorted(x["curve"] for x in found)
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3)])
 def test_hilbert_curve_visits_neighbours(dimensions, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=dimensions)))

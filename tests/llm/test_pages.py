@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrecon.llm import html_text, url_filter, warc
@@ -42,6 +43,30 @@ def test_titles_and_captions_stay():
     assert html_text.main_text(f"<div class='text'>{text}{other}</div>") == "Related Policy. Caption"
 
 
+STORY = "<p>" + "The story goes on, and on, with many words. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize("story", ["article", "main", "div", 'div class="story"', 'article class="post comments-open"'])
+def test_comments_are_left_out_of_every_element(story):
+    """The comments are made up, and longer than many real ones."""
+    said = "<p>I read all of this, and I disagree; so does my neighbour, by the way!</p>"
+    want = " ".join((STORY * 3).replace("<p>", "").replace("</p>", " ").split())
+    end = story.split()[0]
+    for tag in ('article class="comment-body"', 'div class="comment-thread"', 'section id="comments"', 'ol class="commentlist"'):
+        comments = f"<{tag}>{said * 4}</{tag.split()[0]}>"
+        assert html_text.main_text(f"<body><{story}>{STORY * 3}</{end}>{comments}</body>") == want
+        assert html_text.main_text(f"<body><{story}>{STORY * 3}{comments}</{end}></body>") == want
+    assert html_text.main_text(f'<article>{STORY}<h2 id="comment-on-the-law">Law</h2></article>').endswith("Law")
+
+
+def test_every_page_keeps_its_row(spark):
+    pages = [(1, "a", PAGE), (1, "a", PAGE), (2, None, None), (None, "b", ""), (3, "c", "<p>é 中</p>")]
+    df = spark.createDataFrame([(*p, "other", 5) for p in pages], "page_id long, url string, html string, text string, n_chars int")
+    found = sorted(map(tuple, html_text.extract_pages(df).collect()), key=repr)
+    assert found == sorted([(1, "a", TEXT, len(TEXT))] * 2 + [(2, None, "", 0), (None, "b", "", 0), (3, "c", "é 中", 3)], key=repr)
+    assert html_text.extract_pages(df.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 30
     pages = [(3, "http://a/ b\n", long), (1, None, long), (2, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (6, "http://f", long + "!"), (None, "http://g", long)]
@@ -80,3 +105,14 @@ def test_url_verdicts(spark):
     assert len(found) == len(bad) + len(cases)
     assert {k: found[k] for k in cases} == {k: v[1:] for k, v in cases.items()}
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_deep_paths_are_told_apart_and_alike_branches_judged_together(spark):
+    """The labels are made up: spam is bad at any depth; no branch of the blog has enough labels of its own."""
+    bad = [(k, f"http://a.org/a/b/c/d/e/f/{'spam' if k % 2 else 'good'}/{k}", k % 2) for k in range(200)]
+    bad += [(1000 + 10 * b + k, f"http://b.org/blog/{'abcdefghijklmnop'[b]}/{k}", 1) for b in range(16) for k in range(2)]
+    bad += [(2000 + k, f"http://b.org/news/x/{k}", 0) for k in range(60)]
+    cases = {9001: "http://a.org/a/b/c/d/e/f/spam/999", 9002: "http://a.org/a/b/c/d/e/f/good/999", 9003: "http://b.org/blog/a/999", 9004: "http://b.org/news/x/999"}
+    pages = spark.createDataFrame([*bad, *((k, url, None) for k, url in cases.items())], "page_id long, url string, bad int")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, [], F.col("bad")).collect()}
+    assert [found[k] for k in cases] == ["block", "allow", "block", "allow"]
