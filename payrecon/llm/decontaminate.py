@@ -41,7 +41,7 @@ PROBES = (0, 18, 36)
 BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
 BLOCK = 64  # postings
 PART_WORDS = 1 << 20
-PASSAGES_PER_TASK = 20_000
+PASSAGES_PER_TASK = 1000
 _FIT = ("score", "question_overlap", "answer_overlap")
 
 _LAST_SENTENCE = re.compile(r"[.!?\n]\s+(?=\S[^.!?\n]*[.!?\s]*$)")
@@ -266,7 +266,8 @@ def _leaks(rows: DataFrame, items: DataFrame, item_id: str = "item_id", item_tex
     found = found.join(copies, "part").withColumn("copy", F.pmod(F.xxhash64("row_key"), "copies")).drop("copies")
     entries = index.select("part", F.struct("item", "words", "cut", "terms", "weights").alias("entry"))
     entries = entries.join(copies, "part").select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "entry")
-    both = found.unionByName(entries, allowMissingColumns=True).repartition("part", "copy").sortWithinPartitions("part", "copy", F.col("entry").isNull(), "entry.item")
+    tasks = copies.agg(F.sum("copies")).first()[0] or 1
+    both = found.unionByName(entries, allowMissingColumns=True).repartition(int(tasks), "part", "copy").sortWithinPartitions("part", "copy", F.col("entry").isNull(), "entry.item")
     hits = both.mapInArrow(_search(threshold), StructType([found.schema["row_key"]]).add("item", "long").add("begin", "long").add(_FIT[0], "double").add(_FIT[1], "double").add(_FIT[2], "double"))
     best = hits.groupBy("row_key", "item").agg(F.max(F.struct("score", "begin", *_FIT[1:])).alias("best"))
     return best.join(index.select("item", "item_id"), "item").select("row_key", "item_id", *[f"best.{c}" for c in _FIT])
