@@ -46,3 +46,11 @@ def streaming_ledger_build(spark: SparkSession, data_dir: str, target: str | Non
     (sellers,) = load_tables(spark, data_dir, "sellers")
     S.start_ledger_build(S.read_stream(spark, table_path(data_dir, "sales_feed"), "sales_feed"), sellers, root)
     return S.ledger_build_result(spark, root)
+
+
+def streaming_seller_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Log of sellers' risk and refund alerts, by the day on which they opened or closed."""
+    root = target or _root(spark, "streaming_seller_alerts")
+    ledger, sellers = load_tables(spark, data_dir, "payout_ledger", "sellers")
+    S.start_seller_alerts(S.read_stream(spark, table_path(data_dir, "sales_feed"), "sales_feed"), ledger, sellers, root)
+    return S.seller_alerts_result(spark, root, sellers)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrecon.functions import count_status, discrepancy_value, percent
+from payrecon.operators.alert_log import VERSION, VERSION_COLUMNS, alert_log, entries_of, first_entries, ledger_versions
 from payrecon.operators.bank import review_queue_rows
 from payrecon.operators.dashboard import overview_from_seller_partials, overview_partials
 from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_but_not_applied
 from payrecon.operators.joins import broadcast_if_small
+from payrecon.operators.ledger import is_valid_delivery, post_deliveries
 from payrecon.schemas import LEDGER, SALES_FEED, SELLERS, TOTAL
-from payrecon.sources.tables import path_exists
+from payrecon.sources.tables import path_exists, save_table
 
 
 def stream_source_path(path: str) -> str:
@@ -281,3 +283,48 @@ def start_ledger_build(
 
 def ledger_build_result(spark: SparkSession, root: str) -> DataFrame:
     return read_ledger(spark, root)
+
+
+# --- seller alerts ---------------------------------------------------------------
+
+
+def _enter_changes(ledger: DataFrame, sellers: DataFrame, root: str):
+    """foreachBatch sink for the alert log: stores the micro-batch's versions of sales, then
+    what they change in the sellers' figures. Earlier versions of these sales come from the
+    ledger and from the micro-batches before; both are read for a few columns, without a
+    shuffle while the sales are few. A replayed micro-batch overwrites its own folders."""
+    versions, changes = os.path.join(root, "versions"), os.path.join(root, "changes")
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        posted = post_deliveries(batch.where(is_valid_delivery()), sellers).select(*VERSION_COLUMNS).distinct()
+        new = spark.read.schema(VERSION).parquet(save_table(posted, os.path.join(versions, f"epoch={epoch_id}")))
+        ids = broadcast_if_small(new.select("transaction_id").distinct())
+        earlier = spark.read.schema(f"{VERSION}, epoch long").parquet(versions).where(F.col("epoch") < epoch_id).drop("epoch")
+        known = ledger_versions(ledger.join(ids, "transaction_id", "left_semi")).unionByName(earlier.join(ids, "transaction_id", "left_semi"))
+        save_table(entries_of(new, known), os.path.join(changes, f"epoch={epoch_id}"))
+
+    return sink
+
+
+def start_seller_alerts(
+    feed_stream: DataFrame, ledger: DataFrame, sellers: DataFrame, root: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Keep what each day changed in the sellers' figures current as deliveries stream in.
+
+    ``ledger`` is the ledger posted before the first delivery; a restart needs the same one.
+    """
+    spark = feed_stream.sparkSession
+    _only_own_output(spark, root, "seller_alerts", "versions")
+    if not path_exists(spark, _checkpoint(root, "seller_alerts")):
+        save_table(first_entries(ledger), os.path.join(root, "changes", "epoch=-1"))
+    writer = (
+        feed_stream.writeStream.foreachBatch(_enter_changes(ledger, sellers, root))
+        .option("checkpointLocation", _checkpoint(root, "seller_alerts"))
+    )
+    return _run(writer, available_now, interval)
+
+
+def seller_alerts_result(spark: SparkSession, root: str, sellers: DataFrame) -> DataFrame:
+    """When each seller's alerts opened and closed, from the deliveries read so far."""
+    return alert_log(spark.read.parquet(os.path.join(root, "changes")), sellers)

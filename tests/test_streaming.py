@@ -9,9 +9,10 @@ import os
 import shutil
 
 import pytest
-from fixtures import ARRIVAL, feed_df, feed_rows, sellers_df
+from fixtures import ARRIVAL, feed_df, feed_rows, ledger_df, sellers_df
 from oracle import sort_key
 from pyspark.sql import functions as F
+from test_closing import _posting
 
 from payrecon.operators import bank, dashboard, ledger as posting, reports
 from payrecon.sources.tables import load_tables
@@ -153,3 +154,30 @@ def test_ledger_build_with_new_progress_loses_nothing(spark, small, scratch):
         S.start_ledger_build(S.read_stream(spark, os.path.join(scratch, f"inbox{k}"), "sales_feed"), sellers, root)
         os.rename(os.path.join(root, "_checkpoints"), os.path.join(root, f"_lost{k}"))
     assert _sorted(S.ledger_build_result(spark, root)) == _sorted(posting.build_payout_ledger(feed, sellers))
+
+
+def test_seller_alerts_do_not_depend_on_the_order_of_reading(spark, scratch):
+    """Made-up sales: SLR00003 opens on the posted ledger, closes, opens again; SLR00001 loses its only sale."""
+    day = dt.date(2024, 10, 2)
+    sale = lambda tid, seller, refund, when, flagged=False: feed_rows([(tid, seller, day, 100, 0, refund, 0, flagged, False)], dt.datetime(2024, 10, when, 23, 59), when)
+    ledger = ledger_df(spark, [_posting("A", "SLR00003", refund=9), _posting("A", "SLR00003", refund=9), _posting("B", "SLR00001", refund=20)])
+    deliveries = [
+        sale("A", "SLR00003", 8, 3), sale("B", "SLR00002", 1, 4), sale("A", "SLR00003", 30, 5), sale("X", None, 50, 5),
+        sum((sale(f"D{k}", "SLR00004", 0, 6, True) for k in range(6)), []), sale("D0", "SLR00004", 0, 7) + sale("D1", "SLR00004", 0, 7),
+    ]
+    want = [
+        ("High Refund Rate", "SLR00001", None, "opened", 20.0), ("High Refund Rate", "SLR00001", dt.date(2024, 10, 4), "closed", None),
+        ("High Refund Rate", "SLR00003", None, "opened", 9.0), ("High Refund Rate", "SLR00003", dt.date(2024, 10, 3), "closed", 8.0),
+        ("High Refund Rate", "SLR00003", dt.date(2024, 10, 5), "opened", 30.0),
+        ("Seller Risk", "SLR00004", dt.date(2024, 10, 6), "opened", 18.0), ("Seller Risk", "SLR00004", dt.date(2024, 10, 7), "closed", 12.0),
+    ]
+    sellers, files = sellers_df(spark), []
+    for k, rows in enumerate(deliveries):
+        feed_df(spark, rows).coalesce(1).write.parquet(os.path.join(scratch, f"file{k}"))
+        files += glob.glob(os.path.join(scratch, f"file{k}", "*.parquet"))
+    for name, order in (("forward", files), ("backward", files[::-1])):
+        inbox, root = os.path.join(scratch, f"inbox-{name}"), os.path.join(scratch, name)
+        for part in (order[:2], order):  # the second start goes on after the first two files
+            _deliver(part, inbox)
+            S.start_seller_alerts(S.read_stream(spark, inbox, "sales_feed", max_files_per_trigger=1), ledger, sellers, root)
+        assert _sorted(S.seller_alerts_result(spark, root, sellers)) == sorted(want, key=sort_key)
