@@ -10,7 +10,7 @@ from payrecon.__main__ import main
 def test_list_names_every_dataset(capsys):
     main(["list"])
     names = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
-    assert {"run_reconciliation", "seller_reconciliation", "streaming_ledger_build"} <= names
+    assert {"run_reconciliation", "seller_reconciliation", "streaming_ledger_build", "streaming_seller_alerts"} <= names
 
 
 def test_run_writes_the_dataset(spark, data_root, scratch):

@@ -14,6 +14,7 @@ from test_plans import session_settings
 
 from payrecon.plans import jobs
 from payrecon.schemas import LEDGER, SALES_FEED, SELLERS
+from payrecon.streaming.jobs import streaming_seller_alerts
 
 ROWS = 30_000
 
@@ -92,3 +93,10 @@ def test_hot_keys_without_broadcast(spark, hot_folder, name):
     with session_settings(spark, NO_BROADCAST):
         df = getattr(jobs, name)(spark, hot_folder)
         assert_same_rows(rows_of(df), run_oracle(name, hot_folder))
+
+
+def test_alerts_of_a_hot_seller_without_broadcast(spark, hot_folder):
+    with session_settings(spark, NO_BROADCAST):
+        found = rows_of(streaming_seller_alerts(spark, hot_folder))
+        assert found
+        assert_same_rows(found, run_oracle("streaming_seller_alerts", hot_folder))
