@@ -37,18 +37,6 @@ def attach_sellers(df: DataFrame, sellers: DataFrame, columns: list[str], how: s
     return keyed.join(lookup, on="_join_key", how="left").drop("_join_key")
 
 
-def known_seller_ids(sellers: DataFrame) -> DataFrame:
-    """One-column frame of registered seller ids."""
-    return sellers.select("seller_id")
-
-
-def mark_known_sellers(df: DataFrame, sellers: DataFrame, flag: str = "seller_known") -> DataFrame:
-    """Add a boolean column telling whether ``seller_id`` names a registered seller."""
-    ids = sellers.select(F.col("seller_id").alias("_known_id"), F.lit(True).alias(flag))
-    joined = df.join(ids, df["seller_id"] == ids["_known_id"], "left").drop("_known_id")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast a key set only if it has at most ``max_rows`` rows (default: the
     session setting ``spark.payrecon.broadcastMaxRows``, else
