@@ -75,6 +75,30 @@ def monthly_payout_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The monthly payout summary from one partial row per (month, seller_id)."""
+    return (
+        partials.groupBy("month")
+        .agg(
+            F.count("seller_id").alias("active_sellers"),
+            F.sum("rows").cast("bigint").alias("total_transactions"),
+            F.sum("gmv").cast(TOTAL).alias("total_gmv"),
+            F.sum("commission").cast(TOTAL).alias("total_commission"),
+            F.sum("refunds").cast(TOTAL).alias("total_refunds"),
+            F.sum("net").cast(TOTAL).alias("total_net_payout"),
+            F.sum("discrepancies").cast("bigint").alias("discrepancy_count"),
+            F.sum("discrepancy_value").cast(TOTAL).alias("discrepancy_value"),
+        )
+        .select(
+            "month", "active_sellers", "total_transactions", "total_gmv", "total_commission",
+            "total_refunds", "total_net_payout",
+            percent("total_net_payout", "total_gmv").alias("payout_ratio_pct"),
+            "discrepancy_count", "discrepancy_value",
+        )
+        .orderBy("month")
+    )
+
+
 def discrepancy_type(amount: Column | str = "discrepancy_amount") -> Column:
     """Overpayment when the seller was paid too much (amount above 0), else Underpayment."""
     a = F.col(amount) if isinstance(amount, str) else amount
@@ -152,7 +176,11 @@ def with_risk_tier(recon: DataFrame, bands=RISK_BANDS) -> DataFrame:
 def seller_figures(ledger: DataFrame, sellers: DataFrame, *periods: str) -> DataFrame:
     """Per registered seller with postings (and per period): totals, commission and
     refund rates and status counts."""
-    totals = seller_totals(ledger, *periods)
+    return figures_from_totals(seller_totals(ledger, *periods), sellers, *periods)
+
+
+def figures_from_totals(totals: DataFrame, sellers: DataFrame, *periods: str) -> DataFrame:
+    """``seller_figures`` from rows like those of ``seller_totals``."""
     return attach_sellers(totals, sellers, ["seller_name", "tier", "category", "region"]).select(
         *periods, "seller_id", "seller_name", "tier", "category", "region",
         F.col("txns").alias("total_txns"),
@@ -175,7 +203,14 @@ def seller_reconciliation(
 ) -> DataFrame:
     """Per registered seller with postings: totals, commission and refund rates,
     status counts, risk score and risk tier; largest GMV first if ``ordered``."""
-    recon = with_risk(seller_figures(ledger, sellers), settings).select(*RECONCILIATION_COLUMNS)
+    return reconciliation_from_totals(seller_totals(ledger), sellers, settings, ordered)
+
+
+def reconciliation_from_totals(
+    totals: DataFrame, sellers: DataFrame, settings: RiskSettings = RiskSettings(), ordered: bool = True
+) -> DataFrame:
+    """``seller_reconciliation`` from rows like those of ``seller_totals``."""
+    recon = with_risk(figures_from_totals(totals, sellers), settings).select(*RECONCILIATION_COLUMNS)
     return recon.orderBy(F.desc("total_gmv"), "seller_id") if ordered else recon
 
 
@@ -207,9 +242,8 @@ def period_seller_reconciliation(ledger: DataFrame, sellers: DataFrame, start="2
     return seller_reconciliation(in_period, sellers)
 
 
-def _category_rollup(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
-    totals = attach_sellers(seller_totals(ledger), sellers, ["category"])
-    return totals.groupBy("category").agg(
+def _category_rollup(totals: DataFrame, sellers: DataFrame) -> DataFrame:
+    return attach_sellers(totals, sellers, ["category"]).groupBy("category").agg(
         F.count(F.lit(1)).alias("sellers"),
         F.sum("txns").cast("bigint").alias("transactions"),
         F.sum("gmv_sum").cast(TOTAL).alias("total_gmv"),
@@ -223,8 +257,13 @@ def _category_rollup(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
 def category_performance(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller category (as stored; null is its own group): sellers with postings,
     transactions, GMV, payout, average commission, refund rate, discrepancies."""
+    return categories_from_totals(seller_totals(ledger), sellers)
+
+
+def categories_from_totals(totals: DataFrame, sellers: DataFrame) -> DataFrame:
+    """``category_performance`` from rows like those of ``seller_totals``."""
     return (
-        _category_rollup(ledger, sellers)
+        _category_rollup(totals, sellers)
         .select(
             "category", "sellers", "transactions", "total_gmv", "total_payout",
             percent("rate_sum", "transactions", num_scale=4, den_scale=0).alias("avg_commission_pct"),
@@ -239,7 +278,7 @@ def category_refund_rates(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
     """Refund rate, discrepancy count and average commission per category, ranked by
     discrepancies."""
     return (
-        _category_rollup(ledger, sellers)
+        _category_rollup(seller_totals(ledger), sellers)
         .select(
             "category",
             F.col("sellers").alias("seller_count"),

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from payrecon.functions import utc_date
-from payrecon.operators.reports import REFUND_LIMIT
+from payrecon.operators.balances import add_balances, balances, changed_postings, open_discrepancies, totals_by
+from payrecon.operators.reports import REFUND_LIMIT, categories_from_totals, detect_discrepancies, monthly_summary_from_partials, reconciliation_from_totals
 from payrecon.plans.feed import apply_step, read_ledger, read_progress, record_progress, restore_before, staged_but_not_applied, store_posted_ledger
-from payrecon.plans.reconciliation import run_reconciliation
-from payrecon.schemas import LEDGER_COLUMNS, TOTAL
-from payrecon.sources.tables import REPORT_NAMES
+from payrecon.plans.reconciliation import store_run
+from payrecon.schemas import TOTAL
+from payrecon.sources.tables import REPORT_NAMES, save_table
 
 _MONEY = ("total_gmv", "total_net_payout", "amount_at_risk")
 _FIGURES = (
@@ -31,13 +32,17 @@ def _one_row(*parts: DataFrame) -> DataFrame:
     return rows.agg(*[F.max(c).alias(c) for c in rows.columns])
 
 
-def _changes(restated: DataFrame, new: DataFrame) -> DataFrame:
-    """How many of the ``new`` postings are of new sales, and how many change a posted one."""
-    old = restated.select("transaction_id", F.struct(*LEDGER_COLUMNS).alias("old"))
-    both = old.join(new.select("transaction_id", F.struct(*LEDGER_COLUMNS).alias("new")), "transaction_id")
-    known = both.agg(F.count("*").alias("known"), F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed_transactions"))
-    counts = _one_row(new.agg(F.count("*").alias("posted")), known)
-    return counts.select((F.col("posted") - F.col("known")).alias("new_transactions"), "changed_transactions")
+def _reports(kept: DataFrame, flagged: DataFrame, sellers: DataFrame) -> tuple:
+    """The four reports, from the ledger's balances and open discrepancies."""
+    by_month = totals_by(kept, "month", "seller_id").select(
+        "month", "seller_id", F.col("txns").alias("rows"), F.col("gmv_sum").alias("gmv"), F.col("commission_sum").alias("commission"),
+        F.col("refund_sum").alias("refunds"), F.col("net_sum").alias("net"), "discrepancies", "discrepancy_value",
+    )
+    by_seller = totals_by(kept.where("seller_id is not null"), "seller_id")
+    return (
+        monthly_summary_from_partials(by_month), detect_discrepancies(flagged, sellers),
+        reconciliation_from_totals(by_seller, sellers), categories_from_totals(by_seller, sellers),
+    )
 
 
 def _received_in(month: str):
@@ -55,6 +60,9 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
     are skipped when the job runs again; one that stopped is finished. If batches of a closed
     month arrive later, the ledger is put back to where that month began, and its close and
     all later ones are done again, so that no delivery is lost.
+
+    Reports and figures come from the balances of the close before and what this one
+    changed, both kept under ``root``, so that a close doesn't read the ledger for them.
     """
     month_of = F.date_format(utc_date("received_at"), "yyyy-MM").alias("month")
     arrived: dict[str, set] = {}
@@ -75,8 +83,16 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
         times = sum(first <= month for first in reopened)
         return f"{month}.{times}" if times else month
 
+    def kept(step: str, part: str) -> str:
+        return os.path.join(root, "kept", step, part)
+
     if ("init", "init") not in done:
         store_posted_ledger(spark, ledger, root)
+    if ("init", "kept") not in done:
+        start = read_ledger(spark, root).withColumn("sign", F.lit(1))
+        save_table(balances(start), kept("init", "balances"))
+        save_table(open_discrepancies(start), kept("init", "flagged"))
+        record_progress(spark, root, "init", "kept", [])
     behind = [m for m in months if step_of(m) in applied and not arrived[m] <= applied[step_of(m)]]
     behind += [m for m in months if step_of(m) not in applied and any(later > m and step_of(later) in applied for later in months)]
     if behind:
@@ -89,19 +105,25 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
             continue
         changes = os.path.join(root, "changes", step)
         if (step, "applied") not in done:
-            count = lambda restated, new, path=changes: _changes(restated, new).write.mode("overwrite").parquet(path)
-            apply_step(spark, root, feed.where(_received_in(month)), sellers, step, sorted(arrived[month]), staged, count)
-        merged = read_ledger(spark, root)
-        run = run_reconciliation(spark, merged, sellers, os.path.join(root, "reconciliation", month))
-        totals = merged.agg(F.count("*").alias("transactions"), F.sum("gmv").alias("total_gmv"), F.sum("net_payout").alias("total_net_payout"))
+            note = lambda before, after, path=changes: save_table(changed_postings(before, after), path)
+            apply_step(spark, root, feed.where(_received_in(month)), sellers, step, sorted(arrived[month]), staged, note)
+        changed = spark.read.parquet(changes)
+        earlier = [s for s, phase in done if phase == "closed" and s[:7] < month and s == step_of(s[:7])]
+        last = max(earlier, default="init")
+        now = spark.read.parquet(save_table(add_balances(spark.read.parquet(kept(last, "balances")), balances(changed)), kept(step, "balances")))
+        flagged = spark.read.parquet(save_table(open_discrepancies(spark.read.parquet(kept(last, "flagged")), changed), kept(step, "flagged")))
+        run = store_run(spark, _reports(now, flagged, sellers), os.path.join(root, "reconciliation", month))
+        counts = changed.agg(F.sum("sign").alias("new_transactions"), F.count_if(F.col("sign") < 0).alias("changed_transactions"))
+        totals = now.agg(F.sum("txns").alias("transactions"), F.sum("gmv_sum").alias("total_gmv"), F.sum("net_sum").alias("total_net_payout"))
         risk = run.reports[REPORT_NAMES["reconciliation"]].agg(
             F.count_if(F.col("risk_tier") == "Critical").alias("critical_sellers"),
             F.count_if(F.col("refund_rate_pct") > REFUND_LIMIT).alias("high_refund_sellers"),
         )
-        figures = _one_row(spark.read.parquet(changes), totals, run.amount_at_risk, risk)
+        figures = _one_row(counts, totals, run.amount_at_risk, risk)
         figures = figures.select(*[F.coalesce(c, F.lit(0)).cast(CLOSES[c].dataType).alias(c) for c in _FIGURES])
         figures.write.mode("overwrite").parquet(os.path.join(root, "closes", f"close_month={month}"))
         record_progress(spark, root, step, "closed", [])
+        done.add((step, "closed"))
     if not months:
         return spark.createDataFrame([], CLOSES)
     return spark.read.schema(CLOSES).parquet(os.path.join(root, "closes")).select(*CLOSES.names).orderBy("close_month")

@@ -45,13 +45,20 @@ def run_reconciliation(
     Earlier run folders are left untouched. With ``fmt`` ``csv`` the run can be opened
     directly: reports and summary are headered CSV.
     """
-    folder = new_run_folder(out_dir)
     frames = (
         R.monthly_payout_summary(ledger),
         R.detect_discrepancies(ledger, sellers, threshold=threshold),
         R.seller_reconciliation(ledger, sellers, settings),
         R.category_performance(ledger, sellers),
     )
+    return store_run(spark, frames, out_dir, settings, fmt)
+
+
+def store_run(
+    spark: SparkSession, frames: tuple, out_dir: str, settings: R.RiskSettings = R.RiskSettings(), fmt: str = "parquet"
+) -> ReconciliationRun:
+    """Write the four reports (monthly, discrepancies, sellers, categories) and the run summary."""
+    folder = new_run_folder(out_dir)
     written = export_report(*frames, folder, fmt)
     reports = {
         name: read_csv(spark, path, frame.schema) if fmt == "csv" else spark.read.parquet(path)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrecon.functions import count_status, discrepancy_value, percent
+from payrecon.functions import count_status, discrepancy_value
 from payrecon.operators.alert_log import VERSION, VERSION_COLUMNS, alert_log, entries_of, first_entries, ledger_versions
 from payrecon.operators.bank import review_queue_rows
 from payrecon.operators.dashboard import overview_from_seller_partials, overview_partials
 from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_but_not_applied
 from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.ledger import is_valid_delivery, post_deliveries
-from payrecon.schemas import LEDGER, SALES_FEED, SELLERS, TOTAL
+from payrecon.operators.reports import monthly_summary_from_partials
+from payrecon.schemas import LEDGER, SALES_FEED, SELLERS
 from payrecon.sources.tables import path_exists, save_table
 
 
@@ -124,30 +125,6 @@ def monthly_partials(ledger: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary_from_partials(partials: DataFrame) -> DataFrame:
-    """The monthly payout summary from one partial row per (month, seller_id)."""
-    return (
-        partials.groupBy("month")
-        .agg(
-            F.count("seller_id").alias("active_sellers"),
-            F.sum("rows").cast("bigint").alias("total_transactions"),
-            F.sum("gmv").cast(TOTAL).alias("total_gmv"),
-            F.sum("commission").cast(TOTAL).alias("total_commission"),
-            F.sum("refunds").cast(TOTAL).alias("total_refunds"),
-            F.sum("net").cast(TOTAL).alias("total_net_payout"),
-            F.sum("discrepancies").cast("bigint").alias("discrepancy_count"),
-            F.sum("discrepancy_value").cast(TOTAL).alias("discrepancy_value"),
-        )
-        .select(
-            "month", "active_sellers", "total_transactions", "total_gmv", "total_commission",
-            "total_refunds", "total_net_payout",
-            percent("total_net_payout", "total_gmv").alias("payout_ratio_pct"),
-            "discrepancy_count", "discrepancy_value",
-        )
-        .orderBy("month")
-    )
-
-
 MONTHLY_KEYS = ["month", "seller_id"]
 SNAPSHOT_EVERY = 50
 

@@ -13,6 +13,7 @@ from payrecon.operators.reports import monthly_payout_summary
 from payrecon.plans.closes import replay_monthly_closes
 from payrecon.plans.feed import merge_feed_into_ledger, read_ledger
 from payrecon.plans.history import ledger_as_known, posting_history
+from payrecon.plans.reconciliation import run_reconciliation
 from payrecon.plans.tracked import trace_monthly_changes
 
 rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
@@ -69,6 +70,23 @@ def test_late_batches_of_a_closed_month_are_not_lost(spark, scratch):
         assert spark.read.parquet(f"{scratch}/{root}/quarantine/batches").count() == 1
 
 
+def test_reports_of_each_close_equal_those_of_the_whole_ledger(spark, scratch):
+    """Made-up postings without a refund, a seller or a registered seller; B's discrepancy is settled in November."""
+    odd = [_posting("A", "SLR00001", refund=None), _posting("N", None, refund=9), _posting("X", "SLR99999", discrepancy=5, status="Discrepancy"), _posting("F", "SLR00003", discrepancy=None, status="Discrepancy")]
+    october = feed_rows([sale("A", 100, discrepancy=7), sale("B", 100, discrepancy=-3)], dt.datetime(2024, 10, 20, 12), 1)
+    november = feed_rows([sale("B", 200, 11), sale("C", 300, 11, "SLR00002", 5), sale("F", 80, 9, "SLR00004")], dt.datetime(2024, 11, 2, 12), 2)
+    sellers, ledger = sellers_df(spark), ledger_df(spark, odd + odd[:1])
+    replay_monthly_closes(spark, ledger, feed_df(spark, october + november), sellers, f"{scratch}/closes")
+    for month, deliveries in (("2024-10", october), ("2024-11", october + november)):
+        merged = merge_feed_into_ledger(spark, ledger, feed_df(spark, deliveries), sellers, f"{scratch}/{month}")
+        whole = run_reconciliation(spark, merged, sellers, f"{scratch}/{month}/runs")
+        (run,) = os.listdir(f"{scratch}/closes/reconciliation/{month}")
+        for name, report in whole.reports.items():
+            kept = spark.read.parquet(f"{scratch}/closes/reconciliation/{month}/{run}/{name}")
+            assert kept.dtypes == report.dtypes
+            assert kept.collect() == report.collect()
+
+
 def test_ledger_as_known_at_any_moment(spark, scratch):
     sellers, feed = sellers_df(spark), feed_df(spark, sum(BATCHES.values(), []))
     history = posting_history(spark, _ledger(spark), feed, sellers, f"{scratch}/history")
