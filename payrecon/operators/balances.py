@@ -56,8 +56,13 @@ def add_balances(*parts: DataFrame) -> DataFrame:
     return rows.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values]).where("txns <> 0")
 
 
+def known_sums(kept: DataFrame) -> DataFrame:
+    """The balances with sums as reports show them: null if none of the amounts is known."""
+    return kept.withColumns({name: F.when(F.col(f"{name}_known") > 0, F.col(name)) for name in _SUMS})
+
+
 def totals_by(kept: DataFrame, *keys: str) -> DataFrame:
-    """The balances' totals by month, seller or both; a sum is null if none of its amounts is known."""
+    """The balances' totals by month or seller; a sum is null if none of its amounts is known."""
     return kept.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in _COUNTS], F.sum("discrepancy_value").cast(TOTAL).alias("discrepancy_value"),
         *[F.when(F.sum(f"{name}_known") > 0, F.sum(name)).cast(_type_of(name)).alias(name) for name in _SUMS],

@@ -37,10 +37,16 @@ def attach_sellers(df: DataFrame, sellers: DataFrame, columns: list[str], how: s
     return keyed.join(lookup, on="_join_key", how="left").drop("_join_key")
 
 
+def fits_broadcast(keys: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a key set has at most ``max_rows`` rows (default: the session setting
+    ``spark.payrecon.broadcastMaxRows``, else ``BROADCAST_MAX_ROWS``)."""
+    if max_rows is None:
+        max_rows = int(keys.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+    return max_rows > 0 and keys.count() <= max_rows
+
+
 def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast a key set only if it has at most ``max_rows`` rows (default: the
-    session setting ``spark.payrecon.broadcastMaxRows``, else
-    ``BROADCAST_MAX_ROWS``).
+    """Broadcast a key set only if :func:`fits_broadcast` says so.
 
     The set is counted first; a small one is returned with a broadcast hint, a
     larger one as is, to be joined by shuffling both sides. Key sets passed here
@@ -48,6 +54,4 @@ def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFram
     building the broadcast see the same rows. This is the one place an operator
     runs a job before its result is asked for.
     """
-    if max_rows is None:
-        max_rows = int(keys.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
-    return F.broadcast(keys) if max_rows > 0 and keys.count() <= max_rows else keys
+    return F.broadcast(keys) if fits_broadcast(keys, max_rows) else keys

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from payrecon.functions import utc_date
-from payrecon.operators.balances import add_balances, balances, changed_postings, open_discrepancies, totals_by
+from payrecon.operators.balances import add_balances, balances, changed_postings, known_sums, open_discrepancies, totals_by
+from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.reports import REFUND_LIMIT, categories_from_totals, detect_discrepancies, monthly_summary_from_partials, reconciliation_from_totals
-from payrecon.plans.feed import apply_step, read_ledger, read_progress, record_progress, restore_before, staged_but_not_applied, store_posted_ledger
+from payrecon.plans.feed import applied_steps, apply_step, read_ledger, read_progress, record_progress, store_posted_ledger
 from payrecon.plans.reconciliation import store_run
 from payrecon.schemas import TOTAL
 from payrecon.sources.tables import REPORT_NAMES, save_table
@@ -32,13 +33,12 @@ def _one_row(*parts: DataFrame) -> DataFrame:
     return rows.agg(*[F.max(c).alias(c) for c in rows.columns])
 
 
-def _reports(kept: DataFrame, flagged: DataFrame, sellers: DataFrame) -> tuple:
-    """The four reports, from the ledger's balances and open discrepancies."""
-    by_month = totals_by(kept, "month", "seller_id").select(
+def _reports(kept: DataFrame, by_seller: DataFrame, flagged: DataFrame, sellers: DataFrame) -> tuple:
+    """The four reports, from the ledger's balances, their totals by seller and open discrepancies."""
+    by_month = known_sums(kept).select(
         "month", "seller_id", F.col("txns").alias("rows"), F.col("gmv_sum").alias("gmv"), F.col("commission_sum").alias("commission"),
         F.col("refund_sum").alias("refunds"), F.col("net_sum").alias("net"), "discrepancies", "discrepancy_value",
     )
-    by_seller = totals_by(kept.where("seller_id is not null"), "seller_id")
     return (
         monthly_summary_from_partials(by_month), detect_discrepancies(flagged, sellers),
         reconciliation_from_totals(by_seller, sellers), categories_from_totals(by_seller, sellers),
@@ -71,7 +71,6 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
     months = sorted(arrived)
     progress = read_progress(spark, root)
     done = {(r["step"], r["phase"]) for r in progress}
-    staged = staged_but_not_applied(spark, root, progress)
     reopened = [r["step"] for r in progress if r["phase"] == "reopened"]
     applied: dict[str, set] = {}
     for r in progress:
@@ -96,8 +95,8 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
     behind = [m for m in months if step_of(m) in applied and not arrived[m] <= applied[step_of(m)]]
     behind += [m for m in months if step_of(m) not in applied and any(later > m and step_of(later) in applied for later in months)]
     if behind:
-        restore_before(spark, ledger, root, [step_of(m) for m in months if m < min(behind)])
-        record_progress(spark, root, min(behind), "reopened", [])
+        later = [(step, "taken back", []) for step in applied_steps(progress) if step[:7] >= min(behind)]
+        record_progress(spark, root, min(behind), "reopened", [], also=later)
         reopened.append(min(behind))
     for month in months:
         step = step_of(month)
@@ -105,14 +104,15 @@ def replay_monthly_closes(spark: SparkSession, ledger: DataFrame, feed: DataFram
             continue
         changes = os.path.join(root, "changes", step)
         if (step, "applied") not in done:
-            note = lambda before, after, path=changes: save_table(changed_postings(before, after), path)
-            apply_step(spark, root, feed.where(_received_in(month)), sellers, step, sorted(arrived[month]), staged, note)
+            note = lambda before, after, path=changes: save_table(changed_postings(broadcast_if_small(before), after), path)
+            apply_step(spark, root, feed.where(_received_in(month)), sellers, step, sorted(arrived[month]), note)
         changed = spark.read.parquet(changes)
         earlier = [s for s, phase in done if phase == "closed" and s[:7] < month and s == step_of(s[:7])]
         last = max(earlier, default="init")
         now = spark.read.parquet(save_table(add_balances(spark.read.parquet(kept(last, "balances")), balances(changed)), kept(step, "balances")))
         flagged = spark.read.parquet(save_table(open_discrepancies(spark.read.parquet(kept(last, "flagged")), changed), kept(step, "flagged")))
-        run = store_run(spark, _reports(now, flagged, sellers), os.path.join(root, "reconciliation", month))
+        by_seller = spark.read.parquet(save_table(totals_by(now.where("seller_id is not null"), "seller_id"), kept(step, "sellers")))
+        run = store_run(spark, _reports(now, by_seller, flagged, sellers), os.path.join(root, "reconciliation", month))
         counts = changed.agg(F.sum("sign").alias("new_transactions"), F.count_if(F.col("sign") < 0).alias("changed_transactions"))
         totals = now.agg(F.sum("txns").alias("transactions"), F.sum("gmv_sum").alias("total_gmv"), F.sum("net_sum").alias("total_net_payout"))
         risk = run.reports[REPORT_NAMES["reconciliation"]].agg(

@@ -6,11 +6,10 @@ rows carried over from a previously posted ledger) and ``is_discrepancy`` (the
 delivery's flag). ``posted_at`` lets an upsert keep the latest delivery of a sale
 even when deliveries are applied out of order.
 
-Upserts rewrite only the month partitions that change. A step first writes its
-result to its own staging folder and records that in a progress log; the month
-partitions are then replaced from staging and the step is recorded as applied. A
-step that stopped after staging is finished from its staging folder on restart,
-so a partition is never rebuilt from a half-replaced table.
+Upserts don't rewrite the table. Each step adds a folder with its own postings and one
+that names the postings that no longer hold; the table is what was written first and
+what was added since, without those. A step counts once the progress log says that it was
+applied, so one that stopped is simply done again, and one can be taken back.
 """
 
 from __future__ import annotations
@@ -21,14 +20,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from payrecon.operators.joins import broadcast_if_small
+from payrecon.operators.joins import broadcast_if_small, fits_broadcast
 from payrecon.operators.ledger import ledger_profile, posted_sales, quarantine_invalid_sales
 from payrecon.schemas import LEDGER, LEDGER_COLUMNS
-from payrecon.sources.tables import export_csv, path_exists
+from payrecon.sources.tables import export_csv, path_exists, save_table
 
 STORED_LEDGER = StructType(
     list(LEDGER.fields)
@@ -36,6 +35,9 @@ STORED_LEDGER = StructType(
 )
 STORED_COLUMNS = [f.name for f in STORED_LEDGER.fields]
 
+# A posting that no longer holds: its sale, and the step that added it.
+REPLACED = StructType([StructField("transaction_id", StringType()), StructField("since", StringType())])
+
 PROGRESS = StructType(
     [
         StructField("step", StringType()),
@@ -68,11 +70,40 @@ def carried_over(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _step_folder(root: str, part: str, step: str) -> str:
+    return os.path.join(root, part, f"step={step}")
+
+
+def _read_steps(spark: SparkSession, root: str, part: str, schema: StructType) -> DataFrame | None:
+    """What the applied steps wrote to ``part``, with their ``step``; none if no step wrote there."""
+    path = os.path.join(root, part)
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema(StructType([*schema.fields, StructField("step", StringType())])).parquet(path)
+    return rows.where(F.col("step").isin(applied_steps(read_progress(spark, root))))
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """All stored postings, also replaced ones; ``since`` is the step that added one, empty for the first."""
+    first, since = spark.createDataFrame([], STORED_LEDGER), [*STORED_COLUMNS, "since"]
+    if path_exists(spark, ledger_path(root)):
+        first = spark.read.schema(STORED_LEDGER).parquet(ledger_path(root))
+    first = first.withColumn("since", F.lit("")).select(*since)
+    added = _read_steps(spark, root, "postings", STORED_LEDGER)
+    return first if added is None else first.unionByName(added.withColumnRenamed("step", "since").select(*since))
+
+
+def _that_hold(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
+    """Stored postings without those that were replaced."""
+    replaced = _read_steps(spark, root, "replaced", REPLACED)
+    if replaced is None:
+        return versions
+    return versions.join(broadcast_if_small(replaced.select(*REPLACED.names)), REPLACED.names, "left_anti")
+
+
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
     """The stored ledger table under ``root`` (empty if none was written yet)."""
-    if not path_exists(spark, ledger_path(root)):
-        return spark.createDataFrame([], STORED_LEDGER)
-    return spark.read.schema(STORED_LEDGER).parquet(ledger_path(root)).select(*STORED_COLUMNS)
+    return _that_hold(spark, root, _versions(spark, root)).select(*STORED_COLUMNS)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -171,42 +202,63 @@ def record_progress(spark: SparkSession, root: str, step: str, phase: str, batch
     spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(_progress_path(root))
 
 
+def applied_steps(progress: list) -> list[str]:
+    """The steps that were applied and not taken back."""
+    steps = lambda phase: {r["step"] for r in progress if r["phase"] == phase}
+    return sorted(steps("applied") - steps("taken back"))
+
+
 # --- upsert steps -----------------------------------------------------------------
 
 
-def _staging(root: str, step: str) -> str:
-    return os.path.join(root, "_staging", f"step={step}")
+def _rank() -> Column:
+    """Orders the postings of a sale: the latest delivery last, before all what was carried over."""
+    rank = F.coalesce(F.col("posted_at"), F.lit(CARRIED_OVER).cast(TimestampType()))
+    return F.struct(rank.alias("_rank"), *[c for c in STORED_COLUMNS if c != "transaction_id"])
 
 
 def _latest_per_sale(rows: DataFrame) -> DataFrame:
     """Per transaction_id, the row of the latest delivery; carried-over rows lose to
     any delivery. Ties are exact copies."""
-    rank = F.coalesce(F.col("posted_at"), F.lit(CARRIED_OVER).cast(TimestampType()))
-    payload = [c for c in STORED_COLUMNS if c != "transaction_id"]
-    best = rows.groupBy("transaction_id").agg(F.max(F.struct(rank.alias("_rank"), *payload)).alias("w"))
-    return best.select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(*STORED_COLUMNS)
+    best = rows.groupBy("transaction_id").agg(F.max(_rank()).alias("w"))
+    return best.select("transaction_id", "w.*").select(*STORED_COLUMNS)
 
 
 def store_posted_ledger(spark: SparkSession, ledger: DataFrame, root: str) -> None:
-    """Start the stored table under ``root`` as a copy of a posted ledger."""
-    write_stored(_latest_per_sale(carried_over(ledger)), root)
+    """Start the stored table under ``root`` as a copy of a posted ledger.
+
+    Repeated sales are found by hashes of their ids, so that the other rows, nearly all,
+    are neither sorted nor shuffled to collapse them.
+    """
+    rows = carried_over(ledger)
+    hashes = rows.groupBy(F.xxhash64("transaction_id").alias("hash")).count().where("count > 1").select("hash")
+    repeated = spark.read.parquet(save_table(hashes, os.path.join(root, "_search", "repeated")))
+    if fits_broadcast(repeated):
+        repeated = F.broadcast(repeated)
+        rows = _with_hash(rows, repeated, "left_anti").unionByName(_latest_per_sale(_with_hash(rows, repeated, "left_semi")))
+    else:
+        rows = _latest_per_sale(rows)
+    write_stored(rows, root)
     record_progress(spark, root, "init", "init", [])
 
 
-def _replace_months(spark: SparkSession, root: str, step: str, affected: list[str]) -> None:
-    """Replace the affected month partitions from a step's staged result."""
-    staged = spark.read.schema(STORED_LEDGER).parquet(os.path.join(_staging(root, step), "result"))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(ledger_path(root))
-    )
-    present = {r["month"] for r in staged.select("month").distinct().collect()}
-    empty = spark.createDataFrame([], STORED_LEDGER).drop("month")
-    for month in sorted(set(affected) - present):
-        # Every posting of this month moved to another month: leave it empty.
-        empty.write.mode("overwrite").parquet(os.path.join(ledger_path(root), f"month={month}"))
+def _with_hash(rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+    """Rows joined to hashes of sale ids."""
+    return rows.join(hashes, F.xxhash64("transaction_id") == F.col("hash"), how)
+
+
+def _of_sales(spark: SparkSession, postings: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
+    """The postings of the sales ``ids``.
+
+    If these are too many to broadcast, hashes of the ids on both sides are compared first, so that
+    only postings that may match are shuffled. ``folder`` takes the hashes found.
+    """
+    if fits_broadcast(ids):
+        return postings.join(F.broadcast(ids), "transaction_id", "left_semi")
+    of_id = F.xxhash64("transaction_id").alias("hash")
+    hashes = postings.select(of_id).join(ids.select(of_id), "hash", "left_semi").distinct()
+    shared = broadcast_if_small(spark.read.parquet(save_table(hashes, folder)))
+    return _with_hash(postings, shared, "left_semi").join(ids, "transaction_id", "left_semi")
 
 
 def _quarantine(deliveries: DataFrame, root: str, step: str, by_batch: bool) -> None:
@@ -227,69 +279,30 @@ def apply_step(
     sellers: DataFrame,
     step: str,
     batch_ids: list | None = None,
-    staged_steps: dict | None = None,
     inspect: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Upsert the feed rows of one step into the stored ledger under ``root``.
 
     Invalid deliveries of whole batches go to ``quarantine/batches``, others to
-    ``quarantine/step=<step>``. Only months holding a new
-    row, or an existing posting of a sale the step restates, are rewritten.
-    ``inspect`` gets the stored rows of these sales and the step's rows before the
-    ledger changes.
+    ``quarantine/step=<step>``. Only the step's own postings are written, and which
+    stored ones they replace. ``inspect`` gets the stored rows of the step's sales and the
+    step's rows before the ledger changes.
     """
-    staging = _staging(root, step)
-    if staged_steps is not None and step in staged_steps:
-        _replace_months(spark, root, step, staged_steps[step])
-        record_progress(spark, root, step, "applied", batch_ids)
-        return
+    added = _step_folder(root, "postings", step)
     _together(
         lambda: _quarantine(step_feed, root, step, by_batch=bool(batch_ids)),
-        lambda: to_stored(posted_sales(step_feed, sellers)).write.mode("overwrite").parquet(os.path.join(staging, "new")),
+        lambda: save_table(to_stored(posted_sales(step_feed, sellers)), added),
     )
-    new_rows = spark.read.schema(STORED_LEDGER).parquet(os.path.join(staging, "new"))
-    current = read_stored(spark, root)
-    # The step's ids are usually far fewer than the ledger's: broadcast after a
-    # count, the lookup scans two columns of the ledger without shuffling it.
-    new_ids = broadcast_if_small(new_rows.select("transaction_id"))
-    restated = current.join(new_ids, on="transaction_id", how="left_semi")
+    new_rows = spark.read.schema(STORED_LEDGER).parquet(added)
+    found = _of_sales(spark, _versions(spark, root), new_rows.select("transaction_id"), _step_folder(root, "_search", step))
+    restated = spark.read.parquet(save_table(_that_hold(spark, root, found), _step_folder(root, "restated", step)))
     if inspect:
-        inspect(restated, new_rows)
-    affected = sorted(r["month"] for r in new_rows.select("month").union(restated.select("month")).distinct().collect())
-    if not affected:
-        record_progress(spark, root, step, "applied", batch_ids)
-        return
-    candidates = current.where(F.col("month").isin(affected)).unionByName(new_rows)
-    (
-        by_month_files(_latest_per_sale(candidates))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .parquet(os.path.join(staging, "result"))
-    )
-    spark.createDataFrame([(m,) for m in affected], "month string").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(staging, "affected")
-    )
-    record_progress(spark, root, step, "staged", batch_ids)
-    _replace_months(spark, root, step, affected)
-    record_progress(spark, root, step, "applied", batch_ids)
-
-
-def restore_before(spark: SparkSession, ledger: DataFrame, root: str, steps: list[str]) -> None:
-    """Puts the stored ledger back to where it was after ``steps`` (in order), which began with ``ledger``.
-
-    Each month comes from the last of the steps that changed it; their staged results are kept.
-    """
-    last = {}
-    for step in steps:
-        affected = os.path.join(_staging(root, step), "affected")
-        if path_exists(spark, affected):
-            last |= {r["month"]: step for r in spark.read.parquet(affected).collect()}
-    rows = _latest_per_sale(carried_over(ledger)).where(~F.col("month").isin(list(last)) | F.col("month").isNull())
-    for step in sorted(set(last.values())):
-        result = spark.read.schema(STORED_LEDGER).parquet(os.path.join(_staging(root, step), "result")).select(*STORED_COLUMNS)
-        rows = rows.unionByName(result.where(F.col("month").isin([m for m, s in last.items() if s == step])))
-    write_stored(rows, root)
+        inspect(restated.select(*STORED_COLUMNS), new_rows)
+    old = broadcast_if_small(restated.select("transaction_id", "since", _rank().alias("old")))
+    both = new_rows.select("transaction_id", _rank().alias("new")).join(old, "transaction_id")
+    loser = F.when(F.col("new") >= F.col("old"), F.col("since")).otherwise(F.lit(step))
+    save_table(both.select("transaction_id", loser.alias("since")), _step_folder(root, "replaced", step))
+    record_progress(spark, root, step, "applied", batch_ids or [])
 
 
 def feed_of(spark: SparkSession, feed: DataFrame, batches: list) -> DataFrame:
@@ -298,17 +311,6 @@ def feed_of(spark: SparkSession, feed: DataFrame, batches: list) -> DataFrame:
     return feed.join(F.broadcast(ids), on="batch_id", how="left_semi")
 
 
-def staged_but_not_applied(spark: SparkSession, root: str, progress: list) -> dict[str, list[str]]:
-    """Steps whose result is staged but whose months were not all replaced."""
-    staged = {r["step"] for r in progress if r["phase"] == "staged"}
-    applied = {r["step"] for r in progress if r["phase"] == "applied"}
-    out = {}
-    for step in sorted(staged - applied):
-        months = spark.read.parquet(os.path.join(_staging(root, step), "affected")).collect()
-        out[step] = [r["month"] for r in months]
-    return out
-
-
 def merge_feed_into_ledger(
     spark: SparkSession,
     ledger: DataFrame,
@@ -330,10 +332,7 @@ def merge_feed_into_ledger(
     """
     progress = read_progress(spark, root)
     fresh = not any(r["phase"] == "init" for r in progress)
-    for step, months in staged_but_not_applied(spark, root, progress).items():
-        batch_ids = [r["batch_id"] for r in progress if r["step"] == step and r["phase"] == "staged"]
-        apply_step(spark, root, feed, sellers, step, batch_ids, staged_steps={step: months})
-    applied = {r["batch_id"] for r in read_progress(spark, root) if r["phase"] == "applied" and r["batch_id"] is not None}
+    applied = {r["batch_id"] for r in progress if r["phase"] == "applied" and r["batch_id"] is not None}
     batches = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
     pending = [b for b in batches if b not in applied]
     size = batches_per_step or max(len(pending), 1)

@@ -14,7 +14,7 @@ from payrecon.functions import count_status, discrepancy_value
 from payrecon.operators.alert_log import VERSION, VERSION_COLUMNS, alert_log, entries_of, first_entries, ledger_versions
 from payrecon.operators.bank import review_queue_rows
 from payrecon.operators.dashboard import overview_from_seller_partials, overview_partials
-from payrecon.plans.feed import apply_step, read_ledger, read_progress, staged_but_not_applied
+from payrecon.plans.feed import apply_step, read_ledger, read_progress
 from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.ledger import is_valid_delivery, post_deliveries
 from payrecon.operators.reports import monthly_summary_from_partials
@@ -236,11 +236,9 @@ def _upsert_batches(spark: SparkSession, root: str, sellers: DataFrame):
         # by the stream as well, whose id is on the last line of its progress metadata.
         metadata = spark.read.text(os.path.join(_checkpoint(root, "ledger_build"), "metadata")).collect()
         step = f"epoch-{json.loads(metadata[-1]['value'])['id']}-{epoch_id}"
-        progress = read_progress(spark, root)
-        if any(r["step"] == step and r["phase"] == "applied" for r in progress):
+        if any(r["step"] == step and r["phase"] == "applied" for r in read_progress(spark, root)):
             return
-        staged = staged_but_not_applied(spark, root, progress)
-        apply_step(spark, root, batch, sellers, step, [], staged_steps=staged if step in staged else None)
+        apply_step(spark, root, batch, sellers, step)
 
     return sink
 

@@ -7,6 +7,7 @@ import os
 
 from fixtures import D, feed_df, feed_rows, ledger_df, sellers_df
 from test_closing import _posting
+from test_plans import session_settings
 
 from payrecon.operators import debts
 from payrecon.operators.reports import monthly_payout_summary
@@ -70,6 +71,21 @@ def test_late_batches_of_a_closed_month_are_not_lost(spark, scratch):
         assert spark.read.parquet(f"{scratch}/{root}/quarantine/batches").count() == 1
 
 
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_closes_write_what_they_change_and_not_the_ledger(spark, scratch):
+    """November restates A of October; only two ids may be broadcast, so that the restated sales are searched."""
+    sellers, root = sellers_df(spark), f"{scratch}/closes"
+    replay_monthly_closes(spark, _ledger(spark), feed_df(spark, BATCHES[1]), sellers, root)
+    stored, later = _files(f"{root}/ledger"), feed_df(spark, BATCHES[1] + feed_rows([sale("A", 70), sale("C", 5), sale("D", 5)], dt.datetime(2024, 11, 1, 12), 3))
+    with session_settings(spark, {"spark.payrecon.broadcastMaxRows": "2"}):
+        replay_monthly_closes(spark, _ledger(spark), later, sellers, root)
+        assert _files(f"{root}/ledger") == stored
+        assert rows(read_ledger(spark, root)) == rows(merge_feed_into_ledger(spark, _ledger(spark), later, sellers, f"{scratch}/merged"))
+
+
 def test_reports_of_each_close_equal_those_of_the_whole_ledger(spark, scratch):
     """Made-up postings without a refund, a seller or a registered seller; B's discrepancy is settled in November."""
     odd = [_posting("A", "SLR00001", refund=None), _posting("N", None, refund=9), _posting("X", "SLR99999", discrepancy=5, status="Discrepancy"), _posting("F", "SLR00003", discrepancy=None, status="Discrepancy")]
