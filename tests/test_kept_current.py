@@ -86,6 +86,17 @@ def test_closes_write_what_they_change_and_not_the_ledger(spark, scratch):
         assert rows(read_ledger(spark, root)) == rows(merge_feed_into_ledger(spark, _ledger(spark), later, sellers, f"{scratch}/merged"))
 
 
+def test_traced_merges_leave_the_stored_months_as_they_are(spark, scratch):
+    """Batch 3 restates A; no ids may be broadcast."""
+    sellers, feed, root = sellers_df(spark), feed_df(spark, BATCHES[1] + BATCHES[3]), f"{scratch}/traced"
+    trace_monthly_changes(spark, _ledger(spark), feed, sellers, root, max_steps=0)
+    stored = _files(f"{root}/ledger")
+    with session_settings(spark, {"spark.payrecon.broadcastMaxRows": "0"}):
+        trace_monthly_changes(spark, _ledger(spark), feed, sellers, root)
+        assert _files(f"{root}/ledger") == stored
+        assert rows(read_ledger(spark, root)) == rows(merge_feed_into_ledger(spark, _ledger(spark), feed, sellers, f"{scratch}/merged"))
+
+
 def test_reports_of_each_close_equal_those_of_the_whole_ledger(spark, scratch):
     """Made-up postings without a refund, a seller or a registered seller; B's discrepancy is settled in November."""
     odd = [_posting("A", "SLR00001", refund=None), _posting("N", None, refund=9), _posting("X", "SLR99999", discrepancy=5, status="Discrepancy"), _posting("F", "SLR00003", discrepancy=None, status="Discrepancy")]
