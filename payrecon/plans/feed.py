@@ -35,6 +35,9 @@ STORED_LEDGER = StructType(
 )
 STORED_COLUMNS = [f.name for f in STORED_LEDGER.fields]
 
+# The postings that a step adds, with the batch of the delivery that each comes from.
+ADDED = StructType([*STORED_LEDGER.fields, StructField("batch_id", LongType())])
+
 # A posting that no longer holds: its sale, and the step that added it.
 REPLACED = StructType([StructField("transaction_id", StringType()), StructField("since", StringType())])
 
@@ -55,9 +58,9 @@ def ledger_path(root: str) -> str:
     return os.path.join(root, "ledger")
 
 
-def to_stored(posted: DataFrame) -> DataFrame:
+def to_stored(posted: DataFrame, columns: list[str] = STORED_COLUMNS) -> DataFrame:
     """Posted feed rows in the stored-ledger layout."""
-    return posted.withColumnRenamed("received_at", "posted_at").select(*STORED_COLUMNS)
+    return posted.withColumnRenamed("received_at", "posted_at").select(*columns)
 
 
 def carried_over(ledger: DataFrame) -> DataFrame:
@@ -227,22 +230,23 @@ def _latest_per_sale(rows: DataFrame) -> DataFrame:
 def store_posted_ledger(spark: SparkSession, ledger: DataFrame, root: str) -> None:
     """Start the stored table under ``root`` as a copy of a posted ledger.
 
-    Repeated sales are found by hashes of their ids, so that the other rows, nearly all,
-    are neither sorted nor shuffled to collapse them.
+    Repeated sales are found by hashes of their ids, so that the other rows, nearly all, aren't
+    shuffled to collapse them. Nor are they to gather months: each task copies a large share of
+    the ledger, so its files are large enough.
     """
     rows = carried_over(ledger)
     hashes = rows.groupBy(F.xxhash64("transaction_id").alias("hash")).count().where("count > 1").select("hash")
     repeated = spark.read.parquet(save_table(hashes, os.path.join(root, "_search", "repeated")))
     if fits_broadcast(repeated):
         repeated = F.broadcast(repeated)
-        rows = _with_hash(rows, repeated, "left_anti").unionByName(_latest_per_sale(_with_hash(rows, repeated, "left_semi")))
+        rows = with_hash(rows, repeated, "left_anti").unionByName(_latest_per_sale(with_hash(rows, repeated, "left_semi")))
     else:
         rows = _latest_per_sale(rows)
-    write_stored(rows, root)
+    save_table(rows, ledger_path(root), "month")
     record_progress(spark, root, "init", "init", [])
 
 
-def _with_hash(rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+def with_hash(rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
     """Rows joined to hashes of sale ids."""
     return rows.join(hashes, F.xxhash64("transaction_id") == F.col("hash"), how)
 
@@ -258,7 +262,7 @@ def _of_sales(spark: SparkSession, postings: DataFrame, ids: DataFrame, folder:
     of_id = F.xxhash64("transaction_id").alias("hash")
     hashes = postings.select(of_id).join(ids.select(of_id), "hash", "left_semi").distinct()
     shared = broadcast_if_small(spark.read.parquet(save_table(hashes, folder)))
-    return _with_hash(postings, shared, "left_semi").join(ids, "transaction_id", "left_semi")
+    return with_hash(postings, shared, "left_semi").join(with_hash(ids, shared, "left_semi"), "transaction_id", "left_semi")
 
 
 def _quarantine(deliveries: DataFrame, root: str, step: str, by_batch: bool) -> None:
@@ -291,9 +295,9 @@ def apply_step(
     added = _step_folder(root, "postings", step)
     _together(
         lambda: _quarantine(step_feed, root, step, by_batch=bool(batch_ids)),
-        lambda: save_table(to_stored(posted_sales(step_feed, sellers)), added),
+        lambda: save_table(to_stored(posted_sales(step_feed, sellers), ADDED.names), added),
     )
-    new_rows = spark.read.schema(STORED_LEDGER).parquet(added)
+    new_rows = spark.read.schema(ADDED).parquet(added)
     found = _of_sales(spark, _versions(spark, root), new_rows.select("transaction_id"), _step_folder(root, "_search", step))
     restated = spark.read.parquet(save_table(_that_hold(spark, root, found), _step_folder(root, "restated", step)))
     if inspect:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions import percent
+from payrecon.operators.joins import broadcast_if_small
 from payrecon.operators.ledger import is_valid_delivery, post_deliveries
-from payrecon.plans.feed import CARRIED_OVER, STORED_COLUMNS, apply_step, feed_of, read_progress, read_stored, record_progress, store_posted_ledger
+from payrecon.plans.feed import CARRIED_OVER, STORED_COLUMNS, apply_step, feed_of, read_progress, read_stored, record_progress, store_posted_ledger, with_hash
 from payrecon.schemas import MONEY, SALES_FEED_COLUMNS, TOTAL
 from payrecon.sources.tables import save_table
 
@@ -34,24 +35,42 @@ def _entries(postings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def changes_by_batch(posted: DataFrame, deliveries: DataFrame, sellers: DataFrame) -> DataFrame:
-    """What each batch changes: signed sums per ``batch_id``, month and seller.
+def _version(at: str) -> Column:
+    """A posting with the time it is from; of two versions of a sale, the greater one holds."""
+    return F.struct(F.coalesce(at, F.lit(CARRIED_OVER)).alias("rank"), F.struct(*_POSTING).alias("posting"))
 
-    ``posted`` has the stored postings of the sales that the batches restate. After a batch a sale has
-    the posting of its latest delivery so far, whatever order the batches come in.
-    """
+
+def _held_in_turn(posted: DataFrame, deliveries: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The version of a sale that holds ``now``, after each batch that changes it, and the one ``before``."""
     key = ["transaction_id", "batch_id"]
     rest = [c for c in SALES_FEED_COLUMNS if c not in (*key, "received_at")]
-    latest = deliveries.where(is_valid_delivery()).groupBy(*key).agg(F.max(F.struct("received_at", *rest)).alias("d")).select(*key, "d.*")
-    new = post_deliveries(latest, sellers).withColumnRenamed("received_at", "rank")
-    old = posted.withColumn("rank", F.coalesce("posted_at", F.lit(CARRIED_OVER))).withColumn("batch_id", F.lit(None).cast("long"))
-    versions = new.select(*key, "rank", *_POSTING).unionByName(old.select(*key, "rank", *_POSTING))
-    versions = versions.select(*key, F.struct("rank", F.struct(*_POSTING).alias("posting")).alias("version"))
+    latest = deliveries.groupBy(*key).agg(F.max(F.struct("received_at", *rest)).alias("d")).select(*key, "d.*")
+    new = post_deliveries(latest, sellers).select(*key, _version("received_at").alias("version"))
+    old = posted.select("transaction_id", F.lit(None).cast("long").alias("batch_id"), _version("posted_at").alias("version"))
     in_order = Window.partitionBy("transaction_id").orderBy(F.col("batch_id").asc_nulls_first())
-    held = versions.select(*key, F.max("version").over(in_order)["posting"].alias("now"))
-    held = held.withColumn("before", F.lag("now").over(in_order)).where("batch_id is not null and not (now <=> before)")
-    both = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("posting")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("posting"))))
-    return _entries(held.select("batch_id", both.alias("c")).where("c.posting is not null").select("batch_id", "c.sign", "c.posting.*"), "batch_id")
+    held = new.unionByName(old).select(*key, F.max("version").over(in_order).alias("now"))
+    return held.withColumn("before", F.lag("now").over(in_order)).where("batch_id is not null").select("batch_id", "now", "before")
+
+
+def changes_by_batch(spark: SparkSession, posted: DataFrame, added: DataFrame, deliveries: DataFrame, sellers: DataFrame, folder: str) -> DataFrame:
+    """What each batch changes: signed sums per ``batch_id``, month and seller.
+
+    ``posted`` has the stored postings of the sales that the batches restate, ``added`` the posting of
+    each sale's latest delivery. After a batch a sale has the posting of its latest delivery so far,
+    whatever order the batches come in. Only sales that came in several batches are followed from
+    batch to batch; they are found by hashes of their ids, which ``folder`` takes. Any other sale
+    changes once, from its stored posting to the added one.
+    """
+    valid = deliveries.where(is_valid_delivery())
+    spans = valid.groupBy(F.xxhash64("transaction_id").alias("hash")).agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+    several = broadcast_if_small(spark.read.parquet(save_table(spans.where("first < last").select("hash"), folder)))
+    old = broadcast_if_small(posted.select("transaction_id", _version("posted_at").alias("before")))
+    once = with_hash(added, several, "left_anti").select("transaction_id", "batch_id", _version("posted_at").alias("now"))
+    once = once.join(old, "transaction_id", "left").select("batch_id", F.greatest("now", "before").alias("now"), "before")
+    in_turn = _held_in_turn(with_hash(posted, several, "left_semi"), with_hash(valid, several, "left_semi"), sellers)
+    changed = once.unionByName(in_turn).where("not (now.posting <=> before.posting)")
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now.posting").alias("posting")), F.struct(F.lit(-1).alias("sign"), F.col("before.posting").alias("posting")))
+    return _entries(changed.select("batch_id", F.inline(signed)).where("posting is not null").select("batch_id", "sign", "posting.*"), "batch_id")
 
 
 def _read_entries(spark: SparkSession, root: str, steps: list[str]) -> DataFrame:
@@ -86,7 +105,7 @@ def trace_monthly_changes(spark: SparkSession, ledger: DataFrame, feed: DataFram
         """Rewrites the stored summary of the months that the step changed."""
         own = spark.read.parquet(entries_path(step)).select("month").distinct()
         done = sorted({r["step"] for r in read_progress(spark, root) if r["phase"] == "applied"})
-        found = monthly_summary_after(_read_entries(spark, root, done).join(own, "month", "left_semi"))
+        found = monthly_summary_after(_read_entries(spark, root, done).join(F.broadcast(own), "month", "left_semi"))
         found.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(os.path.join(root, "summary"))
         record_progress(spark, root, step, "reported", batches)
 
@@ -107,7 +126,9 @@ def trace_monthly_changes(spark: SparkSession, ledger: DataFrame, feed: DataFram
     for at in range(0, len(pending), size)[:max_steps]:
         batches = pending[at : at + size]
         step, deliveries = f"{batches[0]}-{batches[-1]}", feed_of(spark, feed, batches)
-        apply_step(spark, root, deliveries, sellers, step, batches, inspect=lambda posted, _: save_table(changes_by_batch(posted, deliveries, sellers), entries_path(step)))
+        several = os.path.join(root, "_search", "several", f"step={step}")
+        enter = lambda posted, added: save_table(changes_by_batch(spark, posted, added, deliveries, sellers, several), entries_path(step))
+        apply_step(spark, root, deliveries, sellers, step, batches, inspect=enter)
         finish(step, [])
 
     done = sorted({r["step"] for r in read_progress(spark, root) if r["phase"] == "applied"})

@@ -12,7 +12,7 @@ from test_plans import session_settings
 from payrecon.operators import debts
 from payrecon.operators.reports import monthly_payout_summary
 from payrecon.plans.closes import replay_monthly_closes
-from payrecon.plans.feed import merge_feed_into_ledger, read_ledger
+from payrecon.plans.feed import merge_feed_into_ledger, read_ledger, store_posted_ledger
 from payrecon.plans.history import ledger_as_known, posting_history
 from payrecon.plans.reconciliation import run_reconciliation
 from payrecon.plans.tracked import trace_monthly_changes
@@ -97,6 +97,25 @@ def test_traced_merges_leave_the_stored_months_as_they_are(spark, scratch):
         assert rows(read_ledger(spark, root)) == rows(merge_feed_into_ledger(spark, _ledger(spark), feed, sellers, f"{scratch}/merged"))
 
 
+def test_traced_merges_follow_only_sales_of_several_batches(spark, scratch):
+    """A and B come in several batches, C and D in one; the stored posting of C is from a later delivery."""
+    sellers, feed, root = sellers_df(spark), feed_df(spark, sum(BATCHES.values(), [])), f"{scratch}/traced"
+    trace_monthly_changes(spark, _ledger(spark), feed_df(spark, feed_rows([sale("C", 9)], dt.datetime(2024, 12, 1), 0)), sellers, root)
+    trace_monthly_changes(spark, _ledger(spark), feed, sellers, root)
+    followed = spark.read.parquet(f"{root}/_search/several/step=1-4")
+    assert rows(followed) == rows(spark.createDataFrame([("A",), ("B",)], "id string").selectExpr("xxhash64(id)"))
+    summary = monthly_payout_summary(read_ledger(spark, root))
+    assert rows(spark.read.parquet(f"{root}/summary").select(*summary.columns)) == rows(summary)
+
+
+def test_a_ledger_is_copied_without_gathering_its_months(spark, scratch):
+    """Two tasks read October's postings, and each writes its own."""
+    ledger = ledger_df(spark, [_posting(f"T{n}", "SLR00001") for n in range(40)]).repartition(2)
+    store_posted_ledger(spark, ledger, scratch)
+    assert len([f for f in _files(f"{scratch}/ledger") if f.endswith(".parquet")]) == 2
+    assert rows(read_ledger(spark, scratch)) == rows(ledger)
+
+
 def test_reports_of_each_close_equal_those_of_the_whole_ledger(spark, scratch):
     """Made-up postings without a refund, a seller or a registered seller; B's discrepancy is settled in November."""
     odd = [_posting("A", "SLR00001", refund=None), _posting("N", None, refund=9), _posting("X", "SLR99999", discrepancy=5, status="Discrepancy"), _posting("F", "SLR00003", discrepancy=None, status="Discrepancy")]
